@@ -116,6 +116,22 @@ class TableStore:
     def write_empty(self, schema: T.StructType, layer: str, name: str, run: RunStamp | None = None) -> DataFrame:
         return self.write(self.spark.createDataFrame([], schema), layer, name, run)
 
+    def append(self, df: DataFrame, layer: str, name: str, part: str) -> str:
+        """Add ``df`` as partition ``part`` of an append-only table (rerunning a part replaces only it)."""
+        path = f"{self.table_dir(layer, name)}/part={part}"
+        df.write.mode("overwrite").parquet(path)
+        return path
+
+    def read_appended(self, layer: str, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.table_dir(layer, name))
+
+    def register_current(self, layer: str, name: str) -> str | None:
+        """Point the catalog table at the current committed version (for a fresh session)."""
+        path = self.current_path(layer, name)
+        if path is not None and self.register:
+            self._register(layer, name, path)
+        return path
+
     # -- catalog -----------------------------------------------------------
     def _register(self, layer: str, name: str, path: str) -> None:
         spark = self.spark
