@@ -104,29 +104,26 @@ def parse_hour(c: ColumnLike) -> Column:
 def parse_wallclock(c: ColumnLike) -> Column:
     """Read ``M/D/YYYY[ H:mm[:ss]]`` as a zone-less timestamp; NULL unless a real date and time.
 
-    The parts are taken apart with a regular expression and assembled with
-    ``try_make_timestamp_ntz``, so the session time zone and its daylight-saving
-    rules can never shift the value.
+    The text is validated once against the documented shape, split once into
+    its numeric parts and assembled with ``try_make_timestamp_ntz``, so the
+    session time zone and its daylight-saving rules can never shift the value
+    and an impossible date such as 2/30 gives NULL.
     """
     s = F.trim(_col(c))
-    pat = _WALLCLOCK_PATTERN
+    parts = F.split(s, "[/ :]", -1)
 
     def part(i: int) -> Column:
-        return F.regexp_extract(s, pat, i)
-
-    def optional(i: int) -> Column:
-        p = part(i)
-        return F.when(p == F.lit(""), F.lit(0)).otherwise(p.cast("int"))
+        return F.try_element_at(parts, F.lit(i)).cast("int")
 
     return F.when(
-        s.rlike(pat),
+        s.rlike(_WALLCLOCK_PATTERN),
         F.try_make_timestamp_ntz(
-            part(3).cast("int"),
-            part(1).cast("int"),
-            part(2).cast("int"),
-            optional(4),
-            optional(5),
-            optional(6).cast("decimal(8,6)"),
+            part(3),
+            part(1),
+            part(2),
+            F.coalesce(part(4), F.lit(0)),
+            F.coalesce(part(5), F.lit(0)),
+            F.coalesce(part(6), F.lit(0)).cast("decimal(8,6)"),
         ),
     )
 

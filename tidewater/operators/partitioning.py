@@ -1,0 +1,23 @@
+"""Partitioning helpers for CPU-heavy row-wise work.
+
+Typing raw text (regular expressions, decimal and date parsing) costs a few
+microseconds per row, all inside the scan's tasks.  A large input has far more
+file splits than the cluster has cores, so the scan is already spread out.  A
+small input can arrive as one unsplittable file (a single Parquet row group);
+then every row would be parsed by one task while the other cores idle.
+:func:`spread_for_parsing` round-robins such an input across the cluster's
+default parallelism and leaves a well-split input untouched, so it never adds a
+shuffle to a large load.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_parsing(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` repartitioned round-robin when it has fewer partitions than the cluster's cores."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

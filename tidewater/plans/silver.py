@@ -41,6 +41,7 @@ from tidewater.functions import (
 from tidewater.operators.audit import RunStamp, audit_columns
 from tidewater.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, lookup_join
 from tidewater.operators.keys import surrogate_key
+from tidewater.operators.partitioning import spread_for_parsing
 
 CALENDAR_START = dt.date(2015, 1, 1)
 CALENDAR_END = dt.date(2018, 12, 31)
@@ -96,7 +97,7 @@ def dim_department(orders: DataFrame, stamp: RunStamp) -> DataFrame:
 # ---------------------------------------------------------------------------
 def customer_rows(orders: DataFrame) -> DataFrame:
     """The cleaned customer columns of every order line."""
-    return orders.select(
+    return spread_for_parsing(orders).select(
         parse_int("customer_id").alias("customer_id"),
         trim_spaces("customer_fname").alias("first_name"),
         trim_spaces("customer_lname").alias("last_name"),
@@ -191,7 +192,7 @@ def catalog_products(orders: DataFrame) -> DataFrame:
     product's category id.  Texts compare case-insensitively and show their
     smallest trimmed spelling, so float noise and padding give one product row.
     """
-    rows = orders.where(F.col("product_card_id").isNotNull()).select(
+    rows = spread_for_parsing(orders).where(F.col("product_card_id").isNotNull()).select(
         parse_int("product_card_id").alias("product_card_id"),
         trim_spaces("product_name").alias("product_name"),
         parse_money("order_item_product_price").alias("product_price"),
@@ -300,14 +301,23 @@ def _product_lookup(dim_product: DataFrame) -> DataFrame:
 
 
 def sales_rows(orders: DataFrame) -> DataFrame:
-    """Every order line typed and cleaned, with the product name key for the lookup."""
-    return orders.select(
+    """Every order line typed and cleaned, with the product name key for the lookup.
+
+    Dates are parsed in a first projection and turned into keys in a second, so
+    each date text is parsed once per row.
+    """
+    parsed = spread_for_parsing(orders).select(
+        "*",
+        parse_wallclock("order_date").alias("_order_ts"),
+        parse_wallclock("shipping_date").alias("_ship_ts"),
+    )
+    return parsed.select(
         parse_int("order_id").alias("order_id"),
         parse_int("order_item_id").alias("order_item_id"),
         parse_int("customer_id").alias("customer_id"),
         name_key("product_name").alias("_name_key"),
-        date_key(parse_wallclock("order_date")).alias("order_date_key"),
-        date_key(parse_wallclock("shipping_date")).alias("shipping_date_key"),
+        date_key("_order_ts").alias("order_date_key"),
+        date_key("_ship_ts").alias("shipping_date_key"),
         parse_int("days_for_shipping_real").alias("days_for_shipping_real"),
         parse_int("days_for_shipment_scheduled").alias("days_for_shipping_scheduled"),
         parse_flag("late_delivery_risk").alias("late_delivery_risk"),
@@ -384,11 +394,11 @@ def fact_sales(
 
 def access_log_rows(logs: DataFrame) -> DataFrame:
     """Every page view typed: parsed time, date key, hour from the hour column, trimmed address and path."""
-    ts = parse_wallclock("date")
-    return logs.select(
+    parsed = spread_for_parsing(logs).select("*", parse_wallclock("date").alias("event_timestamp"))
+    return parsed.select(
         name_key("product").alias("_name_key"),
-        ts.alias("event_timestamp"),
-        date_key(ts).alias("date_key"),
+        "event_timestamp",
+        date_key("event_timestamp").alias("date_key"),
         parse_hour("hour").alias("hour"),
         trim_spaces("ip").alias("ip"),
         trim_spaces("url").alias("url"),

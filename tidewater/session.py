@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins and shuffle sizes
-# at run time and splits skewed join partitions.
+# at run time and splits skewed join partitions.  The wide typing projections of
+# the silver load generate methods larger than the 8 KB the JVM will JIT-compile;
+# capping generated methods there keeps them compiled instead of interpreted.
 RECOMMENDED_SETTINGS = {
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
