@@ -39,13 +39,16 @@ def _warehouse(spark: SparkSession) -> Warehouse:
 class _Silver:
     """The silver tables of one delivery folder, built lazily with one run stamp.
 
+    With ``strict`` the dimensions fail on NULL or conflicting keys, as a load
+    does; without it they are built as they are, so checks can report defects.
+
     The product dimension is staged (written and read back) before a fact uses
     it, as the silver load does, so both facts see the same keys and the
     dimension is computed once.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+    def __init__(self, spark: SparkSession, folder: str, strict: bool = False):
+        self.spark, self.folder, self.strict = spark, folder, strict
         self.wh = _warehouse(spark)
         self.orders = tables.order_lines(spark, folder)
         self.logs = tables.access_logs(spark, folder)
@@ -53,11 +56,11 @@ class _Silver:
 
     @functools.cached_property
     def dim_department(self) -> DataFrame:
-        return silver.dim_department(self.orders, self.stamp)
+        return silver.dim_department(self.orders, self.stamp, self.strict)
 
     @functools.cached_property
     def dim_customer(self) -> DataFrame:
-        return silver.dim_customer(self.orders, self.stamp)
+        return silver.dim_customer(self.orders, self.stamp, self.strict)
 
     @functools.cached_property
     def dim_product(self) -> DataFrame:
@@ -205,12 +208,18 @@ def load_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the bronze and silver jobs and return their audit rows."""
+    """Run the bronze and silver jobs and return their audit rows, failed steps included."""
     wh = _warehouse(spark)
-    layers.load_bronze(
-        wh, tables.extract_lines(spark, folder), tables.dictionary_lines(spark, folder), tables.source_specs(spark, folder)
-    )
-    layers.load_silver(wh, tables.order_lines(spark, folder), tables.access_logs(spark, folder))
+    try:
+        layers.load_bronze(
+            wh,
+            tables.extract_lines(spark, folder),
+            tables.dictionary_lines(spark, folder),
+            tables.source_specs(spark, folder),
+        )
+        layers.load_silver(wh, tables.order_lines(spark, folder), tables.access_logs(spark, folder))
+    except Exception:  # the failure is recorded in the audit rows returned below
+        pass
     return layers.load_audit(wh)
 
 
@@ -293,11 +302,11 @@ def hourly_product_views_stream(spark: SparkSession, folder: str) -> DataFrame:
 # Silver tables
 # ---------------------------------------------------------------------------
 def dim_department(spark: SparkSession, folder: str) -> DataFrame:
-    return _written(_Silver(spark, folder), "dim_department")
+    return _written(_Silver(spark, folder, strict=True), "dim_department")
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return _written(_Silver(spark, folder), "dim_customer")
+    return _written(_Silver(spark, folder, strict=True), "dim_customer")
 
 
 def dim_customer_most_frequent(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,46 +326,46 @@ def log_only_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    return _written(_Silver(spark, folder), "dim_product")
+    return _written(_Silver(spark, folder, strict=True), "dim_product")
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    return _written(_Silver(spark, folder), "dim_date")
+    return _written(_Silver(spark, folder, strict=True), "dim_date")
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return _written(_Silver(spark, folder), "fact_sales")
+    return _written(_Silver(spark, folder, strict=True), "fact_sales")
 
 
 def fact_access_log(spark: SparkSession, folder: str) -> DataFrame:
-    return _written(_Silver(spark, folder), "fact_access_log")
+    return _written(_Silver(spark, folder, strict=True), "fact_access_log")
 
 
 # ---------------------------------------------------------------------------
 # Gold views
 # ---------------------------------------------------------------------------
 def gold_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return gold_layer.gold_dim_customers(_Silver(spark, folder).dim_customer)
+    return gold_layer.gold_dim_customers(_Silver(spark, folder, strict=True).dim_customer)
 
 
 def gold_dim_products(spark: SparkSession, folder: str) -> DataFrame:
-    return gold_layer.gold_dim_products(_Silver(spark, folder).dim_product)
+    return gold_layer.gold_dim_products(_Silver(spark, folder, strict=True).dim_product)
 
 
 def gold_dim_departments(spark: SparkSession, folder: str) -> DataFrame:
-    return gold_layer.gold_dim_departments(_Silver(spark, folder).dim_department)
+    return gold_layer.gold_dim_departments(_Silver(spark, folder, strict=True).dim_department)
 
 
 def gold_dim_dates(spark: SparkSession, folder: str) -> DataFrame:
-    return gold_layer.gold_dim_dates(_Silver(spark, folder).dim_date)
+    return gold_layer.gold_dim_dates(_Silver(spark, folder, strict=True).dim_date)
 
 
 def gold_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return gold_layer.gold_fact_sales(_Silver(spark, folder).fact_sales)
+    return gold_layer.gold_fact_sales(_Silver(spark, folder, strict=True).fact_sales)
 
 
 def gold_fact_access_logs(spark: SparkSession, folder: str) -> DataFrame:
-    return gold_layer.gold_fact_access_logs(_Silver(spark, folder).fact_access_log)
+    return gold_layer.gold_fact_access_logs(_Silver(spark, folder, strict=True).fact_access_log)
 
 
 # ---------------------------------------------------------------------------

@@ -57,19 +57,22 @@ CUSTOMER_ATTRIBUTES = [
 ]
 
 
-def _fail_if_null(c: Column, message: str) -> Column:
+def _fail_if_null(c: Column, message: str, strict: bool = True) -> Column:
+    if not strict:
+        return c
     return F.when(c.isNull(), F.raise_error(F.lit(message))).otherwise(c)
 
 
 # ---------------------------------------------------------------------------
 # Departments
 # ---------------------------------------------------------------------------
-def dim_department(orders: DataFrame, stamp: RunStamp) -> DataFrame:
+def dim_department(orders: DataFrame, stamp: RunStamp, strict: bool = True) -> DataFrame:
     """One row per department id found on the order lines.
 
     Names are space-trimmed and compared case-insensitively; the row shows the
-    smallest spelling.  A NULL id, or one id carrying two different names, fails
-    the job when it runs.
+    smallest spelling.  With ``strict`` (the load), a NULL id or one id carrying
+    two different names fails the job when it runs; without it the table is
+    built as it is, so quality checks can report the defect.
     """
     rows = orders.select(
         parse_int("department_id").alias("department_id"),
@@ -80,14 +83,17 @@ def dim_department(orders: DataFrame, stamp: RunStamp) -> DataFrame:
         F.min(F.lower("department_name")).alias("_lo"),
         F.max(F.lower("department_name")).alias("_hi"),
     )
+    if not strict:
+        return audit_columns(grouped.select("department_id", "department_name"), stamp)
+    conflict = F.raise_error(
+        F.concat(
+            F.lit("dim_department: two names for department id "),
+            F.coalesce(F.col("department_id").cast("string"), F.lit("NULL")),
+        )
+    )
     checked = grouped.select(
         _fail_if_null(F.col("department_id"), "dim_department: NULL department id").alias("department_id"),
-        F.when(
-            F.col("_lo") != F.col("_hi"),
-            F.raise_error(F.concat(F.lit("dim_department: two names for department id "), F.col("department_id").cast("string"))),
-        )
-        .otherwise(F.col("department_name"))
-        .alias("department_name"),
+        F.when(F.col("_lo") != F.col("_hi"), conflict).otherwise(F.col("department_name")).alias("department_name"),
     )
     return audit_columns(checked, stamp)
 
@@ -121,9 +127,9 @@ def _name_order() -> list[Column]:
     ]
 
 
-def _customer_output(best: str, stamp: RunStamp) -> list[Column]:
+def _customer_output(best: str, stamp: RunStamp, strict: bool) -> list[Column]:
     return [
-        _fail_if_null(F.col("customer_id"), "dim_customer: NULL customer id").alias("customer_id"),
+        _fail_if_null(F.col("customer_id"), "dim_customer: NULL customer id", strict).alias("customer_id"),
         F.col(f"{best}.first_name").alias("first_name"),
         F.col(f"{best}.last_name").alias("last_name"),
         *[F.col(f"{best}.{c}").alias(c) for c in CUSTOMER_ATTRIBUTES],
@@ -131,21 +137,22 @@ def _customer_output(best: str, stamp: RunStamp) -> list[Column]:
     ]
 
 
-def dim_customer(orders: DataFrame, stamp: RunStamp) -> DataFrame:
+def dim_customer(orders: DataFrame, stamp: RunStamp, strict: bool = True) -> DataFrame:
     """One whole cleaned order-line row per customer id, by alphabetically first name.
 
     The chosen line is the smallest by (lower first, lower last, first, last,
     then the remaining columns), NULL first, all taken as one struct so every
-    column comes from the same line.
+    column comes from the same line.  With ``strict`` a NULL customer id fails
+    the job; without it the NULL id is kept as one row for the checks to report.
     """
     rows = customer_rows(orders)
     best = rows.groupBy("customer_id").agg(
         F.min(F.struct(*_name_order(), *[F.col(c) for c in CUSTOMER_ATTRIBUTES])).alias("_best")
     )
-    return best.select(*_customer_output("_best", stamp))
+    return best.select(*_customer_output("_best", stamp, strict))
 
 
-def dim_customer_most_frequent(orders: DataFrame, stamp: RunStamp) -> DataFrame:
+def dim_customer_most_frequent(orders: DataFrame, stamp: RunStamp, strict: bool = True) -> DataFrame:
     """Variant customer dimension keeping each customer's most frequent name spelling.
 
     Lines are counted per exact (first, last) pair, NULL being a value; the pair
@@ -167,7 +174,7 @@ def dim_customer_most_frequent(orders: DataFrame, stamp: RunStamp) -> DataFrame:
             )
         ).alias("_best")
     )
-    return best.select(*_customer_output("_best", stamp))
+    return best.select(*_customer_output("_best", stamp, strict))
 
 
 def masked_emails(orders: DataFrame) -> DataFrame:
