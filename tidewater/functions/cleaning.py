@@ -104,27 +104,25 @@ def parse_hour(c: ColumnLike) -> Column:
 def parse_wallclock(c: ColumnLike) -> Column:
     """Read ``M/D/YYYY[ H:mm[:ss]]`` as a zone-less timestamp; NULL unless a real date and time.
 
-    The text is validated once against the documented shape, split once into
-    its numeric parts and assembled with ``try_make_timestamp_ntz``, so the
-    session time zone and its daylight-saving rules can never shift the value
-    and an impossible date such as 2/30 gives NULL.
+    The text must have exactly the documented shape.  The day is read with
+    ``try_to_date`` (so 2/30 gives NULL) and the time of day is added as whole
+    seconds, all without a time zone: the session's zone and its daylight-saving
+    rules can never shift the value.
     """
     s = F.trim(_col(c))
-    parts = F.split(s, "[/ :]", -1)
-
-    def part(i: int) -> Column:
-        return F.try_element_at(parts, F.lit(i)).cast("int")
-
+    has_time = F.instr(s, " ") > 0
+    clock = F.substring_index(s, " ", -1)
+    hours = F.when(has_time, F.substring_index(clock, ":", 1).cast("int")).otherwise(F.lit(0))
+    minutes = F.when(has_time, F.substring_index(F.substring_index(clock, ":", 2), ":", -1).cast("int")).otherwise(
+        F.lit(0)
+    )
+    seconds = F.when(has_time & (F.length(clock) >= 7), F.substring_index(clock, ":", -1).cast("int")).otherwise(
+        F.lit(0)
+    )
+    day = F.try_to_date(F.substring_index(s, " ", 1), "M/d/yyyy").cast("timestamp_ntz")
     return F.when(
-        s.rlike(_WALLCLOCK_PATTERN),
-        F.try_make_timestamp_ntz(
-            part(3),
-            part(1),
-            part(2),
-            F.coalesce(part(4), F.lit(0)),
-            F.coalesce(part(5), F.lit(0)),
-            F.coalesce(part(6), F.lit(0)).cast("decimal(8,6)"),
-        ),
+        s.rlike(_WALLCLOCK_PATTERN) & (hours <= 23),
+        F.timestamp_add("SECOND", hours * 3600 + minutes * 60 + seconds, day),
     )
 
 

@@ -120,16 +120,22 @@ def read_fact_access_log_stream(spark: SparkSession, target: str) -> DataFrame:
 # Hourly product views with late data
 # ---------------------------------------------------------------------------
 def hourly_view_counts(stream: DataFrame, lateness: str = "3 days") -> DataFrame:
-    """Views per product name key and event hour; rows up to ``lateness`` behind still count."""
+    """Views per product name key and event hour; rows up to ``lateness`` behind still count.
+
+    The watermark is kept on the hour itself (the grouping key), so state for an
+    hour is dropped once the newest hour seen is more than ``lateness`` past it.
+    A row at most ``lateness`` behind the newest event lies in an hour no older
+    than that, so it is always counted.
+    """
     events = stream.select(
-        wallclock_to_instant(parse_wallclock("date")).alias("_event_time"),
+        F.date_trunc("hour", wallclock_to_instant(parse_wallclock("date"))).alias("_hour"),
         name_key("product").alias("name_key"),
-    ).where(F.col("_event_time").isNotNull())
+    ).where(F.col("_hour").isNotNull())
     return (
-        events.withWatermark("_event_time", lateness)
-        .groupBy(F.window("_event_time", "1 hour").alias("_w"), "name_key")
+        events.withWatermark("_hour", lateness)
+        .groupBy("_hour", "name_key")
         .agg(F.count(F.lit(1)).alias("views"))
-        .select(instant_to_wallclock(F.col("_w.start")).alias("window_start"), "name_key", "views")
+        .select(instant_to_wallclock(F.col("_hour")).alias("window_start"), "name_key", "views")
     )
 
 
