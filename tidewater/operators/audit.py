@@ -16,11 +16,11 @@ from pyspark.sql import types as T
 class RunStamp:
     """One wall-clock load time (no zone) shared by every row a run writes."""
 
-    at: dt.datetime = field(default_factory=lambda: dt.datetime.now().replace(microsecond=0))
+    at: dt.datetime = field(default_factory=dt.datetime.now)
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
 
     def column(self) -> Column:
-        return F.to_timestamp_ntz(F.lit(self.at.strftime("%Y-%m-%d %H:%M:%S")))
+        return F.to_timestamp_ntz(F.lit(self.at.strftime("%Y-%m-%d %H:%M:%S.%f")))
 
 
 def audit_columns(df: DataFrame, stamp: RunStamp, name: str = "dwh_create_date") -> DataFrame:
