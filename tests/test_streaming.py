@@ -4,6 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from tidewater.functions import parse_wallclock
 from tidewater.operators.audit import RunStamp
 from tidewater.plans import silver
 from tidewater.sources import tables
@@ -45,7 +46,9 @@ def test_hourly_views_equal_batch_counts(spark, small, scratch):
     q = streams.start_hourly_views_stream(spark, f"{scratch}/in/*", target, ck, max_files_per_trigger=1)
     q.awaitTermination()
     got = {(r.window_start, r.name_key): r.views for r in streams.read_hourly_views(spark, target).collect()}
-    ts = silver.access_log_rows(logs).where(F.col("event_timestamp").isNotNull())
-    expected = ts.groupBy(F.date_trunc("hour", "event_timestamp").alias("w"), F.col("_name_key")).count()
-    want = {(r.w, r._name_key): r["count"] for r in expected.collect()}
+    ts = logs.select(
+        parse_wallclock("date").alias("t"), F.lower(F.trim("product")).alias("k")
+    ).where(F.col("t").isNotNull())
+    expected = ts.groupBy(F.date_trunc("hour", "t").alias("w"), "k").count()
+    want = {(r.w, r.k): r["count"] for r in expected.collect()}
     assert got == want

@@ -361,7 +361,7 @@ def merge_new_order_lines(
     """
     typed = silver.sales_rows(new_orders)
     lookup = dim_product.select(F.lower(F.trim("product_name")).alias("_dim_key"), "product_key")
-    incoming = lookup_join(typed, lookup, F.col("_name_key"), "_dim_key", "left").select(*silver.FACT_SALES_COLUMNS)
+    incoming = lookup_join(typed, lookup, F.col(silver._TYPED_MARK), "_dim_key", "left").select(*silver.FACT_SALES_COLUMNS)
     replaced_ids = incoming.where(F.col("order_item_id").isNotNull()).select("order_item_id").distinct()
     kept = fact.join(replaced_ids, "order_item_id", "left_anti").select(*fact.columns)
     base = fact.agg(F.coalesce(F.max("sales_id"), F.lit(0)).alias("_base")).scalar()

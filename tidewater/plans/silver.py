@@ -63,6 +63,105 @@ def _fail_if_null(c: Column, message: str, strict: bool = True) -> Column:
     return F.when(c.isNull(), F.raise_error(F.lit(message))).otherwise(c)
 
 
+# Order-line texts the sales fact keeps, space-trimmed.
+_FACT_TEXTS = [
+    "delivery_status",
+    "order_status",
+    "shipping_mode",
+    "market",
+    "order_region",
+    "order_state",
+    "order_city",
+    "order_country",
+    "order_zipcode",
+]
+
+# ---------------------------------------------------------------------------
+# Typed inputs: each raw text column is parsed once
+# ---------------------------------------------------------------------------
+_TYPED_MARK = "_tw_name_key"
+
+
+def typed_order_lines(orders: DataFrame) -> DataFrame:
+    """Every order line with every column the silver tables use, typed and trimmed once.
+
+    The silver load writes this once and builds all dimensions and the sales
+    fact from it, so the raw text is parsed a single time.  Dates are parsed in
+    a first projection and turned into keys in a second, so each date text is
+    parsed once per row.
+    """
+    parsed = spread_for_parsing(orders).select(
+        "*",
+        parse_wallclock("order_date").alias("_order_ts"),
+        parse_wallclock("shipping_date").alias("_ship_ts"),
+    )
+    return parsed.select(
+        parse_int("order_id").alias("order_id"),
+        parse_int("order_item_id").alias("order_item_id"),
+        parse_int("customer_id").alias("customer_id"),
+        name_key("product_name").alias(_TYPED_MARK),
+        date_key("_order_ts").alias("order_date_key"),
+        date_key("_ship_ts").alias("shipping_date_key"),
+        parse_int("days_for_shipping_real").alias("days_for_shipping_real"),
+        parse_int("days_for_shipment_scheduled").alias("days_for_shipping_scheduled"),
+        parse_flag("late_delivery_risk").alias("late_delivery_risk"),
+        *[trim_spaces(c).alias(c) for c in _FACT_TEXTS],
+        parse_money("benefit_per_order").alias("benefit_per_order"),
+        parse_money("sales_per_customer").alias("sales_per_customer"),
+        parse_money("order_item_product_price").alias("product_price"),
+        parse_int("order_item_quantity").alias("quantity"),
+        parse_money("order_item_discount").alias("discount_amount"),
+        parse_rate("order_item_discount_rate").alias("discount_rate"),
+        parse_money("sales").alias("sales_amount"),
+        parse_money("order_item_total").alias("item_total"),
+        parse_money("order_profit_per_order").alias("profit_per_order"),
+        parse_rate("order_item_profit_ratio").alias("profit_ratio"),
+        trim_spaces("customer_fname").alias("first_name"),
+        trim_spaces("customer_lname").alias("last_name"),
+        trim_spaces("customer_segment").alias("customer_segment"),
+        trim_spaces("customer_city").alias("customer_city"),
+        trim_spaces("customer_state").alias("customer_state"),
+        trim_spaces("customer_country").alias("customer_country"),
+        trim_spaces("customer_zipcode").alias("customer_zipcode"),
+        parse_coordinate("latitude").alias("latitude"),
+        parse_coordinate("longitude").alias("longitude"),
+        trim_spaces("customer_email").alias("email"),
+        parse_int("department_id").alias("department_id"),
+        trim_spaces("department_name").alias("department_name"),
+        F.col("product_card_id").isNotNull().alias("_has_card"),
+        parse_int("product_card_id").alias("product_card_id"),
+        trim_spaces("product_name").alias("product_name"),
+        trim_spaces("product_description").alias("product_desc"),
+        parse_int("product_category_id").alias("category_id"),
+        trim_spaces("category_name").alias("category_name"),
+    )
+
+
+def as_typed_orders(orders: DataFrame) -> DataFrame:
+    """``orders`` typed by :func:`typed_order_lines`, unless it already is."""
+    return orders if _TYPED_MARK in orders.columns else typed_order_lines(orders)
+
+
+def typed_access_logs(logs: DataFrame) -> DataFrame:
+    """Every page view typed once: parsed time, date key, hour, trimmed address, path and names."""
+    parsed = spread_for_parsing(logs).select("*", parse_wallclock("date").alias("event_timestamp"))
+    return parsed.select(
+        name_key("product").alias(_TYPED_MARK),
+        "event_timestamp",
+        date_key("event_timestamp").alias("date_key"),
+        parse_hour("hour").alias("hour"),
+        trim_spaces("ip").alias("ip"),
+        trim_spaces("url").alias("url"),
+        trim_spaces("product").alias("product_name"),
+        trim_spaces("category").alias("category_name"),
+        trim_spaces("department").alias("department_name"),
+    )
+
+
+def as_typed_logs(logs: DataFrame) -> DataFrame:
+    return logs if _TYPED_MARK in logs.columns else typed_access_logs(logs)
+
+
 # ---------------------------------------------------------------------------
 # Departments
 # ---------------------------------------------------------------------------
@@ -74,10 +173,7 @@ def dim_department(orders: DataFrame, stamp: RunStamp, strict: bool = True) -> D
     two different names fails the job when it runs; without it the table is
     built as it is, so quality checks can report the defect.
     """
-    rows = orders.select(
-        parse_int("department_id").alias("department_id"),
-        trim_spaces("department_name").alias("department_name"),
-    )
+    rows = as_typed_orders(orders).select("department_id", "department_name")
     grouped = rows.groupBy("department_id").agg(
         F.min("department_name").alias("department_name"),
         F.min(F.lower("department_name")).alias("_lo"),
@@ -103,18 +199,7 @@ def dim_department(orders: DataFrame, stamp: RunStamp, strict: bool = True) -> D
 # ---------------------------------------------------------------------------
 def customer_rows(orders: DataFrame) -> DataFrame:
     """The cleaned customer columns of every order line."""
-    return spread_for_parsing(orders).select(
-        parse_int("customer_id").alias("customer_id"),
-        trim_spaces("customer_fname").alias("first_name"),
-        trim_spaces("customer_lname").alias("last_name"),
-        trim_spaces("customer_segment").alias("customer_segment"),
-        trim_spaces("customer_city").alias("customer_city"),
-        trim_spaces("customer_state").alias("customer_state"),
-        trim_spaces("customer_country").alias("customer_country"),
-        trim_spaces("customer_zipcode").alias("customer_zipcode"),
-        parse_coordinate("latitude").alias("latitude"),
-        parse_coordinate("longitude").alias("longitude"),
-    )
+    return as_typed_orders(orders).select("customer_id", "first_name", "last_name", *CUSTOMER_ATTRIBUTES)
 
 
 def _name_order() -> list[Column]:
@@ -179,10 +264,7 @@ def dim_customer_most_frequent(orders: DataFrame, stamp: RunStamp, strict: bool
 
 def masked_emails(orders: DataFrame) -> DataFrame:
     """One row per distinct (customer id, email) with the email's local part hidden."""
-    pairs = orders.select(
-        parse_int("customer_id").alias("customer_id"),
-        trim_spaces("customer_email").alias("email"),
-    ).distinct()
+    pairs = as_typed_orders(orders).select("customer_id", "email").distinct()
     return pairs.select("customer_id", mask_email("email").alias("masked_email"))
 
 
@@ -199,15 +281,19 @@ def catalog_products(orders: DataFrame) -> DataFrame:
     product's category id.  Texts compare case-insensitively and show their
     smallest trimmed spelling, so float noise and padding give one product row.
     """
-    rows = spread_for_parsing(orders).where(F.col("product_card_id").isNotNull()).select(
-        parse_int("product_card_id").alias("product_card_id"),
-        trim_spaces("product_name").alias("product_name"),
-        parse_money("order_item_product_price").alias("product_price"),
-        trim_spaces("product_description").alias("product_desc"),
-        parse_int("product_category_id").alias("category_id"),
-        trim_spaces("category_name").alias("category_name"),
-        parse_int("department_id").alias("department_id"),
-        trim_spaces("department_name").alias("department_name"),
+    rows = (
+        as_typed_orders(orders)
+        .where(F.col("_has_card"))
+        .select(
+            "product_card_id",
+            "product_name",
+            "product_price",
+            "product_desc",
+            "category_id",
+            "category_name",
+            "department_id",
+            "department_name",
+        )
     )
     grouped = rows.groupBy(
         "product_card_id",
@@ -240,13 +326,14 @@ def log_only_products(logs: DataFrame, orders: DataFrame) -> DataFrame:
     qualifies.  The log is reduced to its distinct products before the anti
     join, so the join handles one row per product, not one per view.
     """
-    null_names = orders.agg(F.count_if(F.col("product_name").isNull())).scalar()
-    order_keys = orders.select(name_key("product_name").alias("_k")).distinct()
-    seen = logs.select(
-        trim_spaces("product").alias("product_name"),
-        trim_spaces("category").alias("category_name"),
-        trim_spaces("department").alias("department_name"),
-    ).where(F.col("product_name").isNotNull())
+    typed_orders = as_typed_orders(orders)
+    null_names = typed_orders.agg(F.count_if(F.col("product_name").isNull())).scalar()
+    order_keys = typed_orders.select(F.col(_TYPED_MARK).alias("_k")).distinct()
+    seen = (
+        as_typed_logs(logs)
+        .select("product_name", "category_name", "department_name")
+        .where(F.col("product_name").isNotNull())
+    )
     distinct_products = seen.groupBy(
         F.lower("product_name").alias("_k"),
         F.lower("category_name").alias("_c"),
@@ -308,45 +395,9 @@ def _product_lookup(dim_product: DataFrame) -> DataFrame:
 
 
 def sales_rows(orders: DataFrame) -> DataFrame:
-    """Every order line typed and cleaned, with the product name key for the lookup.
-
-    Dates are parsed in a first projection and turned into keys in a second, so
-    each date text is parsed once per row.
-    """
-    parsed = spread_for_parsing(orders).select(
-        "*",
-        parse_wallclock("order_date").alias("_order_ts"),
-        parse_wallclock("shipping_date").alias("_ship_ts"),
-    )
-    return parsed.select(
-        parse_int("order_id").alias("order_id"),
-        parse_int("order_item_id").alias("order_item_id"),
-        parse_int("customer_id").alias("customer_id"),
-        name_key("product_name").alias("_name_key"),
-        date_key("_order_ts").alias("order_date_key"),
-        date_key("_ship_ts").alias("shipping_date_key"),
-        parse_int("days_for_shipping_real").alias("days_for_shipping_real"),
-        parse_int("days_for_shipment_scheduled").alias("days_for_shipping_scheduled"),
-        parse_flag("late_delivery_risk").alias("late_delivery_risk"),
-        trim_spaces("delivery_status").alias("delivery_status"),
-        trim_spaces("order_status").alias("order_status"),
-        trim_spaces("shipping_mode").alias("shipping_mode"),
-        trim_spaces("market").alias("market"),
-        trim_spaces("order_region").alias("order_region"),
-        trim_spaces("order_state").alias("order_state"),
-        trim_spaces("order_city").alias("order_city"),
-        trim_spaces("order_country").alias("order_country"),
-        trim_spaces("order_zipcode").alias("order_zipcode"),
-        parse_money("benefit_per_order").alias("benefit_per_order"),
-        parse_money("sales_per_customer").alias("sales_per_customer"),
-        parse_money("order_item_product_price").alias("product_price"),
-        parse_int("order_item_quantity").alias("quantity"),
-        parse_money("order_item_discount").alias("discount_amount"),
-        parse_rate("order_item_discount_rate").alias("discount_rate"),
-        parse_money("sales").alias("sales_amount"),
-        parse_money("order_item_total").alias("item_total"),
-        parse_money("order_profit_per_order").alias("profit_per_order"),
-        parse_rate("order_item_profit_ratio").alias("profit_ratio"),
+    """Every order line typed and cleaned, with the product name key for the lookup."""
+    return as_typed_orders(orders).select(
+        "order_id", "order_item_id", "customer_id", _TYPED_MARK, *[c for c in FACT_SALES_COLUMNS[4:]]
     )
 
 
@@ -394,22 +445,14 @@ def fact_sales(
     rows appears k times, and one matching none gets a NULL product key.
     """
     rows = sales_rows(orders)
-    joined = lookup_join(rows, _product_lookup(dim_product), F.col("_name_key"), "_dim_key", "left", max_broadcast_rows)
+    joined = lookup_join(rows, _product_lookup(dim_product), F.col("_tw_name_key"), "_dim_key", "left", max_broadcast_rows)
     keyed = surrogate_key(joined.select(*FACT_SALES_COLUMNS), "sales_id")
     return audit_columns(keyed, stamp)
 
 
 def access_log_rows(logs: DataFrame) -> DataFrame:
     """Every page view typed: parsed time, date key, hour from the hour column, trimmed address and path."""
-    parsed = spread_for_parsing(logs).select("*", parse_wallclock("date").alias("event_timestamp"))
-    return parsed.select(
-        name_key("product").alias("_name_key"),
-        "event_timestamp",
-        date_key("event_timestamp").alias("date_key"),
-        parse_hour("hour").alias("hour"),
-        trim_spaces("ip").alias("ip"),
-        trim_spaces("url").alias("url"),
-    )
+    return as_typed_logs(logs).select(_TYPED_MARK, "event_timestamp", "date_key", "hour", "ip", "url")
 
 
 FACT_ACCESS_LOG_COLUMNS = ["product_key", "event_timestamp", "date_key", "hour", "ip", "url"]
@@ -417,7 +460,7 @@ FACT_ACCESS_LOG_COLUMNS = ["product_key", "event_timestamp", "date_key", "hour",
 
 def access_log_with_products(logs: DataFrame, dim_product: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     rows = access_log_rows(logs)
-    joined = lookup_join(rows, _product_lookup(dim_product), F.col("_name_key"), "_dim_key", "left", max_broadcast_rows)
+    joined = lookup_join(rows, _product_lookup(dim_product), F.col("_tw_name_key"), "_dim_key", "left", max_broadcast_rows)
     return joined.select(*FACT_ACCESS_LOG_COLUMNS)
 
 
