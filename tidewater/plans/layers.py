@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -88,6 +89,28 @@ class Warehouse:
         return gold_layer.Gold.from_silver(self.silver())
 
 
+def run_concurrently(tasks: dict[str, Callable[[], object]], max_workers: int = 4) -> dict[str, object]:
+    """Run independent Spark jobs from driver threads and wait for all of them.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    independent tables are built together instead of one after another.  Every
+    task runs to its end; the first error is raised afterwards.
+    """
+    if len(tasks) <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        results, first_error = {}, None
+        for name, future in futures.items():
+            try:
+                results[name] = future.result()
+            except Exception as exc:  # collected so the other jobs finish and are audited
+                first_error = first_error or exc
+    if first_error is not None:
+        raise first_error
+    return results
+
+
 # ---------------------------------------------------------------------------
 # Bronze
 # ---------------------------------------------------------------------------
@@ -110,37 +133,57 @@ def load_bronze(wh: Warehouse, extract_lines: DataFrame, dictionary_lines: DataF
     """
     registry = source_registry(specs, wh.run)
     spec_list = read_specs(registry)
-    results: list[tuple[str, int, int]] = []
     rejects: list[DataFrame] = []
-    try:
-        for spec in spec_list:
-            if not spec.is_active:
-                continue
-            layer, table = spec.destination_schema, spec.destination_table
-            if spec.destination in BRONZE_LAYOUT_COLUMNS:
-                layout = spec.layout(BRONZE_LAYOUT_COLUMNS[spec.destination])
-                with wh.audit.step("bronze", table) as step:
-                    _, step.rows = wh.write_counted(extracts.ingest_raw_rows(extract_lines, layout), layer, table)
-                rejected = extracts.ingest_rejects(extract_lines, [layout])
-                obs = Observation(f"tw_rejects_{next(_observations)}")
-                rejects.append(rejected.observe(obs, F.count(F.lit(1)).alias("rows")))
-                results.append((spec.destination, step.rows, obs))
-            elif spec.destination == DICTIONARY_DESTINATION:
-                with wh.audit.step("etl", table) as step:
-                    loaded = extracts.ingest_field_dictionary(dictionary_lines, spec.first_row)
-                    _, step.rows = wh.write_counted(loaded, layer, table)
-                data_lines = dictionary_lines.where(F.col("line_no") >= spec.first_row).count()
-                results.append((spec.destination, step.rows, data_lines - step.rows))
-        if rejects:
-            quarantine = rejects[0]
-            for r in rejects[1:]:
-                quarantine = quarantine.unionByName(r)
-            wh.write_counted(quarantine, *QUARANTINE)
+    tasks: dict[str, Callable[[], tuple[int, object]]] = {}
+
+    def load_layout(spec, layout) -> tuple[int, object]:
+        with wh.audit.step("bronze", spec.destination_table) as step:
+            rows = extracts.ingest_raw_rows(extract_lines, layout)
+            _, step.rows = wh.write_counted(rows, spec.destination_schema, spec.destination_table)
+        return step.rows, None
+
+    def load_dictionary(spec) -> tuple[int, object]:
+        with wh.audit.step("etl", spec.destination_table) as step:
+            loaded = extracts.ingest_field_dictionary(dictionary_lines, spec.first_row)
+            _, step.rows = wh.write_counted(loaded, spec.destination_schema, spec.destination_table)
+        data_lines = dictionary_lines.where(F.col("line_no") >= spec.first_row).count()
+        return step.rows, data_lines - step.rows
+
+    observations: dict[str, Observation] = {}
+    for spec in spec_list:
+        if not spec.is_active:
+            continue
+        if spec.destination in BRONZE_LAYOUT_COLUMNS:
+            layout = spec.layout(BRONZE_LAYOUT_COLUMNS[spec.destination])
+            tasks[spec.destination] = lambda spec=spec, layout=layout: load_layout(spec, layout)
+            obs = Observation(f"tw_rejects_{next(_observations)}")
+            observations[spec.destination] = obs
+            rejects.append(extracts.ingest_rejects(extract_lines, [layout]).observe(obs, F.count(F.lit(1)).alias("rows")))
+        elif spec.destination == DICTIONARY_DESTINATION:
+            tasks[spec.destination] = lambda spec=spec: load_dictionary(spec)
+    if rejects:
+        quarantine = rejects[0]
+        for r in rejects[1:]:
+            quarantine = quarantine.unionByName(r)
+        tasks["quarantine"] = lambda: (wh.write_counted(quarantine, *QUARANTINE)[1], None)
+
+    def load_registry() -> tuple[int, object]:
         with wh.audit.step("etl", "source_metadata") as step:
             _, step.rows = wh.write_counted(registry, "etl", "source_metadata")
-        results.append((REGISTRY_DESTINATION, step.rows, 0))
+        return step.rows, 0
+
+    tasks[REGISTRY_DESTINATION] = load_registry
+    try:
+        done = run_concurrently(tasks)
     finally:
         wh.flush_audit()
+    results = []
+    for destination, (loaded, rejected) in done.items():
+        if destination == "quarantine":
+            continue
+        if rejected is None:
+            rejected = observations[destination]
+        results.append((destination, loaded, rejected))
     rows = [(d, int(n), int(r.get["rows"]) if isinstance(r, Observation) else int(r)) for d, n, r in results]
     return wh.spark.createDataFrame(rows, BRONZE_RESULT)
 
@@ -179,17 +222,30 @@ def load_silver(
         return wh.spark.read.parquet(path)
 
     try:
-        stage("dim_department", lambda: silver.dim_department(orders, wh.run))
-        stage("dim_customer", lambda: silver.dim_customer(orders, wh.run))
-        products = stage("dim_product", lambda: silver.dim_product(orders, logs, wh.run))
-        stage("dim_date", lambda: silver.dim_date(wh.spark, calendar_start, calendar_end))
+        dims = run_concurrently(
+            {
+                "dim_department": lambda: stage("dim_department", lambda: silver.dim_department(orders, wh.run)),
+                "dim_customer": lambda: stage("dim_customer", lambda: silver.dim_customer(orders, wh.run)),
+                "dim_product": lambda: stage("dim_product", lambda: silver.dim_product(orders, logs, wh.run)),
+                "dim_date": lambda: stage(
+                    "dim_date", lambda: silver.dim_date(wh.spark, calendar_start, calendar_end)
+                ),
+            }
+        )
+        products = dims["dim_product"]
         with wh.audit.step("silver", "validate_product_names"):
             conflicts = quality.dq_product_name_conflicts(products).limit(5).collect()
             if conflicts:
                 keys = ", ".join(repr(r.name_key) for r in conflicts)
                 raise RepeatedProductNameKey(f"product name keys on several products: {keys}")
-        stage("fact_sales", lambda: silver.fact_sales(orders, products, wh.run))
-        stage("fact_access_log", lambda: silver.fact_access_log(logs, products, wh.run))
+        run_concurrently(
+            {
+                "fact_sales": lambda: stage("fact_sales", lambda: silver.fact_sales(orders, products, wh.run)),
+                "fact_access_log": lambda: stage(
+                    "fact_access_log", lambda: silver.fact_access_log(logs, products, wh.run)
+                ),
+            }
+        )
         with wh.audit.step("silver", "validate_contract"):
             enforce(table_contract({n: wh.spark.read.parquet(p) for n, (p, _) in staged.items()}))
         for name in schemas.SILVER_TABLES:
@@ -271,12 +327,19 @@ DASHBOARD_RESULT = T.StructType(
 def dashboard_refresh(wh: Warehouse, gold: gold_layer.Gold | None = None) -> DataFrame:
     """Recompute every report table behind the dashboard from gold and publish each one."""
     gold = gold or wh.gold()
-    rows = []
-    for name, build in reports.REPORTS.items():
+
+    def refresh(name: str, build) -> int:
         with wh.audit.step("reports", name) as step:
             _, step.rows = wh.write_counted(build(gold), "reports", name)
-        rows.append((name, step.rows))
-    wh.flush_audit()
+        return step.rows
+
+    try:
+        written = run_concurrently(
+            {name: (lambda name=name, build=build: refresh(name, build)) for name, build in reports.REPORTS.items()}
+        )
+    finally:
+        wh.flush_audit()
+    rows = [(name, written[name]) for name in reports.REPORTS]
     return wh.spark.createDataFrame(rows, DASHBOARD_RESULT)
 
 
