@@ -66,3 +66,18 @@ def test_source_registry_defaults_and_keys(spark):
 
 def test_glob_to_like():
     assert extracts.glob_to_like("orders_*.csv") == "orders\\_%.csv"
+
+
+def test_landed_files_read_as_lines(spark, scratch):
+    # The file contents are made up for the test: a header, a good line, a short line.
+    header = b"Product,Category,Date,Month,Hour,Department,ip,url"
+    good = b"Caf\xe9 Mug,Mugs,6/1/2017 1:02,Jun,1,Home,10.0.0.1,/p\x80\r"
+    short = b"a,b,c"
+    path = f"{scratch}/access_000_1.csv"
+    with open(path, "wb") as f:
+        f.write(b"\n".join([header, good, short]) + b"\n")
+    lines = extracts.read_extract_files(spark, path)
+    assert lines.where(F.col("line_no") == 1).count() == 1
+    loaded = extracts.ingest_access_log_csv(lines).collect()
+    assert len(loaded) == 1 and loaded[0].product == "Café Mug" and loaded[0].url == "/p€\r"
+    assert extracts.ingest_rejects(lines).count() == 1

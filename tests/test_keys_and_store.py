@@ -49,3 +49,17 @@ def test_store_replaces_atomically_and_ignores_uncommitted(spark, scratch):
     assert store.read("bronze", "t").count() == 5
     store.stage(spark.range(100), "bronze", "t")
     assert store.read("bronze", "t").count() == 5
+
+
+def test_salted_lookup_equals_broadcast_lookup(spark):
+    from tidewater.operators.joins import lookup_join
+
+    hot = spark.range(0, 3000).select(F.lit(1).cast("long").alias("k"), F.col("id"))
+    rest = spark.range(0, 500).select((F.col("id") % 4).alias("k"), F.col("id"))
+    missing = spark.range(0, 3).select(F.lit(None).cast("long").alias("k"), F.col("id"))
+    fact = hot.unionByName(rest).unionByName(missing)
+    dim = spark.range(0, 3).select(F.col("id").alias("dk"), (F.col("id") * 10).alias("v"))
+    broadcast = lookup_join(fact, dim, F.col("k"), "dk", "left", max_broadcast_rows=100)
+    salted = lookup_join(fact, dim, F.col("k"), "dk", "left", max_broadcast_rows=1, salt_buckets=16)
+    assert Counter(map(tuple, broadcast.collect())) == Counter(map(tuple, salted.collect()))
+    assert salted.count() == fact.count()

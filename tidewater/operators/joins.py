@@ -6,6 +6,11 @@ Parquet table: the count comes from file footers).  Above the bound the join
 shuffles both sides; the fact side is salted so that a hot key, such as one
 product holding a third of all lines, is spread over ``salt_buckets`` tasks,
 and the dimension side is replicated once per salt value.
+
+The salt is ``rand`` with a fixed seed: a re-run task reads the same input
+split in the same order and draws the same salts, and whatever salt a row
+gets, it meets every replica of its dimension row, so the join result never
+depends on the salt.
 """
 
 from __future__ import annotations

@@ -420,13 +420,16 @@ def merge_new_order_lines(
     Lines of the increment replace every fact row with the same order item id;
     the other fact rows keep their ``sales_id`` and load time.  New rows are
     typed exactly as in a full load, get this run's product keys and load time,
-    and are numbered after the largest existing ``sales_id``.
+    and are numbered after the largest existing ``sales_id``.  The increment's
+    ids are broadcast only when their count is within the broadcast bound;
+    otherwise the anti join shuffles.  The merged fact is written as a new
+    version, so readers switch from the old fact to the merged one at once.
     """
     typed = silver.sales_rows(new_orders)
     lookup = dim_product.select(F.lower(F.trim("product_name")).alias("_dim_key"), "product_key")
     incoming = lookup_join(typed, lookup, F.col(silver._TYPED_MARK), "_dim_key", "left").select(*silver.FACT_SALES_COLUMNS)
     replaced_ids = incoming.where(F.col("order_item_id").isNotNull()).select("order_item_id").distinct()
-    kept = fact.join(replaced_ids, "order_item_id", "left_anti").select(*fact.columns)
+    kept = fact.join(broadcast_if_small(replaced_ids), "order_item_id", "left_anti").select(*fact.columns)
     base = fact.agg(F.coalesce(F.max("sales_id"), F.lit(0)).alias("_base")).scalar()
     numbered = surrogate_key(incoming, "sales_id").withColumn("sales_id", F.col("sales_id") + base)
     added = numbered.withColumn("dwh_create_date", stamp.column()).select(*fact.columns)
