@@ -45,10 +45,24 @@ def test_single_partition_steps_only_carry_bucket_totals(built):
             assert sorted(names) == ["_tw_bucket", "_tw_len"]
 
 
+def node_blocks(text: str) -> dict[int, str]:
+    """The formatted plan's node descriptions by operator id."""
+    parts = re.split(r"\n(?=\(\d+\) )", text)
+    blocks = {}
+    for part in parts:
+        m = re.match(r"\((\d+)\) ", part)
+        if m:
+            blocks[int(m.group(1))] = part
+    return blocks
+
+
 @pytest.mark.parametrize("name", sorted(reports.REPORTS))
-def test_reports_have_no_single_partition_exchange(built, name):
+def test_reports_gather_only_partial_aggregates(built, name):
+    """A report may gather rows in one task only as one partial aggregate row per partition."""
     text = plan_text(reports.REPORTS[name](built.gold()))
     assert "Python" not in text
-    bucket_windows = text.count("_tw_bucket")
-    if bucket_windows == 0:
-        assert "SinglePartition" not in text
+    blocks = node_blocks(text)
+    for node_id, block in blocks.items():
+        if "Arguments: SinglePartition" in block:
+            child = blocks.get(node_id - 1, "")
+            assert child.startswith(f"({node_id - 1}) HashAggregate") and "partial_" in child, block

@@ -83,7 +83,11 @@ class _Silver:
         return {name: getattr(self, name) for name in schemas.SILVER_TABLES}
 
     def gold(self) -> gold_layer.Gold:
-        return gold_layer.Gold.from_silver(self.tables())
+        """The gold layer for reports: the facts without generated ids, which no report reads."""
+        tables = self.tables()
+        tables["fact_sales"] = silver.fact_sales(self.orders, self.dim_product, self.stamp, keyed=False)
+        tables["fact_access_log"] = silver.fact_access_log(self.logs, self.dim_product, self.stamp, keyed=False)
+        return gold_layer.Gold.from_silver(tables)
 
 
 def _written(s: _Silver, name: str) -> DataFrame:

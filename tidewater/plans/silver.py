@@ -438,16 +438,23 @@ def fact_sales(
     dim_product: DataFrame,
     stamp: RunStamp,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    keyed: bool = True,
 ) -> DataFrame:
     """Every order line, typed, with its product key and a generated ``sales_id``.
 
     No line is filtered or deduplicated; a line whose name key matches k product
-    rows appears k times, and one matching none gets a NULL product key.
+    rows appears k times, and one matching none gets a NULL product key.  With
+    ``keyed=False`` the ``sales_id`` column is NULL: reports, which never read
+    it, then skip the numbering and its two shuffles.
     """
     rows = sales_rows(orders)
     joined = lookup_join(rows, _product_lookup(dim_product), F.col("_tw_name_key"), "_dim_key", "left", max_broadcast_rows)
-    keyed = surrogate_key(joined.select(*FACT_SALES_COLUMNS), "sales_id")
-    return audit_columns(keyed, stamp)
+    facts = joined.select(*FACT_SALES_COLUMNS)
+    if keyed:
+        facts = surrogate_key(facts, "sales_id")
+    else:
+        facts = facts.select(F.lit(None).cast("bigint").alias("sales_id"), *FACT_SALES_COLUMNS)
+    return audit_columns(facts, stamp)
 
 
 def access_log_rows(logs: DataFrame) -> DataFrame:
@@ -469,7 +476,15 @@ def fact_access_log(
     dim_product: DataFrame,
     stamp: RunStamp,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    keyed: bool = True,
 ) -> DataFrame:
-    """Every page view with product key, parsed time, date key, hour, address and path, keyed by ``log_id``."""
-    keyed = surrogate_key(access_log_with_products(logs, dim_product, max_broadcast_rows), "log_id")
-    return audit_columns(keyed, stamp)
+    """Every page view with product key, parsed time, date key, hour, address and path, keyed by ``log_id``.
+
+    With ``keyed=False`` the ``log_id`` column is NULL and no numbering runs.
+    """
+    facts = access_log_with_products(logs, dim_product, max_broadcast_rows)
+    if keyed:
+        facts = surrogate_key(facts, "log_id")
+    else:
+        facts = facts.select(F.lit(None).cast("bigint").alias("log_id"), *FACT_ACCESS_LOG_COLUMNS)
+    return audit_columns(facts, stamp)
