@@ -90,3 +90,14 @@ def test_incremental_merge_replaces_and_appends(spark, scratch):
     assert sorted(by_item) == [1000, 1001, 1002]
     assert str(by_item[1001].sales_amount) == "55.00"
     assert by_item[1000].sales_id in (1, 2) and sorted(r.sales_id for r in merged)[-1] == 4
+
+
+def test_audit_rows_cover_every_load_step(spark, small, scratch):
+    wh = Warehouse.open(spark, f"{scratch}/wh")
+    layers.load_bronze(wh, tables.extract_lines(spark, small), tables.dictionary_lines(spark, small), tables.source_specs(spark, small))
+    layers.load_silver(wh, tables.order_lines(spark, small), tables.access_logs(spark, small))
+    rows = layers.load_audit(wh).collect()
+    steps = {(r.layer, r.step) for r in rows}
+    bronze = {("bronze", s) for s in ["supply_chain_data", "tokenized_access_logs", "field_dictionary", "source_metadata"]}
+    assert steps == bronze | {("silver", s) for s in schemas.SILVER_TABLES}
+    assert all(r.status == "ok" and r.error is None and r.seconds >= 0 for r in rows)

@@ -143,7 +143,7 @@ def load_bronze(wh: Warehouse, extract_lines: DataFrame, dictionary_lines: DataF
         return step.rows, None
 
     def load_dictionary(spec) -> tuple[int, object]:
-        with wh.audit.step("etl", spec.destination_table) as step:
+        with wh.audit.step("bronze", spec.destination_table) as step:
             loaded = extracts.ingest_field_dictionary(dictionary_lines, spec.first_row)
             _, step.rows = wh.write_counted(loaded, spec.destination_schema, spec.destination_table)
         data_lines = dictionary_lines.where(F.col("line_no") >= spec.first_row).count()
@@ -168,7 +168,7 @@ def load_bronze(wh: Warehouse, extract_lines: DataFrame, dictionary_lines: DataF
         tasks["quarantine"] = lambda: (wh.write_counted(quarantine, *QUARANTINE)[1], None)
 
     def load_registry() -> tuple[int, object]:
-        with wh.audit.step("etl", "source_metadata") as step:
+        with wh.audit.step("bronze", "source_metadata") as step:
             _, step.rows = wh.write_counted(registry, "etl", "source_metadata")
         return step.rows, 0
 
