@@ -81,3 +81,15 @@ def test_landed_files_read_as_lines(spark, scratch):
     loaded = extracts.ingest_access_log_csv(lines).collect()
     assert len(loaded) == 1 and loaded[0].product == "Café Mug" and loaded[0].url == "/p€\r"
     assert extracts.ingest_rejects(lines).count() == 1
+
+
+def test_source_registry_fails_on_missing_required_value(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    specs = spark.createDataFrame(
+        [("A", None, None, None, ".csv", "bronze", "a", ",", "\\n", None, None, None, None, None, None)],
+        schemas.SOURCE_SPECS,
+    )
+    with pytest.raises(PySparkException):
+        source_registry(specs, RunStamp()).collect()
