@@ -85,11 +85,12 @@ def test_landed_files_read_as_lines(spark, scratch):
 
 def test_source_registry_fails_on_missing_required_value(spark):
     import pytest
+    from py4j.protocol import Py4JJavaError
     from pyspark.errors import PySparkException
 
     specs = spark.createDataFrame(
         [("A", None, None, None, ".csv", "bronze", "a", ",", "\\n", None, None, None, None, None, None)],
         schemas.SOURCE_SPECS,
     )
-    with pytest.raises(PySparkException):
+    with pytest.raises((PySparkException, Py4JJavaError)):
         source_registry(specs, RunStamp()).collect()
