@@ -52,3 +52,33 @@ def test_hourly_views_equal_batch_counts(spark, small, scratch):
     expected = ts.groupBy(F.date_trunc("hour", "t").alias("w"), "k").count()
     want = {(r.w, r.k): r["count"] for r in expected.collect()}
     assert got == want
+
+
+def test_fact_stream_survives_a_crash_inside_a_batch(spark, small, scratch):
+    logs = _split_input(spark, small, scratch)
+    stamp = RunStamp()
+    products = silver.dim_product(tables.order_lines(spark, small), logs, stamp).cache()
+    target, ck = f"{scratch}/fact", f"{scratch}/ck"
+    write = streams.fact_access_log_batch_writer(target, products)
+    crashed = []
+
+    def crash_after_second_batch(batch, batch_id):
+        write(batch, batch_id)
+        if batch_id == 1 and not crashed:
+            crashed.append(batch_id)
+            raise RuntimeError("stopped after writing, before the batch was committed")
+
+    stream = streams.access_log_stream(spark, f"{scratch}/in/*", max_files_per_trigger=1)
+    first = stream.writeStream.foreachBatch(crash_after_second_batch).option("checkpointLocation", ck)
+    q = first.trigger(availableNow=True).start()
+    try:
+        q.awaitTermination()
+    except Exception:
+        pass
+    assert crashed == [1]
+    q2 = streams.start_fact_access_log_stream(spark, f"{scratch}/in/*", target, ck, products, max_files_per_trigger=1)
+    q2.awaitTermination()
+    got = streams.read_fact_access_log_stream(spark, target)
+    assert got.count() == logs.count()
+    ids = [r.log_id for r in got.select("log_id").collect()]
+    assert len(set(ids)) == len(ids)
