@@ -15,7 +15,7 @@ import numpy as np
 import tiktoken
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 BATCH_TEXTS = 500
 
 
@@ -29,8 +29,8 @@ def _byte_symbols() -> dict[str, int]:
 class TokenEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids.
 
-    Between two words and the single space that parts them a token always ends, so the
-    ids of a text are those of its words, each with the space before it.
+    A token always ends before a single space or line break that parts two words, so the
+    ids of a text are those of its words, each with the white space before it.
     """
 
     def __init__(self, path: str):
@@ -45,41 +45,43 @@ class TokenEncoder:
         }
         self.encoding = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.special)
         self.newline = self.encoding.encode_ordinary("\n")[0]
+        self.line_break = self.newline.to_bytes(4, "little")
         self.words: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def _learn(self, words: set[str]) -> None:
-        """Encode words that each follow a single space, most of them in one text with a line for each."""
-        lines = [w for w in words if w and w.isprintable()]  # no white space within
-        text = " " + "\n ".join(lines) + "\n"
+        """Encode words, all in one text with a line for each; those with other white space stay unknown.
+
+        A word that starts with a line break follows one, any other word follows a space.
+        """
+        spaced = [w for w in words if w and w.isprintable()]
+        broken = [w for w in words if w[:1] == "\n" and len(w) > 1 and w[1:].isprintable()]
+        text = "".join([f" {w}\n" for w in spaced] + [f"{w[1:]}\n" for w in broken])
         if any(x in text for x in self.special):
-            lines = [w for w in lines if not any(x in w for x in self.special)]
-            text = " " + "\n ".join(lines) + "\n"
-        if lines:
-            ids = np.array(self.encoding.encode_ordinary(text), "<u4")
-            data, ends = ids.tobytes(), (np.flatnonzero(ids == self.newline) * 4).tolist()
-            starts = [0, *(x + 4 for x in ends)]
-            self.words.update(zip(lines, [data[a:b] for a, b in zip(starts, ends)], strict=True))
-        for word in words.difference(self.words):
-            if word and not (word[0].isspace() or word[-1].isspace()):
-                self.words[word] = self._whole(" " + word)
+            for word in [*spaced, *broken]:
+                self.words[word] = self._whole(word if word[0] == "\n" else " " + word)
+            return
+        ids = np.array(self.encoding.encode_ordinary(text), "<u4")
+        data, ends = ids.tobytes(), (np.flatnonzero(ids == self.newline) * 4).tolist()
+        pieces = [data[a:b] for a, b in zip([0, *(x + 4 for x in ends)], ends)]
+        self.words.update(zip(spaced, pieces))
+        self.words.update(zip(broken, [self.line_break + x for x in pieces[len(spaced) :]], strict=True))
 
     def encode(self, texts: Sequence[str | None]) -> Iterator[bytes]:
         """The ids of each text in order; none for a null text."""
         for at in range(0, len(texts), BATCH_TEXTS):
-            parts = [(text or "").split(" ") for text in texts[at : at + BATCH_TEXTS]]
+            batch = texts[at : at + BATCH_TEXTS]
+            parts = [f"\n{text or ''}".replace("\n", " \n").split(" ")[1:] for text in batch]
             if len(self.words) > CACHED_WORDS:
                 self.words.clear()
-            self._learn(set().union(*(p[1:] for p in parts)).difference(self.words))
-            for text, (first, *others) in zip(texts[at : at + BATCH_TEXTS], parts):
+            self._learn(set().union(*parts).difference(self.words))
+            for text, words in zip(batch, parts):
                 try:
-                    if first[-1:].isspace() or not first and others:
-                        raise KeyError(first)
-                    yield self._whole(first) + b"".join(map(self.words.__getitem__, others))
-                except KeyError:  # white space other than single spaces
-                    yield self._whole(text)
+                    yield b"".join([self.words[w] for w in words])[len(self.line_break) :]
+                except KeyError:  # empty, or white space other than single spaces and line breaks
+                    yield self._whole(text or "")
 
 
 @cache
