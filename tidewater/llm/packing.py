@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.documents import documents
 from tidewater.llm.shared_tables import stored
-from tidewater.llm.tokens import encoder
+from tidewater.llm.tokens import token_bytes
 
 WINDOWS = (256, 512, 1024, 2048)
 BLOCK_TOKENS = 4_000_000
@@ -107,7 +107,7 @@ def pack_documents(
     """
 
     def pack_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = encoder(tokenizer_path).encode, end_id.to_bytes(ID_BYTES, "little")
+        end = end_id.to_bytes(ID_BYTES, "little")
         task, numbers = TaskContext.get().partitionId(), dict.fromkeys(windows, 0)
         docs: list[tuple[int, int, int, bytes]] = []  # id, first token, tokens of the whole document, ids
         held = 0
@@ -128,8 +128,8 @@ def pack_documents(
                 yield pd.DataFrame(rows, columns=[x.split()[0] for x in PIECES.split(", ")])
 
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"], encode(batch["text"].tolist())):
-                ids += end
+            for doc_id, text in batch.itertuples(index=False):
+                ids = token_bytes(tokenizer_path, text) + end
                 docs.append((doc_id, 0, len(ids) // ID_BYTES, ids))
                 held += len(ids) // ID_BYTES
                 if held >= BLOCK_TOKENS:

@@ -1,22 +1,18 @@
-"""Token ids of many texts by a byte-level BPE vocabulary file.
+"""Token ids of texts by a byte-level BPE vocabulary file.
 
-The vocabulary file is that of the ``tokenizers`` library; its merges are handed to
-``tiktoken``, which gives the same ids about three times faster.  Words repeat, so each
-distinct word is encoded once per task and its ids are kept.
+The file is one of the ``tokenizers`` library.  Its vocabulary is handed to ``tiktoken``,
+which gives the same ids in about a third of the time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
 from functools import cache
 
 import numpy as np
 import tiktoken
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 1_000_000
-BATCH_TEXTS = 500
 
 
 def _byte_symbols() -> dict[str, int]:
@@ -26,65 +22,19 @@ def _byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class TokenEncoder:
-    """Encodes texts as little-endian unsigned 32-bit ids.
-
-    A token always ends before a single space or line break that parts two words, so the
-    ids of a text are those of its words, each with the white space before it.
-    """
-
-    def __init__(self, path: str):
-        with open(path, encoding="utf-8") as f:
-            model = json.load(f)
-        symbols = _byte_symbols()
-        self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
-        ranks = {
-            bytes(symbols[c] for c in word): rank
-            for word, rank in model["model"]["vocab"].items()
-            if word not in self.special
-        }
-        self.encoding = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.special)
-        self.newline = self.encoding.encode_ordinary("\n")[0]
-        self.line_break = self.newline.to_bytes(4, "little")
-        self.words: dict[str, bytes] = {}
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode words, all in one text with a line for each; those with other white space stay unknown.
-
-        A word that starts with a line break follows one, any other word follows a space.
-        """
-        spaced = [w for w in words if w and w.isprintable()]
-        broken = [w for w in words if w[:1] == "\n" and len(w) > 1 and w[1:].isprintable()]
-        text = "".join([f" {w}\n" for w in spaced] + [f"{w[1:]}\n" for w in broken])
-        if any(x in text for x in self.special):
-            for word in [*spaced, *broken]:
-                self.words[word] = self._whole(word if word[0] == "\n" else " " + word)
-            return
-        ids = np.array(self.encoding.encode_ordinary(text), "<u4")
-        data, ends = ids.tobytes(), (np.flatnonzero(ids == self.newline) * 4).tolist()
-        pieces = [data[a:b] for a, b in zip([0, *(x + 4 for x in ends)], ends)]
-        self.words.update(zip(spaced, pieces))
-        self.words.update(zip(broken, [self.line_break + x for x in pieces[len(spaced) :]], strict=True))
-
-    def encode(self, texts: Sequence[str | None]) -> Iterator[bytes]:
-        """The ids of each text in order; none for a null text."""
-        for at in range(0, len(texts), BATCH_TEXTS):
-            batch = texts[at : at + BATCH_TEXTS]
-            parts = [f"\n{text or ''}".replace("\n", " \n").split(" ")[1:] for text in batch]
-            if len(self.words) > CACHED_WORDS:
-                self.words.clear()
-            self._learn(set().union(*parts).difference(self.words))
-            for text, words in zip(batch, parts):
-                try:
-                    yield b"".join([self.words[w] for w in words])[len(self.line_break) :]
-                except KeyError:  # empty, or white space other than single spaces and line breaks
-                    yield self._whole(text or "")
-
-
 @cache
-def encoder(path: str) -> TokenEncoder:
-    """One encoder per file and process."""
-    return TokenEncoder(path)
+def encoding(path: str) -> tiktoken.Encoding:
+    """The encoding of a vocabulary file, loaded once per process."""
+    with open(path, encoding="utf-8") as f:
+        model = json.load(f)
+    symbols = _byte_symbols()
+    special = {t["content"]: t["id"] for t in model["added_tokens"]}
+    ranks = {
+        bytes(symbols[c] for c in word): rank for word, rank in model["model"]["vocab"].items() if word not in special
+    }
+    return tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
+def token_bytes(path: str, text: str | None) -> bytes:
+    """All ids of ``text`` as little-endian unsigned 32-bit numbers; none for a null text."""
+    return np.array(encoding(path).encode(text or "", allowed_special="all"), "<u4").tobytes()
