@@ -77,7 +77,8 @@ def without_recurring_lines(df: DataFrame, text_col: str = "text") -> DataFrame:
         .agg(F.collect_set("template").alias("_dropped"))
     )
     kept = F.filter("_lines", lambda line: ~F.coalesce(F.array_contains("_dropped", template(line)), F.lit(False)))
-    joined = keyed.join(stored(dropped, "dropped-templates"), "_key", "left").withColumn(
+    # A merge join at every size: Spark splits its skewed keys, which copies of one text are.
+    joined = keyed.join(stored(dropped, "dropped-templates").hint("merge"), "_key", "left").withColumn(
         "_kept", F.when(F.col("_dropped").isNull(), F.col("_lines")).otherwise(kept)
     )
     return joined.select(
