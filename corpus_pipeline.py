@@ -23,7 +23,8 @@ from tidewater.llm.shared_tables import stored
 
 def without(docs: DataFrame, judged: DataFrame, name: str) -> DataFrame:
     """``docs`` without those that ``judged`` (doc_id, kept) rejects; documents with a null id stay."""
-    return docs.join(stored(judged.where("NOT kept").select("doc_id"), name), "doc_id", "left_anti").select(docs.columns)
+    rejected = stored(judged.where("NOT kept").select("doc_id"), name)
+    return docs.join(rejected.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
