@@ -101,3 +101,33 @@ def test_audit_rows_cover_every_load_step(spark, small, scratch):
     bronze = {("bronze", s) for s in ["supply_chain_data", "tokenized_access_logs", "field_dictionary", "source_metadata"]}
     assert steps == bronze | {("silver", s) for s in schemas.SILVER_TABLES}
     assert all(r.status == "ok" and r.error is None and r.seconds >= 0 for r in rows)
+
+
+def test_all_feeds_of_a_destination_are_loaded(spark, small, scratch):
+    lines, specs = tables.extract_lines(spark, small), tables.source_specs(spark, small)
+    own = lines.where(F.col("file_name").startswith("orders_"))
+    both = lines.unionByName(own.withColumn("file_name", F.regexp_replace("file_name", "^orders_", "extra_")))
+    extra = specs.where("destination_table = 'supply_chain_data' AND coalesce(is_active, true)").withColumns(
+        {"source_name": F.lit("extra orders"), "source_file_name": F.lit("extra_*.csv")}
+    )
+    dictionary = tables.dictionary_lines(spark, small)
+    once = layers.load_bronze(Warehouse.open(spark, f"{scratch}/a"), lines, dictionary, specs).collect()
+    twice = layers.load_bronze(Warehouse.open(spark, f"{scratch}/b"), both, dictionary, specs.unionByName(extra)).collect()
+    counts = [{r.destination: (r.rows_loaded, r.rows_rejected) for r in x}["bronze.supply_chain_data"] for x in (once, twice)]
+    assert counts[1] == (2 * counts[0][0], 2 * counts[0][1])
+
+
+def test_audit_shows_the_validation_that_failed(spark, scratch):
+    wh = Warehouse.open(spark, f"{scratch}/wh")
+    two_prices = orders(spark, {"order_item_product_price": "10.00"}, {"order_item_product_price": "12.00", "order_item_id": "2"})
+    with pytest.raises(layers.RepeatedProductNameKey):
+        layers.load_silver(wh, two_prices, logs(spark, {}))
+    failed = layers.load_audit(wh).where("status = 'failed'").collect()
+    assert [r.step for r in failed] == ["validate_product_names"] and "1 product name keys" in failed[0].error
+
+
+def test_gold_view_follows_the_silver_table(spark, small):
+    from tidewater import jobs
+
+    found = jobs.gold_dim_departments(spark, small)
+    assert spark.table("gold.dim_departments").count() == found.count() > 0

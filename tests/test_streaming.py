@@ -1,9 +1,11 @@
 """Streaming jobs: a restart in the middle loses and duplicates nothing."""
 
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
 
+from helpers import logs
 from tidewater.functions import parse_wallclock
 from tidewater.operators.audit import RunStamp
 from tidewater.plans import silver
@@ -82,3 +84,14 @@ def test_fact_stream_survives_a_crash_inside_a_batch(spark, small, scratch):
     assert got.count() == logs.count()
     ids = [r.log_id for r in got.select("log_id").collect()]
     assert len(set(ids)) == len(ids)
+
+
+def test_view_exactly_three_days_late_is_counted(spark, scratch):
+    # made-up views: the second file holds one exactly 3 days behind the first, the third moves on
+    for k, when in enumerate(["6/10/2017 10:30", "6/7/2017 10:30", "6/10/2017 10:40"]):
+        logs(spark, {"date": when}).coalesce(1).write.parquet(f"{scratch}/in/{k}")
+        time.sleep(1.1)  # files are taken in order of their time
+    q = streams.start_hourly_views_stream(spark, f"{scratch}/in/*", f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
+    q.awaitTermination()
+    counts = {str(r.window_start): r.views for r in streams.read_hourly_views(spark, f"{scratch}/out").collect()}
+    assert counts == {"2017-06-10 10:00:00": 2, "2017-06-07 10:00:00": 1}

@@ -64,8 +64,15 @@ class _Silver:
 
     @functools.cached_property
     def dim_product(self) -> DataFrame:
-        path, _ = self.wh.stage_counted(silver.dim_product(self.orders, self.logs, self.stamp), "silver", "dim_product")
-        return self.spark.read.parquet(path)
+        self.product_path, _ = self.wh.stage_counted(
+            silver.dim_product(self.orders, self.logs, self.stamp), "silver", "dim_product"
+        )
+        return self.spark.read.parquet(self.product_path)
+
+    def publish_products(self) -> None:
+        """Publish the product dimension that this run's facts take their keys from."""
+        layers.refuse_repeated_names(self.wh, self.dim_product)
+        self.wh.store.commit("silver", "dim_product", self.product_path)
 
     @functools.cached_property
     def dim_date(self) -> DataFrame:
@@ -91,11 +98,25 @@ class _Silver:
 
 
 def _written(s: _Silver, name: str) -> DataFrame:
-    """Publish one silver table on its own and return it read back."""
-    s.wh.write_counted(getattr(s, name), "silver", name)
+    """Publish one silver table, a fact together with its product dimension, and return it read back."""
+    if name == "dim_product":
+        s.publish_products()
+        return s.wh.store.read("silver", name)
+    if name in ("fact_sales", "fact_access_log"):
+        path, _ = s.wh.stage_counted(getattr(s, name), "silver", name)
+        s.publish_products()
+        s.wh.store.commit("silver", name, path)
+    else:
+        s.wh.write_counted(getattr(s, name), "silver", name)
     return s.wh.store.read("silver", name)
 
 
+def _gold_view(spark: SparkSession, folder: str, view: gold_layer.GoldView, silver_table: str) -> DataFrame:
+    """Publish a silver table and the gold view over it, and return the view."""
+    _written(_Silver(spark, folder, strict=True), silver_table)
+    return gold_layer.create_gold_view(spark, view)
+
+
 # ---------------------------------------------------------------------------
 # Bronze ingest
 # ---------------------------------------------------------------------------
@@ -349,27 +370,27 @@ def fact_access_log(spark: SparkSession, folder: str) -> DataFrame:
 # Gold views
 # ---------------------------------------------------------------------------
 def gold_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return gold_layer.gold_dim_customers(_Silver(spark, folder, strict=True).dim_customer)
+    return _gold_view(spark, folder, gold_layer.DIM_CUSTOMERS, "dim_customer")
 
 
 def gold_dim_products(spark: SparkSession, folder: str) -> DataFrame:
-    return gold_layer.gold_dim_products(_Silver(spark, folder, strict=True).dim_product)
+    return _gold_view(spark, folder, gold_layer.DIM_PRODUCTS, "dim_product")
 
 
 def gold_dim_departments(spark: SparkSession, folder: str) -> DataFrame:
-    return gold_layer.gold_dim_departments(_Silver(spark, folder, strict=True).dim_department)
+    return _gold_view(spark, folder, gold_layer.DIM_DEPARTMENTS, "dim_department")
 
 
 def gold_dim_dates(spark: SparkSession, folder: str) -> DataFrame:
-    return gold_layer.gold_dim_dates(_Silver(spark, folder, strict=True).dim_date)
+    return _gold_view(spark, folder, gold_layer.DIM_DATES, "dim_date")
 
 
 def gold_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return gold_layer.gold_fact_sales(_Silver(spark, folder, strict=True).fact_sales)
+    return _gold_view(spark, folder, gold_layer.FACT_SALES, "fact_sales")
 
 
 def gold_fact_access_logs(spark: SparkSession, folder: str) -> DataFrame:
-    return gold_layer.gold_fact_access_logs(_Silver(spark, folder, strict=True).fact_access_log)
+    return _gold_view(spark, folder, gold_layer.FACT_ACCESS_LOGS, "fact_access_log")
 
 
 # ---------------------------------------------------------------------------

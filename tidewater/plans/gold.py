@@ -167,12 +167,18 @@ def gold_fact_access_logs(fact_access_log: DataFrame) -> DataFrame:
 
 def create_gold_views(spark: SparkSession, gold_schema: str = "gold", silver_schema: str = "silver") -> list[GoldView]:
     """Create or replace the six catalog views over the silver tables."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {gold_schema}")
     for view in GOLD_VIEWS:
-        spark.sql(view.create_sql(gold_schema, silver_schema))
+        create_gold_view(spark, view, gold_schema, silver_schema)
     return GOLD_VIEWS
 
 
+def create_gold_view(spark: SparkSession, view: GoldView, gold_schema: str = "gold", silver_schema: str = "silver") -> DataFrame:
+    """Create or replace one catalog view over its silver table and return it as read by name."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {gold_schema}")
+    spark.sql(view.create_sql(gold_schema, silver_schema))
+    return spark.table(f"{gold_schema}.{view.name}")
+
+
 @dataclass
 class Gold:
     """The gold layer as DataFrames, the input of every report."""

@@ -18,6 +18,7 @@ import itertools
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -136,9 +137,10 @@ def load_bronze(wh: Warehouse, extract_lines: DataFrame, dictionary_lines: DataF
     rejects: list[DataFrame] = []
     tasks: dict[str, Callable[[], tuple[int, object]]] = {}
 
-    def load_layout(spec, layout) -> tuple[int, object]:
+    def load_layouts(spec, layouts) -> tuple[int, object]:
+        """Load all feeds of one destination together, as each load replaces the table."""
         with wh.audit.step("bronze", spec.destination_table) as step:
-            rows = extracts.ingest_raw_rows(extract_lines, layout)
+            rows = reduce(DataFrame.unionByName, [extracts.ingest_raw_rows(extract_lines, x) for x in layouts])
             _, step.rows = wh.write_counted(rows, spec.destination_schema, spec.destination_table)
         return step.rows, None
 
@@ -150,17 +152,19 @@ def load_bronze(wh: Warehouse, extract_lines: DataFrame, dictionary_lines: DataF
         return step.rows, data_lines - step.rows
 
     observations: dict[str, Observation] = {}
+    layouts: dict[str, list] = {}
     for spec in spec_list:
         if not spec.is_active:
             continue
         if spec.destination in BRONZE_LAYOUT_COLUMNS:
-            layout = spec.layout(BRONZE_LAYOUT_COLUMNS[spec.destination])
-            tasks[spec.destination] = lambda spec=spec, layout=layout: load_layout(spec, layout)
-            obs = Observation(f"tw_rejects_{next(_observations)}")
-            observations[spec.destination] = obs
-            rejects.append(extracts.ingest_rejects(extract_lines, [layout]).observe(obs, F.count(F.lit(1)).alias("rows")))
+            own = layouts.setdefault(spec.destination, [])
+            own.append(spec.layout(BRONZE_LAYOUT_COLUMNS[spec.destination]))
+            tasks[spec.destination] = lambda spec=spec, own=own: load_layouts(spec, own)
         elif spec.destination == DICTIONARY_DESTINATION:
             tasks[spec.destination] = lambda spec=spec: load_dictionary(spec)
+    for destination, own in layouts.items():
+        observations[destination] = obs = Observation(f"tw_rejects_{next(_observations)}")
+        rejects.append(extracts.ingest_rejects(extract_lines, own).observe(obs, F.count(F.lit(1)).alias("rows")))
     if rejects:
         quarantine = rejects[0]
         for r in rejects[1:]:
@@ -200,6 +204,13 @@ class RepeatedProductNameKey(RuntimeError):
     """Two product rows share a name key, so fact rows would be multiplied."""
 
 
+def refuse_repeated_names(wh: Warehouse, products: DataFrame) -> None:
+    """Raise if products share a name key; all such keys are in table etl.product_name_conflicts."""
+    _, conflicts = wh.write_counted(quality.dq_product_name_conflicts(products), "etl", "product_name_conflicts")
+    if conflicts:
+        raise RepeatedProductNameKey(f"{conflicts} product name keys on several products, see etl.product_name_conflicts")
+
+
 def load_silver(
     wh: Warehouse,
     orders: DataFrame,
@@ -234,10 +245,7 @@ def load_silver(
         )
         products = dims["dim_product"]
         with wh.audit.step("silver", "validate_product_names"):
-            conflicts = quality.dq_product_name_conflicts(products).limit(5).collect()
-            if conflicts:
-                keys = ", ".join(repr(r.name_key) for r in conflicts)
-                raise RepeatedProductNameKey(f"product name keys on several products: {keys}")
+            refuse_repeated_names(wh, products)
         run_concurrently(
             {
                 "fact_sales": lambda: stage("fact_sales", lambda: silver.fact_sales(orders, products, wh.run)),
@@ -258,11 +266,11 @@ def load_silver(
 
 
 def load_audit(wh: Warehouse) -> DataFrame:
-    """This run's audit rows: layer, step, rows written, status, error and seconds per load step."""
+    """This run's audit rows, one per load step and per validation that failed."""
     return (
         wh.store.read_appended(*AUDIT_TABLE)
         .where(F.col("run_id") == wh.run.run_id)
-        .where(~F.col("step").startswith("validate_"))
+        .where(~F.col("step").startswith("validate_") | (F.col("status") != "ok"))
         .select("layer", "step", "rows_written", "status", "error", "seconds")
     )
 

@@ -192,9 +192,9 @@ def dq_log_row_counts(logs: DataFrame, fact_access_log: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 def _outside(column: str, allowed: list[str]) -> Column:
     """Distinct values of ``column`` outside ``allowed``, NULL counting as one value."""
-    return F.count_distinct(F.when(~F.col(column).isin(allowed), F.col(column))) + F.max(
-        F.col(column).isNull()
-    ).cast("long")
+    return F.count_distinct(F.when(~F.col(column).isin(allowed), F.col(column))) + F.coalesce(
+        F.max(F.col(column).isNull()).cast("long"), F.lit(0)
+    )
 
 
 def _stack(summary: DataFrame, names: list[str]) -> DataFrame:

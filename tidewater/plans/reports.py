@@ -147,8 +147,20 @@ def executive_trend(gold: Gold) -> DataFrame:
         .groupBy(_year().alias("year"))
         .agg(_revenue().alias("revenue"), _revenue("profit_per_order").alias("profit"), _orders().alias("orders"))
     )
-    previous = yearly.select((F.col("year") + 1).alias("year"), F.col("revenue").alias("_prev"))
-    joined = yearly.join(previous, "year", "left")
+    # Each year's revenue also goes to the next year, where grouping puts it beside that year's own.
+    measures = ["revenue", "profit", "orders"]
+    own = F.struct("year", *measures, F.lit(None).cast(yearly.schema["revenue"].dataType).alias("_prev"))
+    ahead = F.struct(
+        (F.col("year") + 1).alias("year"),
+        *(F.lit(None).cast(yearly.schema[m].dataType).alias(m) for m in measures),
+        F.col("revenue").alias("_prev"),
+    )
+    joined = (
+        yearly.select(F.inline(F.array(own, ahead)))
+        .groupBy("year")
+        .agg(*(F.max(c).alias(c) for c in [*measures, "_prev"]))
+        .where("orders IS NOT NULL")
+    )
     return joined.select(
         "year",
         "revenue",

@@ -41,7 +41,6 @@ from tidewater.functions import (
 from tidewater.operators.audit import RunStamp, audit_columns
 from tidewater.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, lookup_join
 from tidewater.operators.keys import surrogate_key
-from tidewater.operators.partitioning import spread_for_parsing
 
 CALENDAR_START = dt.date(2015, 1, 1)
 CALENDAR_END = dt.date(2018, 12, 31)
@@ -90,7 +89,7 @@ def typed_order_lines(orders: DataFrame) -> DataFrame:
     a first projection and turned into keys in a second, so each date text is
     parsed once per row.
     """
-    parsed = spread_for_parsing(orders).select(
+    parsed = orders.select(
         "*",
         parse_wallclock("order_date").alias("_order_ts"),
         parse_wallclock("shipping_date").alias("_ship_ts"),
@@ -144,7 +143,7 @@ def as_typed_orders(orders: DataFrame) -> DataFrame:
 
 def typed_access_logs(logs: DataFrame) -> DataFrame:
     """Every page view typed once: parsed time, date key, hour, trimmed address, path and names."""
-    parsed = spread_for_parsing(logs).select("*", parse_wallclock("date").alias("event_timestamp"))
+    parsed = logs.select("*", parse_wallclock("date").alias("event_timestamp"))
     return parsed.select(
         name_key("product").alias(_TYPED_MARK),
         "event_timestamp",

@@ -23,8 +23,10 @@ RECOMMENDED_SETTINGS = {
 
 
 def apply_recommended_settings(spark: SparkSession) -> SparkSession:
+    chosen = spark.conf.getAll
     for key, value in RECOMMENDED_SETTINGS.items():
-        spark.conf.set(key, value)
+        if key not in chosen:
+            spark.conf.set(key, value)
     return spark
 
 

@@ -18,7 +18,6 @@ is exactly-once across restarts without a transactional table format.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -59,10 +58,9 @@ def access_log_stream(spark: SparkSession, source: str, max_files_per_trigger: i
 # ---------------------------------------------------------------------------
 def _previous_max_id(spark: SparkSession, target: str, batch_id: int, start_after: int) -> int:
     """Largest log id written by batches before ``batch_id`` (their offsets are tiny side records)."""
-    try:
-        offsets = spark.read.parquet(f"{target}/{OFFSETS_FOLDER}")
-    except AnalysisException:
+    if batch_id == 0:
         return start_after
+    offsets = spark.read.parquet(f"{target}/{OFFSETS_FOLDER}")
     row = offsets.where(F.col("batch_id") < batch_id).agg(F.max("max_log_id")).first()
     return int(row[0]) if row and row[0] is not None else start_after
 
@@ -122,17 +120,16 @@ def read_fact_access_log_stream(spark: SparkSession, target: str) -> DataFrame:
 def hourly_view_counts(stream: DataFrame, lateness: str = "3 days") -> DataFrame:
     """Views per product name key and event hour; rows up to ``lateness`` behind still count.
 
-    The watermark is kept on the hour itself (the grouping key), so state for an
-    hour is dropped once the newest hour seen is more than ``lateness`` past it.
-    A row at most ``lateness`` behind the newest event lies in an hour no older
-    than that, so it is always counted.
+    The watermark is kept on the hour itself (the grouping key).  A value equal to
+    the watermark counts as late, so the watermark trails by one hour more than
+    ``lateness``: a row exactly ``lateness`` behind the newest event is still counted.
     """
     events = stream.select(
         F.date_trunc("hour", wallclock_to_instant(parse_wallclock("date"))).alias("_hour"),
         name_key("product").alias("name_key"),
     ).where(F.col("_hour").isNotNull())
     return (
-        events.withWatermark("_hour", lateness)
+        events.withWatermark("_hour", f"{lateness} 1 hour")
         .groupBy("_hour", "name_key")
         .agg(F.count(F.lit(1)).alias("views"))
         .select(instant_to_wallclock(F.col("_hour")).alias("window_start"), "name_key", "views")
