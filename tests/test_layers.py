@@ -131,3 +131,25 @@ def test_gold_view_follows_the_silver_table(spark, small):
 
     found = jobs.gold_dim_departments(spark, small)
     assert spark.table("gold.dim_departments").count() == found.count() > 0
+
+
+def test_silver_tables_change_all_at_once(spark, scratch, monkeypatch):
+    wh = Warehouse.open(spark, f"{scratch}/wh")
+    layers.load_silver(wh, orders(spark, {}), logs(spark, {}))
+    old = {n: wh.store.current_path("silver", n) for n in schemas.SILVER_TABLES}
+    publish = wh.store.commit_group
+
+    def stop(layer, *args):
+        if layer == "silver":
+            raise KeyboardInterrupt
+
+    monkeypatch.setattr(wh.store, "commit_group", stop)
+    with pytest.raises(KeyboardInterrupt):
+        layers.load_silver(wh, orders(spark, {}, {}), logs(spark, {}))
+    assert {n: wh.store.current_path("silver", n) for n in schemas.SILVER_TABLES} == old
+    monkeypatch.setattr(wh.store, "commit_group", publish)
+    monkeypatch.setattr(wh.store, "_register", stop)
+    with pytest.raises(KeyboardInterrupt):
+        layers.load_silver(wh, orders(spark, {}, {}), logs(spark, {}))
+    new = {n: wh.store.current_path("silver", n) for n in schemas.SILVER_TABLES}
+    assert all(new[n] > old[n] for n in old) and len({p.partition(".group-")[2] for p in new.values()}) == 1

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from tidewater.jobs import _Silver
-from tidewater.plans import reports
+from tidewater.plans import reports, silver
 
 
 def plan_text(df) -> str:
@@ -66,3 +66,19 @@ def test_reports_gather_only_partial_aggregates(built, name):
         if "Arguments: SinglePartition" in block:
             child = blocks.get(node_id - 1, "")
             assert child.startswith(f"({node_id - 1}) HashAggregate") and "partial_" in child, block
+
+
+def test_dimensions_hash_the_lines_before_sorting(spark, small):
+    """What a sort takes in has passed two hash aggregates, so it has one row per distinct value."""
+    s = _Silver(spark, small)
+    for df in (s.dim_customer, s.dim_department, silver.catalog_products(s.orders), silver.log_only_products(s.logs, s.orders)):
+        blocks = node_blocks(plan_text(df))
+        first_sort = min(i for i, b in blocks.items() if re.match(r"\(\d+\) Sort\b", b))
+        assert sum(b.startswith(f"({i}) HashAggregate") for i, b in blocks.items() if i < first_sort) >= 2
+
+
+def test_checks_do_not_number_the_facts(spark, small):
+    from tidewater import jobs
+
+    for check in (jobs.dq_unmatched_products, jobs.dq_invalid_ips, jobs.dq_sales_row_counts):
+        assert "_tw_bucket" not in plan_text(check(spark, small))

@@ -20,8 +20,9 @@ from tidewater.operators import keys
 from tidewater.operators.audit import RunStamp
 from tidewater.operators.audit import audit_columns as stamp_rows
 from tidewater.operators.contract import table_contract as contract_counts
+from tidewater.operators.store import new_group
+from tidewater.plans import behaviour, layers, quality, reports, silver
 from tidewater.plans import gold as gold_layer
-from tidewater.plans import layers, quality, reports, silver
 from tidewater.plans.layers import Warehouse
 from tidewater.session import apply_recommended_settings, ensure_checkpoint_dir
 from tidewater.sources import extracts, tables
@@ -53,6 +54,7 @@ class _Silver:
         self.orders = tables.order_lines(spark, folder)
         self.logs = tables.access_logs(spark, folder)
         self.stamp = self.wh.run
+        self.group = new_group()
 
     @functools.cached_property
     def dim_department(self) -> DataFrame:
@@ -65,14 +67,14 @@ class _Silver:
     @functools.cached_property
     def dim_product(self) -> DataFrame:
         self.product_path, _ = self.wh.stage_counted(
-            silver.dim_product(self.orders, self.logs, self.stamp), "silver", "dim_product"
+            silver.dim_product(self.orders, self.logs, self.stamp), "silver", "dim_product", self.group
         )
         return self.spark.read.parquet(self.product_path)
 
-    def publish_products(self) -> None:
-        """Publish the product dimension that this run's facts take their keys from."""
+    def publish_products(self, **facts: str) -> None:
+        """Publish the product dimension, at once with the facts staged with its keys (paths by table name)."""
         layers.refuse_repeated_names(self.wh, self.dim_product)
-        self.wh.store.commit("silver", "dim_product", self.product_path)
+        self.wh.store.commit_group("silver", self.group, {"dim_product": self.product_path, **facts})
 
     @functools.cached_property
     def dim_date(self) -> DataFrame:
@@ -86,15 +88,22 @@ class _Silver:
     def fact_access_log(self) -> DataFrame:
         return silver.fact_access_log(self.logs, self.dim_product, self.stamp)
 
+    @functools.cached_property
+    def sales(self) -> DataFrame:
+        """The sales fact for readers that need no generated ids, which cost two shuffles."""
+        return silver.fact_sales(self.orders, self.dim_product, self.stamp, keyed=False)
+
+    @functools.cached_property
+    def views(self) -> DataFrame:
+        """The page-view fact for readers that need no generated ids."""
+        return silver.fact_access_log(self.logs, self.dim_product, self.stamp, keyed=False)
+
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in schemas.SILVER_TABLES}
 
     def gold(self) -> gold_layer.Gold:
         """The gold layer for reports: the facts without generated ids, which no report reads."""
-        tables = self.tables()
-        tables["fact_sales"] = silver.fact_sales(self.orders, self.dim_product, self.stamp, keyed=False)
-        tables["fact_access_log"] = silver.fact_access_log(self.logs, self.dim_product, self.stamp, keyed=False)
-        return gold_layer.Gold.from_silver(tables)
+        return gold_layer.Gold.from_silver(self.tables() | {"fact_sales": self.sales, "fact_access_log": self.views})
 
 
 def _written(s: _Silver, name: str) -> DataFrame:
@@ -103,9 +112,8 @@ def _written(s: _Silver, name: str) -> DataFrame:
         s.publish_products()
         return s.wh.store.read("silver", name)
     if name in ("fact_sales", "fact_access_log"):
-        path, _ = s.wh.stage_counted(getattr(s, name), "silver", name)
-        s.publish_products()
-        s.wh.store.commit("silver", name, path)
+        path, _ = s.wh.stage_counted(getattr(s, name), "silver", name, s.group)
+        s.publish_products(**{name: path})
     else:
         s.wh.write_counted(getattr(s, name), "silver", name)
     return s.wh.store.read("silver", name)
@@ -366,6 +374,39 @@ def fact_access_log(spark: SparkSession, folder: str) -> DataFrame:
     return _written(_Silver(spark, folder, strict=True), "fact_access_log")
 
 
+def fact_sales_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales fact written by order month, so that reports on some months read only their files.
+
+    Lines without an order date are in a partition of their own, with a NULL ``order_month``.
+    Busy months are split over several tasks and files, quiet ones are written by one.
+    """
+    s = _Silver(spark, folder, strict=True)
+    month = F.floor(F.col("order_date_key") / 100).cast("int")
+    rows = s.fact_sales.withColumn("order_month", month).hint("rebalance", "order_month")
+    s.wh.store.stage(rows, "silver", "fact_sales_by_month", s.stamp, s.group, ("order_month",))
+    s.publish_products()
+    written = s.wh.store.read("silver", "fact_sales_by_month")
+    return written.withColumn("order_month", F.col("order_month").cast("int"))
+
+
+# ---------------------------------------------------------------------------
+# Customers and visitors
+# ---------------------------------------------------------------------------
+def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits of each address in the delivered page views, ended by 30 minutes without a view."""
+    return behaviour.visitor_sessions(tables.access_logs(spark, folder))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each pair of products is ordered together, against what chance would give."""
+    return behaviour.products_bought_together(tables.order_lines(spark, folder))
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's segment and address over time, for reports by the address at order time."""
+    return behaviour.customer_history(tables.order_lines(spark, folder))
+
+
 # ---------------------------------------------------------------------------
 # Gold views
 # ---------------------------------------------------------------------------
@@ -421,20 +462,20 @@ dq_department_whitespace = _check("dq_department_whitespace", "dim_department")
 dq_date_key = _check("dq_date_key", "dim_date")
 dq_date_range = _check("dq_date_range", "dim_date")
 dq_sales_key = _check("dq_sales_key", "fact_sales")
-dq_unmatched_products = _check("dq_unmatched_products", "fact_sales")
-dq_unmatched_customers = _check("dq_unmatched_customers", "fact_sales")
-dq_ship_before_order = _check("dq_ship_before_order", "fact_sales", "dim_date")
-dq_sales_formula = _check("dq_sales_formula", "fact_sales")
-dq_item_total_formula = _check("dq_item_total_formula", "fact_sales")
-dq_delivery_statuses = _check("dq_delivery_statuses", "fact_sales")
-dq_order_statuses = _check("dq_order_statuses", "fact_sales")
+dq_unmatched_products = _check("dq_unmatched_products", "sales")
+dq_unmatched_customers = _check("dq_unmatched_customers", "sales")
+dq_ship_before_order = _check("dq_ship_before_order", "sales", "dim_date")
+dq_sales_formula = _check("dq_sales_formula", "sales")
+dq_item_total_formula = _check("dq_item_total_formula", "sales")
+dq_delivery_statuses = _check("dq_delivery_statuses", "sales")
+dq_order_statuses = _check("dq_order_statuses", "sales")
 dq_log_key = _check("dq_log_key", "fact_access_log")
-dq_unmatched_log_products = _check("dq_unmatched_log_products", "fact_access_log")
+dq_unmatched_log_products = _check("dq_unmatched_log_products", "views")
 dq_url_whitespace = _check("dq_url_whitespace", "fact_access_log")
-dq_invalid_ips = _check("dq_invalid_ips", "fact_access_log")
-dq_invalid_ips_strict = _check("dq_invalid_ips_strict", "fact_access_log")
-dq_sales_row_counts = _check("dq_sales_row_counts", "orders", "fact_sales")
-dq_log_row_counts = _check("dq_log_row_counts", "logs", "fact_access_log")
+dq_invalid_ips = _check("dq_invalid_ips", "views")
+dq_invalid_ips_strict = _check("dq_invalid_ips_strict", "views")
+dq_sales_row_counts = _check("dq_sales_row_counts", "orders", "sales")
+dq_log_row_counts = _check("dq_log_row_counts", "logs", "views")
 
 
 # ---------------------------------------------------------------------------

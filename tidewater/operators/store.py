@@ -9,6 +9,9 @@ content or the new, never a mix or a partial copy, and a load that fails or
 stops simply leaves an uncommitted version behind.  Rerunning writes a fresh
 version; nothing is ever appended to a published version.
 
+Tables that belong together are staged as one group and published by a single
+marker file in the layer's ``_published`` folder: all of them change at once, or none.
+
 Committed versions are registered in the Spark catalog as ``layer.name``
 external tables, so SQL users and the gold views read them by name.
 
@@ -22,6 +25,7 @@ from __future__ import annotations
 
 import itertools
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -29,6 +33,8 @@ from pyspark.sql import types as T
 from tidewater.operators.audit import RunStamp
 
 COMMIT_MARKER = "_COMMITTED"
+GROUP_MARK = ".group-"
+PUBLISHED_GROUPS = "_published"
 ROOT_SETTING = "spark.tidewater.warehouse.root"
 
 _counter = itertools.count()
@@ -44,6 +50,11 @@ def warehouse_root(spark: SparkSession, root: str | None = None) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tidewater"
 
 
+def new_group() -> str:
+    """A name for table versions that are to be published together."""
+    return uuid.uuid4().hex
+
+
 class TableStore:
     """Versioned Parquet tables under one warehouse root."""
 
@@ -63,6 +74,14 @@ class TableStore:
         p = self._Path(path)
         return p, p.getFileSystem(self._conf)
 
+    def _is_committed(self, fs, version) -> bool:
+        """Whether a version has a marker of its own or belongs to a published group."""
+        group = version.getName().partition(GROUP_MARK)[2]
+        layer_dir = version.getParent().getParent()
+        return fs.exists(self._Path(version, COMMIT_MARKER)) or (
+            bool(group) and fs.exists(self._Path(layer_dir, f"{PUBLISHED_GROUPS}/{group}"))
+        )
+
     def _versions(self, layer: str, name: str, committed: bool = True) -> list[str]:
         p, fs = self._fs(self.table_dir(layer, name))
         if not fs.exists(p):
@@ -72,7 +91,7 @@ class TableStore:
             child = status.getPath()
             if not status.isDirectory() or not child.getName().startswith("v_"):
                 continue
-            if committed and not fs.exists(self._Path(child, COMMIT_MARKER)):
+            if committed and not self._is_committed(fs, child):
                 continue
             out.append(child.toString())
         return sorted(out)
@@ -92,12 +111,18 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     # -- writing -----------------------------------------------------------
-    def stage(self, df: DataFrame, layer: str, name: str, run: RunStamp | None = None) -> str:
-        """Write ``df`` as a new, not yet visible version and return its path."""
+    def stage(
+        self, df: DataFrame, layer: str, name: str, run: RunStamp | None = None, group: str | None = None,
+        partition_by: tuple[str, ...] = (),
+    ) -> str:
+        """Write ``df`` as a new, not yet visible version and return its path.
+
+        Versions staged with the same ``group`` (see :func:`new_group`) can be published together.
+        """
         run = run or RunStamp()
         version = f"v_{int(time.time() * 1000):013d}_{run.run_id}_{next(_counter):04d}"
-        path = f"{self.table_dir(layer, name)}/{version}"
-        df.write.mode("errorifexists").parquet(path)
+        path = f"{self.table_dir(layer, name)}/{version}{GROUP_MARK + group if group else ''}"
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         return path
 
     def commit(self, layer: str, name: str, path: str) -> None:
@@ -107,6 +132,17 @@ class TableStore:
         if self.register:
             self._register(layer, name, path)
 
+    def commit_group(self, layer: str, group: str, paths: dict[str, str]) -> None:
+        """Make all versions staged with ``group`` current by one marker file; ``paths`` has them by table name.
+
+        The catalog follows table by table; after a stop in between, :meth:`register_current` brings it up to date.
+        """
+        p, fs = self._fs(f"{self.root}/{layer}/{PUBLISHED_GROUPS}/{group}")
+        fs.create(p, True).close()
+        if self.register:
+            for name, path in paths.items():
+                self._register(layer, name, path)
+
     def write(self, df: DataFrame, layer: str, name: str, run: RunStamp | None = None) -> DataFrame:
         """Replace the table's whole content with ``df`` and return the new content read back."""
         path = self.stage(df, layer, name, run)

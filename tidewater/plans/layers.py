@@ -29,7 +29,7 @@ from tidewater.operators.audit import AuditTrail, RunStamp
 from tidewater.operators.contract import ContractViolation, enforce, table_contract
 from tidewater.operators.joins import broadcast_if_small, lookup_join
 from tidewater.operators.keys import surrogate_key
-from tidewater.operators.store import TableStore
+from tidewater.operators.store import TableStore, new_group
 from tidewater.plans import gold as gold_layer
 from tidewater.plans import quality, reports, silver
 from tidewater.sources import extracts
@@ -66,10 +66,10 @@ class Warehouse:
     def open(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
         return cls(spark, TableStore(spark, root))
 
-    def stage_counted(self, df: DataFrame, layer: str, name: str) -> tuple[str, int]:
+    def stage_counted(self, df: DataFrame, layer: str, name: str, group: str | None = None) -> tuple[str, int]:
         """Stage ``df`` as a new version, counting its rows during the write (no second pass)."""
         obs = Observation(f"tw_rows_{next(_observations)}")
-        path = self.store.stage(df.observe(obs, F.count(F.lit(1)).alias("rows")), layer, name, self.run)
+        path = self.store.stage(df.observe(obs, F.count(F.lit(1)).alias("rows")), layer, name, self.run, group)
         return path, int(obs.get["rows"])
 
     def write_counted(self, df: DataFrame, layer: str, name: str) -> tuple[str, int]:
@@ -222,13 +222,15 @@ def load_silver(
 
     The product dimension is staged first and read back, so both facts use the
     keys of this run's dimension.  On any failure nothing is published, the
-    error is recorded in the audit trail and raised.
+    error is recorded in the audit trail and raised.  The six tables are published
+    as one group, so a stop at any point leaves either all old ones or all new ones.
     """
     staged: dict[str, tuple[str, int]] = {}
+    group = new_group()
 
     def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         with wh.audit.step("silver", name) as step:
-            path, step.rows = wh.stage_counted(build(), "silver", name)
+            path, step.rows = wh.stage_counted(build(), "silver", name, group)
         staged[name] = (path, step.rows)
         return wh.spark.read.parquet(path)
 
@@ -256,8 +258,7 @@ def load_silver(
         )
         with wh.audit.step("silver", "validate_contract"):
             enforce(table_contract({n: wh.spark.read.parquet(p) for n, (p, _) in staged.items()}))
-        for name in schemas.SILVER_TABLES:
-            wh.store.commit("silver", name, staged[name][0])
+        wh.store.commit_group("silver", group, {name: path for name, (path, _) in staged.items()})
     finally:
         wh.flush_audit()
     return wh.spark.createDataFrame(

@@ -161,6 +161,16 @@ def as_typed_logs(logs: DataFrame) -> DataFrame:
     return logs if _TYPED_MARK in logs.columns else typed_access_logs(logs)
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """The distinct rows of ``df``, found by hashing.
+
+    A ``min`` over texts sorts its input.  After this step it sorts the few distinct rows, not
+    every line; the condition on the count keeps the optimizer from merging the two steps.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return counted.where(F.col("_copies") > 0).select(*df.columns)
+
+
 # ---------------------------------------------------------------------------
 # Departments
 # ---------------------------------------------------------------------------
@@ -172,7 +182,7 @@ def dim_department(orders: DataFrame, stamp: RunStamp, strict: bool = True) -> D
     two different names fails the job when it runs; without it the table is
     built as it is, so quality checks can report the defect.
     """
-    rows = as_typed_orders(orders).select("department_id", "department_name")
+    rows = distinct_rows(as_typed_orders(orders).select("department_id", "department_name"))
     grouped = rows.groupBy("department_id").agg(
         F.min("department_name").alias("department_name"),
         F.min(F.lower("department_name")).alias("_lo"),
@@ -229,7 +239,7 @@ def dim_customer(orders: DataFrame, stamp: RunStamp, strict: bool = True) -> Dat
     column comes from the same line.  With ``strict`` a NULL customer id fails
     the job; without it the NULL id is kept as one row for the checks to report.
     """
-    rows = customer_rows(orders)
+    rows = distinct_rows(customer_rows(orders))
     best = rows.groupBy("customer_id").agg(
         F.min(F.struct(*_name_order(), *[F.col(c) for c in CUSTOMER_ATTRIBUTES])).alias("_best")
     )
@@ -242,11 +252,13 @@ def dim_customer_most_frequent(orders: DataFrame, stamp: RunStamp, strict: bool
     Lines are counted per exact (first, last) pair, NULL being a value; the pair
     with most lines wins, ties going to the pair that sorts first as in
     :func:`dim_customer`.  Within the pair, the line :func:`dim_customer` would
-    pick supplies the other columns.  Both steps are map-side combined aggregates.
+    pick supplies the other columns.  Equal lines are counted by hashing first, and all
+    steps are map-side combined aggregates.
     """
     rows = customer_rows(orders)
-    pairs = rows.groupBy("customer_id", "first_name", "last_name").agg(
-        F.count(F.lit(1)).alias("_n"),
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_lines"))
+    pairs = counted.groupBy("customer_id", "first_name", "last_name").agg(
+        F.sum("_lines").alias("_n"),
         F.min(F.struct(*[F.col(c) for c in CUSTOMER_ATTRIBUTES])).alias("_rest"),
     )
     best = pairs.groupBy("customer_id").agg(
@@ -294,7 +306,7 @@ def catalog_products(orders: DataFrame) -> DataFrame:
             "department_name",
         )
     )
-    grouped = rows.groupBy(
+    grouped = distinct_rows(rows).groupBy(
         "product_card_id",
         F.lower("product_name").alias("_n"),
         "product_price",
@@ -333,7 +345,7 @@ def log_only_products(logs: DataFrame, orders: DataFrame) -> DataFrame:
         .select("product_name", "category_name", "department_name")
         .where(F.col("product_name").isNotNull())
     )
-    distinct_products = seen.groupBy(
+    distinct_products = distinct_rows(seen).groupBy(
         F.lower("product_name").alias("_k"),
         F.lower("category_name").alias("_c"),
         F.lower("department_name").alias("_p"),
