@@ -8,7 +8,7 @@ same tables instead of appended copies.
 Silver is staged and validated as a whole before any table is published: if a
 dimension key repeats, a product name key matches two products, or a declared
 constraint is broken, nothing is published and the previous silver tables stay
-as they were.
+as they were.  The six tables are then published at once.
 """
 
 from __future__ import annotations
