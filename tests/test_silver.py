@@ -50,6 +50,12 @@ def test_department_names_case_insensitive_and_conflicts_fail(spark):
     assert silver.dim_department(bad, STAMP, strict=False).count() == 1
 
 
+def test_department_takes_its_name_from_the_lines_that_have_one(spark):
+    o = orders(spark, {"department_name": None}, {"department_name": "Outdoors"}, {"department_id": "3", "department_name": None})
+    rows = silver.dim_department(o, STAMP).collect()
+    assert sorted((r.department_id, r.department_name) for r in rows) == [(2, "Outdoors"), (3, None)]
+
+
 def test_catalog_products_collapse_noise_and_split_on_two_prices(spark):
     o = orders(
         spark,

@@ -5,7 +5,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from helpers import logs
+from helpers import logs, orders
+from tidewater import jobs
 from tidewater.functions import parse_wallclock
 from tidewater.operators.audit import RunStamp
 from tidewater.plans import silver
@@ -95,3 +96,19 @@ def test_view_exactly_three_days_late_is_counted(spark, scratch):
     q.awaitTermination()
     counts = {str(r.window_start): r.views for r in streams.read_hourly_views(spark, f"{scratch}/out").collect()}
     assert counts == {"2017-06-10 10:00:00": 2, "2017-06-07 10:00:00": 1}
+
+
+def test_jobs_called_again_add_only_files_that_arrived_since(spark, scratch):
+    # made-up delivery: two views at first, then a file with a third
+    orders(spark, {}).write.parquet(f"{scratch}/order_lines.parquet")
+    logs(spark, {"date": "6/10/2017 10:30"}, {"date": "6/10/2017 11:30"}).write.parquet(f"{scratch}/access_logs.parquet")
+    before = {r.log_id: r for r in jobs.stream_access_log_silver(spark, scratch).collect()}
+    assert len(before) == 2
+    assert [r.views for r in jobs.hourly_product_views_stream(spark, scratch).collect()] == [1, 1]
+
+    logs(spark, {"date": "6/10/2017 11:45"}).write.parquet(f"{scratch}/access_logs_2.parquet")
+    after = {r.log_id: r for r in jobs.stream_access_log_silver(spark, scratch).collect()}
+    assert len(after) == 3
+    assert all(after[i] == row for i, row in before.items())  # load times included
+    counts = {str(r.window_start): r.views for r in jobs.hourly_product_views_stream(spark, scratch).collect()}
+    assert counts == {"2017-06-10 10:00:00": 1, "2017-06-10 11:00:00": 2}

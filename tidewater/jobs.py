@@ -11,6 +11,7 @@ would, so each job stands on its own.
 from __future__ import annotations
 
 import functools
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -305,16 +306,23 @@ def _stream_source(folder: str) -> str:
     return f"{folder.rstrip('/')}/access_logs*.parquet"
 
 
-def _stream_paths(wh: Warehouse, name: str) -> tuple[str, str]:
-    base = f"{wh.store.root}/streams/{name}/{wh.run.run_id}"
-    checkpoints = ensure_checkpoint_dir(wh.spark, f"{wh.store.root}/_checkpoints")
-    return base, f"{checkpoints.rstrip('/')}/{name}/{wh.run.run_id}"
+def _stream_paths(wh: Warehouse, name: str, folder: str) -> tuple[str, str]:
+    """Output and checkpoint folders of a stream over ``folder``.
+
+    They are the same on every call, so a stream goes on where it stopped and reads only files that
+    arrived since.  They lie side by side, so neither outlives the other.  A replaced
+    ``access_logs.parquet`` is another delivery, whose stream starts anew.
+    """
+    delivery = f"{folder.rstrip('/')}/access_logs.parquet"
+    key = hashlib.sha256(f"{delivery} {wh.store.modified(delivery)}".encode()).hexdigest()[:16]
+    base = f"{wh.store.root}/streams/{name}/{key}"
+    return f"{base}/rows", f"{base}/checkpoint"
 
 
 def stream_access_log_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the delivered page views into the page-view fact with the latest product keys."""
+    """Append the page views that arrived since the last call to the streamed page-view fact, and return all of it."""
     s = _Silver(spark, folder)
-    target, checkpoint = _stream_paths(s.wh, "fact_access_log")
+    target, checkpoint = _stream_paths(s.wh, "fact_access_log", folder)
     query = streams.start_fact_access_log_stream(
         spark, _stream_source(folder), target, checkpoint, s.dim_product
     )
@@ -323,9 +331,9 @@ def stream_access_log_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_product_views_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Streaming views per product name key and event hour, late rows included."""
+    """Streaming views per product name key and event hour, late rows included; each call adds newly arrived files."""
     wh = _warehouse(spark)
-    target, checkpoint = _stream_paths(wh, "hourly_product_views")
+    target, checkpoint = _stream_paths(wh, "hourly_product_views", folder)
     query = streams.start_hourly_views_stream(spark, _stream_source(folder), target, checkpoint)
     query.awaitTermination()
     return streams.read_hourly_views(spark, target)

@@ -74,6 +74,11 @@ class TableStore:
         p = self._Path(path)
         return p, p.getFileSystem(self._conf)
 
+    def modified(self, path: str) -> int:
+        """When the file or folder at ``path`` was last changed, in milliseconds."""
+        p, fs = self._fs(path)
+        return fs.getFileStatus(p).getModificationTime()
+
     def _is_committed(self, fs, version) -> bool:
         """Whether a version has a marker of its own or belongs to a published group."""
         group = version.getName().partition(GROUP_MARK)[2]

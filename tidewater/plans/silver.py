@@ -180,7 +180,8 @@ def dim_department(orders: DataFrame, stamp: RunStamp, strict: bool = True) -> D
     Names are space-trimmed and compared case-insensitively; the row shows the
     smallest spelling.  With ``strict`` (the load), a NULL id or one id carrying
     two different names fails the job when it runs; without it the table is
-    built as it is, so quality checks can report the defect.
+    built as it is, so quality checks can report the defect.  A line without a
+    name tells nothing about it: the name on the department's other lines stands.
     """
     rows = distinct_rows(as_typed_orders(orders).select("department_id", "department_name"))
     grouped = rows.groupBy("department_id").agg(
