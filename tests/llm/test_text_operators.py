@@ -84,6 +84,12 @@ def test_shards_are_whole_even_and_gapless(spark, texts):
     assert all(sorted(x) == list(range(len(x))) for x in slots.values())
 
 
+def test_few_rows_of_unequal_size_are_sharded(spark):
+    texts = [None, "", *("x" * 300 + str(k) for k in range(9)), "y" * 20_000]
+    rows = shard_by_bytes(frame(spark, texts), "text", "doc_id", 3).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(12)) and {r.shard for r in rows} <= {0, 1, 2}
+
+
 def test_tiles_find_reordered_passages(spark):
     item = " ".join(f"w{i}" for i in range(30))
     words = item.split()

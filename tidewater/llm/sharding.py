@@ -94,10 +94,14 @@ def count_between(rows: DataFrame, cuts: list[Key]) -> list:
 
 
 def _between(low: Key, high: Key, n: int) -> list[Key]:
-    """Up to ``n`` keys spread evenly over the keys after ``low`` up to ``high``."""
+    """Keys spread evenly from ``low`` to ``high``, and the one after ``high``.
+
+    Both ends are probed too: the next pass then counts nothing outside with what lies between, so
+    each pass narrows the gap, down to a single key if need be.
+    """
     flat = lambda key: ((key[0] + 2**63) << 64) + key[1] + 2**63
     a, b = flat(low), flat(high)
-    steps = {a + (b - a) * i // n for i in range(1, n + 1)} - {a}
+    steps = {a + (b - a) * i // n for i in range(n + 1)} | {min(b + 1, 2**128 - 1)}
     return [((x >> 64) - 2**63, (x & (2**64 - 1)) - 2**63) for x in sorted(steps)]
 
 
