@@ -187,3 +187,11 @@ def test_empty_tables_give_empty_results(spark):
         without_recurring_lines(none), with_personal_data(none), judged_texts(none), quality_posteriors(none, labelled),
     ):
         assert result.count() == 0
+
+
+def test_columns_named_like_helper_columns_stay(spark):
+    names = ["_key", "_tie", "_range", "_row", "_before", "_lines", "_dropped", "_kept", "_KEY2", "key", "template"]
+    df = frame(spark, ["one two three", None, "one two three"]).withColumns({n: F.lit(n) for n in names})
+    for result in (shard_by_bytes(df, "text", "doc_id", 2), without_recurring_lines(df)):
+        rows = result.collect()
+        assert len(rows) == 3 and all(r[n] == n for r in rows for n in names)

@@ -15,6 +15,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.column_names import unused_names
 from tidewater.llm.documents import documents
 from tidewater.llm.shared_tables import stored
 
@@ -64,26 +65,27 @@ def without_recurring_lines(df: DataFrame, text_col: str = "text") -> DataFrame:
     """
     columns = [c for c in df.columns if c != "n_dropped_lines"]
     text = F.col(text_col)
-    keyed = df.withColumns({"_key": F.xxhash64(text), "_lines": F.split(text, "\n")})
+    key_col, lines_col, dropped_col, kept_col = unused_names(df, "key", "lines", "dropped", "kept")
+    keyed = df.withColumns({key_col: F.xxhash64(text), lines_col: F.split(text, "\n")})
     keys = stored(
-        keyed.where(text.isNotNull()).select(F.col("_key").alias("text_key"), F.transform("_lines", template).alias("templates")),
+        keyed.where(text.isNotNull()).select(F.col(key_col).alias("text_key"), F.transform(lines_col, template).alias("templates")),
         "line-templates",
     )
     recurring = stored(recurring_templates(keys), "recurring-templates")
     dropped = (
         keys.select("text_key", F.explode(F.array_distinct("templates")).alias("template"))
         .join(recurring, "template")
-        .groupBy(F.col("text_key").alias("_key"))
-        .agg(F.collect_set("template").alias("_dropped"))
+        .groupBy(F.col("text_key").alias(key_col))
+        .agg(F.collect_set("template").alias(dropped_col))
     )
-    kept = F.filter("_lines", lambda line: ~F.coalesce(F.array_contains("_dropped", template(line)), F.lit(False)))
+    kept = F.filter(lines_col, lambda line: ~F.coalesce(F.array_contains(dropped_col, template(line)), F.lit(False)))
     # A merge join at every size: Spark splits its skewed keys, which copies of one text are.
-    joined = keyed.join(stored(dropped, "dropped-templates").hint("merge"), "_key", "left").withColumn(
-        "_kept", F.when(F.col("_dropped").isNull(), F.col("_lines")).otherwise(kept)
+    joined = keyed.join(stored(dropped, "dropped-templates").hint("merge"), key_col, "left").withColumn(
+        kept_col, F.when(F.col(dropped_col).isNull(), F.col(lines_col)).otherwise(kept)
     )
     return joined.select(
-        *(F.array_join("_kept", "\n").alias(c) if c == text_col else F.col(f"`{c}`") for c in columns),
-        F.coalesce(F.size("_lines") - F.size("_kept"), F.lit(0)).alias("n_dropped_lines"),
+        *(F.array_join(kept_col, "\n").alias(c) if c == text_col else F.col(f"`{c}`") for c in columns),
+        F.coalesce(F.size(lines_col) - F.size(kept_col), F.lit(0)).alias("n_dropped_lines"),
     )
 
 

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.column_names import unused_names
 from tidewater.llm.documents import pages
 
 # Elements that start and end a block of text, that hold no text to read, and that have no end tag.
@@ -218,8 +219,9 @@ def with_main_text(df: DataFrame, html_col: str = "html") -> DataFrame:
         return pd.DataFrame(rows, columns=["text", "n_blocks", "n_content"])
 
     names = ["text", "n_blocks", "n_content"]
-    return df.withColumn("_found", extract(html_col)).select(
-        *(F.col(f"`{c}`") for c in df.columns if c not in (html_col, *names)), *(F.col(f"_found.{c}") for c in names)
+    (found,) = unused_names(df, "found")
+    return df.withColumn(found, extract(html_col)).select(
+        *(F.col(f"`{c}`") for c in df.columns if c not in (html_col, *names)), *(F.col(f"{found}.{c}") for c in names)
     )
 
 

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.column_names import unused_names
 from tidewater.llm.documents import documents
 from tidewater.llm.shared_tables import stored
 
@@ -147,12 +148,13 @@ def shard_by_bytes(df: DataFrame, text_col: str, id_col: str, shards: int, toler
     Rows equal in text and id stay together.  ``slot`` numbers the rows of a shard from 0.
     An empty table gives an empty result.  Columns of ``df`` with these three names are replaced.
     """
-    df = df.drop(*({"size", "shard", "slot", "_key", "_tie", "_range"} & set(df.columns)))
+    df = df.drop("size", "shard", "slot")
+    key_col, tie_col, range_col, row_col, before_col = unused_names(df, "key", "tie", "range", "row", "before")
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = df.withColumns(
-        {"size": F.octet_length(text) + F.lit(1).cast("long"), "_key": F.xxhash64(text), "_tie": F.xxhash64(id_col)}
+        {"size": F.octet_length(text) + F.lit(1).cast("long"), key_col: F.xxhash64(text), tie_col: F.xxhash64(id_col)}
     )
-    narrow = stored(rows.select(F.col("_key").alias("key"), F.col("_tie").alias("tie"), "size"), "shard-keys")
+    narrow = stored(rows.select(F.col(key_col).alias("key"), F.col(tie_col).alias("tie"), "size"), "shard-keys")
     total = narrow.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     per_shard = -(-total // (shards * RANGE_BYTES)) or 1
     cuts = find_cuts(narrow, shards * per_shard, int(tolerance * total / shards))
@@ -165,19 +167,19 @@ def shard_by_bytes(df: DataFrame, text_col: str, id_col: str, shards: int, toler
     counted = {c["bucket"]: c["rows"] for c in count_between(narrow, cuts)}
     for r in range(1, len(before)):
         before[r] = before[r - 1] + counted.get(r - 1, 0) if r % per_shard else 0
-    starts = df.sparkSession.createDataFrame(list(enumerate(before)), "_range int, _before long")
-    order = Window.partitionBy("_range").orderBy("_key", "_tie")
+    starts = df.sparkSession.createDataFrame(list(enumerate(before)), f"{range_col} int, {before_col} long")
+    order = Window.partitionBy(range_col).orderBy(key_col, tie_col)
     return (
-        rows.withColumn("_range", range_of("_key", "_tie"))
-        .withColumn("_row", F.row_number().over(order))
-        .join(F.broadcast(starts), "_range")  # one row per range
+        rows.withColumn(range_col, range_of(key_col, tie_col))
+        .withColumn(row_col, F.row_number().over(order))
+        .join(F.broadcast(starts), range_col)  # one row per range
         .withColumns(
             {
-                "shard": (F.col("_range") / per_shard).cast("int"),
-                "slot": F.col("_before") + F.col("_row") - F.lit(1).cast("long"),
+                "shard": (F.col(range_col) / per_shard).cast("int"),
+                "slot": F.col(before_col) + F.col(row_col) - F.lit(1).cast("long"),
             }
         )
-        .drop("_key", "_tie", "_range", "_row", "_before")
+        .drop(key_col, tie_col, range_col, row_col, before_col)
     )
 
 
