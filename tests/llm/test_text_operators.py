@@ -118,6 +118,20 @@ def test_recurring_lines_go_but_copies_stay(spark):
     assert [rows[k].text for k in range(12, len(texts))] == texts[12:]
 
 
+def test_many_near_copies_hide_no_recurring_line(spark):
+    rng = random.Random(7)
+    letters = str.maketrans("0123456789", "klmnopqrst")
+    own = ["\n".join(sentence(rng, 12).translate(letters) for _ in range(4)) for _ in range(8)]
+    shared = "All rights reserved by the owner of this site"
+    words = own[0].split(" ")
+    family = [" ".join([*words[:k], "edited", *words[k + 1 :]]) for k in range(len(words))]
+    texts = [f"{x}\n{shared}" for x in own + family]
+    copied = sentence(rng, 60).translate(letters).split()  # one line, so that an edit may change every template
+    texts += [" ".join([*copied[:k], "edited", *copied[k + 1 :]]) for k in range(60)]
+    rows = {r.doc_id: r for r in without_recurring_lines(frame(spark, texts)).collect()}
+    assert [rows[k].text for k in range(len(texts))] == own + family + texts[len(own + family) :]
+
+
 def strict_spans(text):
     """Base spans by the plain patterns."""
     patterns = {

@@ -2,16 +2,14 @@
 
 A line's path in the tree is its number of words and its leading words, with words that
 hold a digit as a wildcard; whatever follows the leading words may vary.  Lines with the same
-path share a template.  A template recurs if otherwise different documents have it.  Copies of a
-document share all their lines, and that alone does not make them boilerplate: every text is
-tagged with the least of its templates by a few hash functions.  Near copies mostly share these
-tags, while texts that share some lines only have about as many tags as there are texts.
+path share a template.  A template recurs if at least MIN_TEXTS different texts have it.  Copies
+of a document share all their lines, and that alone does not make them boilerplate: a group of
+near copies counts as one text, however large it is.  Texts are near copies if they share most of
+their pairs of neighbouring words, of which a long line gives no more than a few dozen.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,39 +20,71 @@ from tidewater.llm.shared_tables import stored
 MIN_WORDS = 3
 LEADING_WORDS = 8
 MIN_TEXTS = 5
-TAGS = 4
-MIN_TAG_SHARE = 0.7
+LINE_PAIRS = 32
+TEXT_PAIRS = 64
+MIN_COMMON_PERCENT = 67
+# Near copies are set aside in ever fewer parts of a template's texts, so that no task holds them all.
+PARTS = (4096, 64, 1)
+
+
+def words(line: Column) -> Column:
+    return F.regexp_extract_all(line, F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
+
+
+def template(line_words: Column) -> Column:
+    """Hash of the path in the tree of a line with these words; null for fewer than MIN_WORDS words."""
+    leading = F.transform(
+        F.slice(line_words, 1, LEADING_WORDS), lambda w: F.when(w.rlike("[0-9]"), F.lit("*")).otherwise(w)
+    )
+    return F.when(F.size(line_words) >= MIN_WORDS, F.xxhash64(F.size(line_words), leading))
+
+
+def sample_of_pairs(lines: Column) -> Column:
+    """Hashes of up to TEXT_PAIRS pairs of neighbouring words of a text, the same ones in near copies.
+
+    ``lines`` has the words of each line.  No line gives more than LINE_PAIRS, so that a long
+    passage of boilerplate does not make short texts alike.
+    """
+
+    def pairs(line: Column) -> Column:
+        hashes = F.transform(line, lambda w, i: F.hash(w, F.get(line, i + 1)))
+        return F.slice(F.sort_array(F.array_distinct(hashes)), 1, LINE_PAIRS)
+
+    # Hashed again: a long line's least hashes are smaller than those of a short one.
+    hashes = F.transform(F.flatten(F.transform(lines, pairs)), lambda h: F.hash(h))
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, TEXT_PAIRS)
+
 
+def _unlike(samples: Column) -> Column:
+    """Up to MIN_TEXTS of ``samples``, of which no two are of near copies."""
 
-def template(line: Column) -> Column:
-    """Hash of a line's path in the tree; null for lines of fewer than MIN_WORDS words."""
-    words = F.regexp_extract_all(line, F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
-    leading = F.transform(F.slice(words, 1, LEADING_WORDS), lambda w: F.when(w.rlike("[0-9]"), F.lit("*")).otherwise(w))
-    return F.when(F.size(words) >= MIN_WORDS, F.xxhash64(F.size(words), leading))
+    def add(found: Column, sample: Column) -> Column:
+        def near(other: Column) -> Column:
+            common = F.size(F.array_intersect(other, sample))
+            return 100 * common >= MIN_COMMON_PERCENT * F.greatest(F.size(other), F.size(sample))
 
+        return F.when((F.size(found) >= MIN_TEXTS) | F.exists(found, near), found).otherwise(
+            F.concat(found, F.array(sample))
+        )
 
-def _seeded(seed: int, value: Column) -> Column:
-    return F.xxhash64(value, F.lit(seed))
+    return F.aggregate(samples, F.array().cast("array<array<int>>"), add)
 
 
 def recurring_templates(texts: DataFrame) -> DataFrame:
-    """``template`` of those that recur in ``texts`` (text_key, templates); equal texts count once."""
-    present = F.filter("templates", lambda t: t.isNotNull())
-    tags = F.array(*(F.array_min(F.transform("templates", partial(_seeded, k))) for k in range(TAGS)))
-    return (
-        texts.dropDuplicates(["text_key"])
-        .withColumn("templates", F.array_distinct(present))
-        .select(tags.alias("tags"), F.explode("templates").alias("template"))
-        .select("template", F.posexplode("tags").alias("k", "tag"))
-        .groupBy("template", "k", "tag")
-        .agg(F.count("*").alias("texts"))
-        .groupBy("template", "k")
-        .agg(F.count("*").alias("tags"), F.sum("texts").alias("texts"))
-        .groupBy("template")
-        .agg(F.max("tags").alias("tags"), F.max("texts").alias("texts"))
-        .where((F.col("tags") >= MIN_TEXTS) & (F.col("tags") >= MIN_TAG_SHARE * F.col("texts")))
-        .select("template")
+    """``template`` of those that recur in ``texts`` (text_key, templates, pairs); equal texts count once."""
+    held = texts.dropDuplicates(["text_key"]).select(
+        "text_key", "pairs", F.explode(F.array_distinct(F.filter("templates", lambda t: t.isNotNull()))).alias("template")
     )
+    frequent = held.groupBy("template").agg(F.count("*").alias("texts")).where(F.col("texts") >= MIN_TEXTS)
+    held = held.join(stored(frequent.select("template"), "frequent-templates"), "template")
+    for parts in PARTS:
+        part = F.pmod("text_key", F.lit(parts)).alias("part")
+        held = (
+            held.groupBy("template", part)
+            .agg(_unlike(F.sort_array(F.collect_list("pairs"))).alias("unlike"))
+            .select("template", F.col("part").alias("text_key"), F.explode("unlike").alias("pairs"))
+        )
+    return held.groupBy("template").agg(F.count("*").alias("texts")).where(F.col("texts") >= MIN_TEXTS).select("template")
 
 
 def without_recurring_lines(df: DataFrame, text_col: str = "text") -> DataFrame:
@@ -68,7 +98,9 @@ def without_recurring_lines(df: DataFrame, text_col: str = "text") -> DataFrame:
     key_col, lines_col, dropped_col, kept_col = unused_names(df, "key", "lines", "dropped", "kept")
     keyed = df.withColumns({key_col: F.xxhash64(text), lines_col: F.split(text, "\n")})
     keys = stored(
-        keyed.where(text.isNotNull()).select(F.col(key_col).alias("text_key"), F.transform(lines_col, template).alias("templates")),
+        keyed.where(text.isNotNull())
+        .select(F.col(key_col).alias("text_key"), F.transform(lines_col, words).alias("lines"))
+        .select("text_key", F.transform("lines", template).alias("templates"), sample_of_pairs(F.col("lines")).alias("pairs")),
         "line-templates",
     )
     recurring = stored(recurring_templates(keys), "recurring-templates")
@@ -78,7 +110,7 @@ def without_recurring_lines(df: DataFrame, text_col: str = "text") -> DataFrame:
         .groupBy(F.col("text_key").alias(key_col))
         .agg(F.collect_set("template").alias(dropped_col))
     )
-    kept = F.filter(lines_col, lambda line: ~F.coalesce(F.array_contains(dropped_col, template(line)), F.lit(False)))
+    kept = F.filter(lines_col, lambda line: ~F.coalesce(F.array_contains(dropped_col, template(words(line))), F.lit(False)))
     # A merge join at every size: Spark splits its skewed keys, which copies of one text are.
     joined = keyed.join(stored(dropped, "dropped-templates").hint("merge"), key_col, "left").withColumn(
         kept_col, F.when(F.col(dropped_col).isNull(), F.col(lines_col)).otherwise(kept)
