@@ -182,6 +182,15 @@ def test_quality_counts_and_outliers(spark, texts):
         assert rows[i].base_failed == (len(words) < 50 or 2 * len(covered) > len(words))
 
 
+def test_much_alike_junk_is_rejected(spark):
+    # junk made up for the test: 40 % of the texts have a run of symbols in each word
+    rng = random.Random(8)
+    texts = [sentence(rng, 80) for _ in range(200)]
+    texts = [" ".join(w + "**" for w in t.split()) if k % 5 < 2 else t for k, t in enumerate(texts)]
+    df = frame(spark, texts).withColumn("lang", F.lit("en"))
+    assert {r.doc_id for r in judged_texts(df).collect() if r.kept} == {k for k in range(200) if k % 5 >= 2}
+
+
 def test_classifier_separates_held_out_texts(spark):
     rng = random.Random(6)
     good = [rng.random() < 0.7 for _ in range(600)]

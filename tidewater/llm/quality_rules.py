@@ -1,10 +1,12 @@
 """Quality rules for texts: fixed limits, then outliers by robust statistics of similar texts.
 
 Each text becomes a vector of transformed statistics.  For every language and source the
-minimum covariance determinant method looks for the centre and spread of the tightest three
-quarters of its texts: from medians on, it takes the nearest share of the texts, computes
-their mean and covariance, and repeats.  Texts far from the centre in Mahalanobis distance are
-rejected.  All of it is grouped aggregation; hot groups are combined before they are shuffled.
+minimum covariance determinant method looks for the centre and spread of the tightest half of its
+texts, so that junk does not shape them while it is the smaller part: from the medians and from
+some single texts on, it takes the nearest half of the texts, computes their mean and covariance,
+and repeats.  The start that ends with the smallest determinant counts.  Texts far from the centre
+in Mahalanobis distance are rejected.  All of it is grouped aggregation; hot groups are combined
+before they are shuffled.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ from tidewater.llm.shared_tables import stored
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-CORE_SHARE = 0.75
+CORE_SHARE = 0.5
+SINGLE_STARTS = 5
 STEPS = 4
 FALSE_ALARM_RATE = 1e-8
 WORD = r"[^\x20\x09-\x0D]+"
@@ -125,19 +128,28 @@ def robust_distances(rows: DataFrame, group: list[str], least_spread: dict[str,
     size = len(names)
     # Makes the covariance of the nearest share of normally distributed rows that of all rows.
     scale = CORE_SHARE / chi_square_share(chi_square_quantile(CORE_SHARE, size), size + 2)
-    middle = rows.groupBy(*group).agg(*(F.percentile_approx(n, 0.5).alias(f"_m_{i}") for i, n in enumerate(names)))
+    middle = F.struct(*(F.percentile_approx(n, 0.5).cast("double").alias(f"_m_{i}") for i, n in enumerate(names)))
+    point = F.struct(*(F.col(n).cast("double").alias(f"_m_{i}") for i, n in enumerate(names)))
+    single = (F.min_by(point, F.xxhash64(*names, F.lit(k))) for k in range(SINGLE_STARTS))
+    starts = rows.groupBy(*group).agg(F.array(middle, *single).alias("_starts"))
+    starts = stored(starts.select(*group, F.posexplode("_starts").alias("_start", "_at")), "group-starts")
+    points, tried = rows.select(*group, *names), [*group, "_start"]
     around = sum(((F.col(n) - F.col(f"_m_{i}")) / s) ** 2 for i, (n, s) in enumerate(least_spread.items()))
-    placed = rows.join(middle, group).withColumn("distance", around)
+    placed = points.join(starts.select(*tried, "_at.*"), group).withColumn("distance", around)
     for step in range(STEPS):
-        reach = placed.groupBy(*group).agg(F.percentile_approx("distance", CORE_SHARE).alias("_reach"))
-        core = placed.select(*group, *names, "distance").join(reach, group).where("distance <= _reach")
-        spread = core.groupBy(*group).agg(
+        reach = placed.groupBy(*tried).agg(F.percentile_approx("distance", CORE_SHARE).alias("_reach"))
+        core = placed.select(*tried, *names, "distance").join(reach, tried).where("distance <= _reach")
+        spread = core.groupBy(*tried).agg(
             *(F.avg(n).alias(f"_m_{i}") for i, n in enumerate(names)),
             *(F.covar_pop(names[j], names[i]).alias(f"_c_{j}_{i}") for i in range(size) for j in range(i + 1)),
         )
         shape = stored(_factor(spread, names, scale, least_spread), f"group-shapes-{step}")
-        placed = _with_distance(rows.join(shape, group), names)
-    return placed.select(*own, "distance")
+        placed = _with_distance(points.join(shape, group), names)
+    # Half the logarithm of the determinant: the factor is triangular.
+    determinant = sum((F.log(f"_l_{i}_{i}") for i in range(1, size)), F.log("_l_0_0")).alias("_determinant")
+    fields = [c for c in shape.columns if c not in group]
+    tightest = shape.groupBy(*group).agg(F.min(F.struct(determinant, *fields)).alias("_shape")).select(*group, "_shape.*")
+    return _with_distance(rows.join(stored(tightest, "tightest-shapes"), group), names).select(*own, "distance")
 
 
 def judged_texts(
