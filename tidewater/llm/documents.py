@@ -23,3 +23,7 @@ def benchmark(spark: SparkSession, folder: str) -> DataFrame:
 
 def pages(spark: SparkSession, folder: str) -> DataFrame:
     return _table(spark, folder, "pages", "page_id long, url string, html string")
+
+
+def embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return _table(spark, folder, "embeddings", "vec_id long, embedding array<float>, label int")

@@ -11,6 +11,10 @@ from functools import cache
 
 import numpy as np
 import tiktoken
+import tokenizers
+
+# Longer texts go to ``tokenizers``: a run of over a million blanks overflows the stack of ``tiktoken``.
+LONGEST_TEXT = 500_000
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -35,6 +39,21 @@ def encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@cache
+def _tokenizer(path: str, plain: bool) -> tokenizers.Tokenizer:
+    """The same vocabulary in the ``tokenizers`` library; ``plain`` reads special tokens in texts as ordinary text."""
+    out = tokenizers.Tokenizer.from_file(path)
+    out.encode_special_tokens = plain
+    return out
+
+
+def token_ids(path: str, text: str, plain: bool = False) -> list[int]:
+    """The ids of ``text``, without added tokens.  ``plain`` takes strings of special tokens as ordinary text."""
+    if len(text) > LONGEST_TEXT:
+        return _tokenizer(path, plain).encode(text, add_special_tokens=False).ids
+    return encoding(path).encode_ordinary(text) if plain else encoding(path).encode(text, allowed_special="all")
+
+
 def token_bytes(path: str, text: str | None) -> bytes:
     """All ids of ``text`` as little-endian unsigned 32-bit numbers; none for a null text."""
-    return np.array(encoding(path).encode(text or "", allowed_special="all"), "<u4").tobytes()
+    return np.array(token_ids(path, text or ""), "<u4").tobytes()
