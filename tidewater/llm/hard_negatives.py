@@ -34,8 +34,8 @@ SAMPLED_ROWS = 10_000
 CENTRES = 32
 BLOCK_ROWS = 8_192
 ANCHOR_ROWS = 1_024
-CHILDREN = 64
-LEAF_ROWS = 64
+CHILDREN = 16
+LEAF_ROWS = 256
 
 BLOCK = "ids binary, labels binary, points binary, nodes binary"
 
@@ -177,10 +177,10 @@ def search(
         fits = (anchor_labels[who, None] == labels[None, first:end]) == same_label
         fits &= anchor_ids[who, None] != ids[None, first:end]
         least = np.maximum(low[who], best.least.reshape(low.shape)[who])
-        for k in range(low.shape[1]):
-            row, column = np.nonzero(fits & (scores >= least[:, k, None]) & (scores <= high[who, k, None]))
-            if len(row):
-                best.add(who[row] * low.shape[1] + k, ids[first:end][column], scores[row, column])
+        inside = fits[:, None] & (scores[:, None] >= least[:, :, None]) & (scores[:, None] <= high[who][:, :, None])
+        row, window, column = np.nonzero(inside)
+        if len(row):
+            best.add(who[row] * low.shape[1] + window, ids[first:end][column], scores[row, column])
     return best
 
 
