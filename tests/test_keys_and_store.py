@@ -1,4 +1,4 @@
-"""Generated keys, load stamps and the versioned table store."""
+"""Generated keys, load stamps and the table store."""
 
 from collections import Counter
 
@@ -42,7 +42,7 @@ def test_audit_columns_one_stamp(spark):
     assert {r.dwh_create_date for r in df.collect()} == {stamp.at}
 
 
-def test_store_replaces_atomically_and_ignores_uncommitted(spark, scratch):
+def test_store_replaces_atomically_and_ignores_what_is_only_staged(spark, scratch):
     store = TableStore(spark, f"{scratch}/wh", register=False)
     store.write(spark.range(3), "bronze", "t")
     store.write(spark.range(5), "bronze", "t")
@@ -51,6 +51,24 @@ def test_store_replaces_atomically_and_ignores_uncommitted(spark, scratch):
     assert store.read("bronze", "t").count() == 5
 
 
+def test_the_catalog_shows_the_tables_of_the_root_published_last(spark, scratch):
+    one, other = TableStore(spark, f"{scratch}/it's one"), TableStore(spark, f"{scratch}/other")
+    one.publish({f"shop.{name}": one.stage(spark.range(n), "shop", name) for name, n in (("a", 3), ("b", 4))})
+    other.write(spark.range(5).selectExpr("id", "'x' AS more"), "shop", "a")
+    assert spark.table("shop.a").columns == ["id", "more"] and spark.table("shop.a").count() == 5
+    assert not spark.catalog.tableExists("shop.b") and not other.exists("shop", "b")
+    one.attach()
+    assert (spark.table("shop.a").count(), spark.table("shop.b").count(), one.read("shop", "a").count()) == (3, 4, 3)
+
+
+def test_a_query_reads_only_the_folders_that_are_published(spark, scratch):
+    store = TableStore(spark, f"{scratch}/wh")
+    for n in (10, 20, 30):
+        store.write(spark.range(n), "shop", "pruned")
+    scanned = spark.sql("SELECT input_file_name() AS file FROM shop.pruned").distinct().collect()
+    assert len({r.file.rpartition("/")[0].rpartition("/")[2] for r in scanned}) == 1
+
+
 def test_salted_lookup_equals_broadcast_lookup(spark):
     from tidewater.operators.joins import lookup_join
 

@@ -1,4 +1,4 @@
-"""End-to-end loads through the versioned store."""
+"""End-to-end loads through the table store."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,11 +45,11 @@ def test_failed_silver_load_publishes_nothing(spark, scratch):
     wh = Warehouse.open(spark, f"{scratch}/wh")
     good = orders(spark, {})
     layers.load_silver(wh, good, logs(spark, {}))
-    before = wh.store.current_path("silver", "fact_sales")
+    before = wh.store.folders("silver", "fact_sales")
     bad = orders(spark, {"department_name": "Outdoors"}, {"department_name": "Fitness", "order_item_id": "2"})
     with pytest.raises(Exception):
         layers.load_silver(Warehouse.open(spark, f"{scratch}/wh"), bad, logs(spark, {}))
-    assert wh.store.current_path("silver", "fact_sales") == before
+    assert wh.store.folders("silver", "fact_sales") == before
 
 
 def test_repeated_product_name_key_is_refused(spark, scratch):
@@ -133,23 +133,72 @@ def test_gold_view_follows_the_silver_table(spark, small):
     assert spark.table("gold.dim_departments").count() == found.count() > 0
 
 
-def test_silver_tables_change_all_at_once(spark, scratch, monkeypatch):
+def test_a_stop_at_any_step_leaves_gold_all_old_or_all_new(spark, scratch, monkeypatch):
+    """Publishing stops one statement later each time, until it runs through."""
     wh = Warehouse.open(spark, f"{scratch}/wh")
     layers.load_silver(wh, orders(spark, {}), logs(spark, {}))
-    old = {n: wh.store.current_path("silver", n) for n in schemas.SILVER_TABLES}
-    publish = wh.store.commit_group
-
-    def stop(layer, *args):
-        if layer == "silver":
-            raise KeyboardInterrupt
-
-    monkeypatch.setattr(wh.store, "commit_group", stop)
-    with pytest.raises(KeyboardInterrupt):
-        layers.load_silver(wh, orders(spark, {}, {}), logs(spark, {}))
-    assert {n: wh.store.current_path("silver", n) for n in schemas.SILVER_TABLES} == old
-    monkeypatch.setattr(wh.store, "commit_group", publish)
-    monkeypatch.setattr(wh.store, "_register", stop)
-    with pytest.raises(KeyboardInterrupt):
-        layers.load_silver(wh, orders(spark, {}, {}), logs(spark, {}))
-    new = {n: wh.store.current_path("silver", n) for n in schemas.SILVER_TABLES}
-    assert all(new[n] > old[n] for n in old) and len({p.partition(".group-")[2] for p in new.values()}) == 1
+    layers.publish_gold(wh)
+
+    def counts():
+        return tuple(spark.table(f"gold.{view}").count() for view in ("fact_sales", "fact_access_logs", "dim_products"))
+
+    publish, staged = wh.store.publish, {}
+    monkeypatch.setattr(wh.store, "publish", lambda tables: staged.update(tables) if "silver.fact_sales" in tables else publish(tables))
+    layers.load_silver(wh, orders(spark, {}, {"order_item_id": "1001", "product_name": "Lantern"}), logs(spark, {}, {}, {}))
+    assert len(staged) == 8 and counts() == (1, 1, 1)
+    sql, left, seen = spark.sql, 0, []
+    while not seen or seen[-1] is not None:
+        calls = iter(range(left))
+
+        def statement(text, *args, calls=calls, **kwargs):
+            if next(calls, None) is None:
+                raise KeyboardInterrupt
+            return sql(text, *args, **kwargs)
+
+        monkeypatch.setattr(spark, "sql", statement)
+        try:
+            publish(staged)
+            seen.append(None)
+        except KeyboardInterrupt:
+            left += 4
+            monkeypatch.setattr(spark, "sql", sql)
+            seen.append(counts())
+    monkeypatch.setattr(spark, "sql", sql)
+    assert counts() == (2, 3, 2) and len(seen) > 2 and set(seen[:-1]) <= {(1, 1, 1), (2, 3, 2)}
+
+
+def test_products_keep_their_keys_in_later_loads(spark, scratch):
+    def load(sold, viewed, fails=False):
+        wh = Warehouse.open(spark, f"{scratch}/wh")
+        lines = orders(spark, *[{"product_name": n, "order_item_id": str(i)} for i, n in enumerate(sold)])
+        if fails:
+            lines = lines.unionByName(orders(spark, {"customer_id": None, "product_name": "Never"}))
+        views = logs(spark, *[{"product": n} for n in viewed])
+        try:
+            layers.load_silver(wh, lines, views)
+        except Exception:
+            assert fails
+        names = {r.product_key: r.product_name for r in wh.store.read("silver", "dim_product").collect()}
+        facts = wh.store.read("silver", "fact_sales").select("product_key", "order_item_id").collect()
+        if not fails:
+            assert all(names[r.product_key].lower() == sold[r.order_item_id].lower().strip() for r in facts)
+        return {name.lower(): key for key, name in names.items()}
+
+    first = load(["Tent", "Stove", "Rope"], ["Gift card"])
+    assert sorted(first.values()) == [1, 2, 3, 4]
+    second = load([" tent", "Gift Card", "Boots"], ["Stove"])
+    assert {n: second[n] for n in ("tent", "gift card", "stove")} == {n: first[n] for n in ("tent", "gift card", "stove")}
+    assert second["boots"] == 5
+    assert load(["Axe"], [], fails=True) == second
+    third = load(["Rope", "Axe"], ["Boots"])
+    assert third == {"rope": first["rope"], "axe": 6, "boots": 5}
+
+
+def test_a_merged_increment_gives_new_products_their_keys(spark, scratch):
+    wh = Warehouse.open(spark, f"{scratch}/wh")
+    layers.load_silver(wh, orders(spark, {}), logs(spark, {"product": "Gift card"}))
+    layers.publish_gold(wh)
+    merged = layers.incremental_order_load(wh, orders(spark, {"order_item_id": "2", "product_name": "Lantern"}, {"order_item_id": "3"}))
+    names = {r.product_key: r.product_name for r in spark.table("gold.dim_products").collect()}
+    assert sorted(names.values()) == ["Gift card", "Lantern", "Trail Tent"]
+    assert {r.order_item_id: names[r.product_key] for r in merged.collect()} == {1000: "Trail Tent", 2: "Lantern", 3: "Trail Tent"}

@@ -10,6 +10,7 @@ import duckdb
 import pytest
 
 from tidewater import jobs
+from tidewater.plans import deliveries_sql as d
 from tidewater.plans import reports_sql as r
 from tidewater.plans import silver_sql as s
 from tidewater.sources import extracts_sql as x
@@ -68,9 +69,13 @@ REFERENCE = {
     "digital_traffic": r.DIGITAL_TRAFFIC_SQL,
     "shipping_performance": r.SHIPPING_PERFORMANCE_SQL,
     "geo_summary": r.GEO_SUMMARY_SQL,
+    "order_line_changes": d.ORDER_LINE_CHANGES_SQL,
+    "near_matching_products": d.NEAR_MATCHING_PRODUCTS_SQL,
+    "views_before_order": d.VIEWS_BEFORE_ORDER_SQL,
+    "sales_by_address_at_order_time": d.SALES_BY_ADDRESS_AT_ORDER_TIME_SQL,
 }
 
-TABLES = ["order_lines", "access_logs", "extract_lines", "dictionary_lines", "source_specs"]
+TABLES = ["order_lines", "order_lines_next", "access_logs", "extract_lines", "dictionary_lines", "source_specs"]
 
 
 def normalise(v):
@@ -80,6 +85,8 @@ def normalise(v):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 

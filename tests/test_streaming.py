@@ -6,10 +6,11 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from helpers import logs, orders
-from tidewater import jobs
+from tidewater import jobs, schemas
 from tidewater.functions import parse_wallclock
 from tidewater.operators.audit import RunStamp
-from tidewater.plans import silver
+from tidewater.plans import layers, silver
+from tidewater.plans.layers import Warehouse
 from tidewater.sources import tables
 from tidewater.streaming import access_log as streams
 
@@ -27,20 +28,61 @@ def _split_input(spark, small, scratch, parts=4):
     return logs
 
 
-def test_fact_stream_restart_matches_batch(spark, small, scratch):
-    logs = _split_input(spark, small, scratch)
-    stamp = RunStamp()
-    products = silver.dim_product(tables.order_lines(spark, small), logs, stamp).cache()
-    target, ck = f"{scratch}/fact", f"{scratch}/ck"
-    for _ in range(2):
-        q = streams.start_fact_access_log_stream(spark, f"{scratch}/in/*", target, ck, products, max_files_per_trigger=1)
-        q.awaitTermination()
-    got = streams.read_fact_access_log_stream(spark, target)
-    batch = silver.fact_access_log(logs, products, stamp)
-    cols = ["product_key", "event_timestamp", "date_key", "hour", "ip", "url"]
-    assert Counter(tuple(r) for r in got.select(*cols).collect()) == Counter(tuple(r) for r in batch.select(*cols).collect())
-    ids = [r.log_id for r in got.select("log_id").collect()]
-    assert len(ids) == len(set(ids)) and None not in ids
+FACT_COLUMNS = ["product_key", "event_timestamp", "date_key", "hour", "ip", "url"]
+
+
+def _facts(df):
+    return Counter(tuple(r) for r in df.select(*FACT_COLUMNS).collect())
+
+
+def _lines(spark, *views):
+    """Lines of access-log extract files; the views are made up for the test."""
+    rows = [(f"access_{i % 2}.csv", i + 2, ",".join(view).encode("cp1252")) for i, view in enumerate(views)]
+    return spark.createDataFrame(rows, schemas.EXTRACT_LINES)
+
+
+def test_views_streamed_into_the_published_fact_survive_stops_anywhere(spark, scratch, monkeypatch):
+    views = [("Trail Tent", "Tents", f"6/{d}/2017 10:02", "Jun", "10", "Outdoors", "10.0.0.1", f"/p/{d}") for d in range(1, 7)]
+    views += [("Unknown €", "Tents", "6/9/2017 10:02", "Jun", "200", "Outdoors", "", "/p/9 "), views[0], ("cut", "off")]
+    for k in range(3):
+        _lines(spark, *views[3 * k : 3 * k + 3]).coalesce(1).write.parquet(f"{scratch}/in/{k}")
+    wh = Warehouse.open(spark, f"{scratch}/wh")
+    layers.load_silver(wh, orders(spark, {}), logs(spark, {}, {}))
+    layers.publish_gold(wh)
+    loaded = {r.log_id for r in spark.table("gold.fact_access_logs").collect()}
+    arriving = spark.readStream.schema(schemas.EXTRACT_LINES).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in/*")
+    publish, stage, stops, counts = wh.store.publish, wh.store.stage, iter([1, 2, 3, 4]), []
+
+    def stopping(step, before):
+        def run(*args, **kwargs):
+            stop = next(stops, None)
+            if stop and before:
+                raise RuntimeError("stopped before the step")
+            out = step(*args, **kwargs)
+            if stop:
+                raise RuntimeError("stopped after the step")
+            return out
+
+        return run
+
+    monkeypatch.setattr(wh.store, "stage", stopping(stage, before=False))
+    monkeypatch.setattr(wh.store, "publish", stopping(publish, before=False))
+    for attempt in range(8):
+        if attempt == 2:
+            monkeypatch.setattr(wh.store, "stage", stage)
+        try:
+            streams.start_published_fact_stream(wh, arriving, "test", streams.access_log_lines).awaitTermination()
+            break
+        except Exception:
+            counts.append(spark.table("gold.fact_access_logs").count())
+    assert len(counts) == 4 and set(counts) <= {2, 5, 8, 10}
+    raw = spark.createDataFrame([tuple(x or None for x in v) for v in views if len(v) == 8], schemas.ACCESS_LOGS)
+    both = logs(spark, {}, {}).unionByName(raw)
+    shown = spark.table("gold.fact_access_logs")
+    assert _facts(shown) == _facts(silver.fact_access_log(both, wh.store.read("silver", "dim_product"), RunStamp()))
+    ids = [r.log_id for r in shown.collect()]
+    assert len(set(ids)) == len(ids) and loaded <= set(ids) and None not in ids
+    assert [r.line for r in wh.store.read("etl", "access_log_rejects").collect()] == ["cut,off"]
 
 
 def test_hourly_views_equal_batch_counts(spark, small, scratch):
@@ -57,36 +99,6 @@ def test_hourly_views_equal_batch_counts(spark, small, scratch):
     assert got == want
 
 
-def test_fact_stream_survives_a_crash_inside_a_batch(spark, small, scratch):
-    logs = _split_input(spark, small, scratch)
-    stamp = RunStamp()
-    products = silver.dim_product(tables.order_lines(spark, small), logs, stamp).cache()
-    target, ck = f"{scratch}/fact", f"{scratch}/ck"
-    write = streams.fact_access_log_batch_writer(target, products)
-    crashed = []
-
-    def crash_after_second_batch(batch, batch_id):
-        write(batch, batch_id)
-        if batch_id == 1 and not crashed:
-            crashed.append(batch_id)
-            raise RuntimeError("stopped after writing, before the batch was committed")
-
-    stream = streams.access_log_stream(spark, f"{scratch}/in/*", max_files_per_trigger=1)
-    first = stream.writeStream.foreachBatch(crash_after_second_batch).option("checkpointLocation", ck)
-    q = first.trigger(availableNow=True).start()
-    try:
-        q.awaitTermination()
-    except Exception:
-        pass
-    assert crashed == [1]
-    q2 = streams.start_fact_access_log_stream(spark, f"{scratch}/in/*", target, ck, products, max_files_per_trigger=1)
-    q2.awaitTermination()
-    got = streams.read_fact_access_log_stream(spark, target)
-    assert got.count() == logs.count()
-    ids = [r.log_id for r in got.select("log_id").collect()]
-    assert len(set(ids)) == len(ids)
-
-
 def test_view_exactly_three_days_late_is_counted(spark, scratch):
     # made-up views: the second file holds one exactly 3 days behind the first, the third moves on
     for k, when in enumerate(["6/10/2017 10:30", "6/7/2017 10:30", "6/10/2017 10:40"]):
@@ -110,5 +122,6 @@ def test_jobs_called_again_add_only_files_that_arrived_since(spark, scratch):
     after = {r.log_id: r for r in jobs.stream_access_log_silver(spark, scratch).collect()}
     assert len(after) == 3
     assert all(after[i] == row for i, row in before.items())  # load times included
+    assert spark.table("silver.fact_access_log").count() == 3
     counts = {str(r.window_start): r.views for r in jobs.hourly_product_views_stream(spark, scratch).collect()}
     assert counts == {"2017-06-10 10:00:00": 1, "2017-06-10 11:00:00": 2}

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 ColumnLike = Column | str
 
-_INT_PATTERN = r"^[+-]?[0-9]+$"
-_DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+# Patterns end with \z: a dollar sign would also match before a line break at the end.
+_INT_PATTERN = r"^[+-]?[0-9]+\z"
+_DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 # M/D/YYYY with an optional H:mm and optional :ss, as written by the order and log extracts.
 _WALLCLOCK_PATTERN = (
-    r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: ([0-9]{1,2}):([0-5][0-9])(?::([0-5][0-9]))?)?$"
+    r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: ([0-9]{1,2}):([0-5][0-9])(?::([0-5][0-9]))?)?\z"
 )
-_STRICT_IPV4_PATTERN = r"^([0-9]{1,3})[.]([0-9]{1,3})[.]([0-9]{1,3})[.]([0-9]{1,3})$"
+_STRICT_IPV4_PATTERN = r"^([0-9]{1,3})[.]([0-9]{1,3})[.]([0-9]{1,3})[.]([0-9]{1,3})\z"
 
 MONTH_NAMES = [
     "January",

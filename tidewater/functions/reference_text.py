@@ -12,7 +12,7 @@ from tidewater.functions.cleaning import _DECIMAL_PATTERN, _INT_PATTERN, _WALLCL
 
 
 def _full(pattern: str) -> str:
-    return pattern.lstrip("^").rstrip("$")
+    return pattern.removeprefix("^").removesuffix(r"\z")
 
 
 def trim(c: str) -> str:

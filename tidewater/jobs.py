@@ -1,9 +1,10 @@
 """Runnable jobs: each takes a Spark session and a delivery folder, returns a DataFrame.
 
 A delivery folder holds the landed sources (see :mod:`tidewater.sources.tables`).
-Jobs that load or publish write through the warehouse store under the session's
-warehouse root (``spark.tidewater.warehouse.root``, else
-``<spark.sql.warehouse.dir>/tidewater``) and return what they wrote, read back.
+Jobs that load or publish write through the warehouse store and return what they wrote, read
+back.  The warehouse lies under ``spark.tidewater.warehouse.root``, where product keys stay the same over all
+deliveries.  Without that setting, each delivery folder has a warehouse of its own below
+``spark.sql.warehouse.dir``, and the catalog shows that of the last job.
 Checks and reports build the silver tables they read in the same way a load
 would, so each job stands on its own.
 """
@@ -21,8 +22,8 @@ from tidewater.operators import keys
 from tidewater.operators.audit import RunStamp
 from tidewater.operators.audit import audit_columns as stamp_rows
 from tidewater.operators.contract import table_contract as contract_counts
-from tidewater.operators.store import new_group
-from tidewater.plans import behaviour, layers, quality, reports, silver
+from tidewater.operators.store import ROOT_SETTING, warehouse_root
+from tidewater.plans import behaviour, deliveries, forecasts, layers, quality, reports, silver
 from tidewater.plans import gold as gold_layer
 from tidewater.plans.layers import Warehouse
 from tidewater.session import apply_recommended_settings, ensure_checkpoint_dir
@@ -31,9 +32,12 @@ from tidewater.sources.registry import source_registry as registry_rows
 from tidewater.streaming import access_log as streams
 
 
-def _warehouse(spark: SparkSession) -> Warehouse:
+def _warehouse(spark: SparkSession, folder: str) -> Warehouse:
     apply_recommended_settings(spark)
-    wh = Warehouse.open(spark)
+    root = warehouse_root(spark)
+    if not spark.conf.get(ROOT_SETTING, None):
+        root = f"{root}/{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
+    wh = Warehouse.open(spark, root)
     ensure_checkpoint_dir(spark, f"{wh.store.root}/_checkpoints")
     return wh
 
@@ -51,11 +55,10 @@ class _Silver:
 
     def __init__(self, spark: SparkSession, folder: str, strict: bool = False):
         self.spark, self.folder, self.strict = spark, folder, strict
-        self.wh = _warehouse(spark)
+        self.wh = _warehouse(spark, folder)
         self.orders = tables.order_lines(spark, folder)
         self.logs = tables.access_logs(spark, folder)
         self.stamp = self.wh.run
-        self.group = new_group()
 
     @functools.cached_property
     def dim_department(self) -> DataFrame:
@@ -65,17 +68,30 @@ class _Silver:
     def dim_customer(self) -> DataFrame:
         return silver.dim_customer(self.orders, self.stamp, self.strict)
 
+    @functools.cached_property
+    def product_keys(self) -> str:
+        """The folder with the keys of these products and of all loaded before."""
+        keys = silver.product_keys(self.products, self.wh.product_keys())
+        return self.wh.store.stage(keys, "silver", "product_keys", self.stamp)
+
+    @functools.cached_property
+    def products(self) -> DataFrame:
+        return silver.product_rows(self.orders, self.logs)
+
+    @functools.cached_property
+    def product_path(self) -> str:
+        keys = self.spark.read.parquet(self.product_keys)
+        return self.wh.store.stage(silver.with_product_keys(self.products, keys, self.stamp), "silver", "dim_product", self.stamp)
+
     @functools.cached_property
     def dim_product(self) -> DataFrame:
-        self.product_path, _ = self.wh.stage_counted(
-            silver.dim_product(self.orders, self.logs, self.stamp), "silver", "dim_product", self.group
-        )
         return self.spark.read.parquet(self.product_path)
 
-    def publish_products(self, **facts: str) -> None:
-        """Publish the product dimension, at once with the facts staged with its keys (paths by table name)."""
-        layers.refuse_repeated_names(self.wh, self.dim_product)
-        self.wh.store.commit_group("silver", self.group, {"dim_product": self.product_path, **facts})
+    def publish_products(self, **others: str | list[str]) -> None:
+        """Publish the product dimension, at once with ``others``, the folders of silver tables with its keys."""
+        conflicts = layers.refuse_repeated_names(self.wh, self.dim_product)
+        own = {"product_keys": self.product_keys, "dim_product": self.product_path}
+        self.wh.store.publish({f"silver.{name}": path for name, path in {**own, **others}.items()} | conflicts)
 
     @functools.cached_property
     def dim_date(self) -> DataFrame:
@@ -113,7 +129,7 @@ def _written(s: _Silver, name: str) -> DataFrame:
         s.publish_products()
         return s.wh.store.read("silver", name)
     if name in ("fact_sales", "fact_access_log"):
-        path, _ = s.wh.stage_counted(getattr(s, name), "silver", name, s.group)
+        path, _ = s.wh.stage_counted(getattr(s, name), "silver", name)
         s.publish_products(**{name: path})
     else:
         s.wh.write_counted(getattr(s, name), "silver", name)
@@ -131,7 +147,7 @@ def _gold_view(spark: SparkSession, folder: str, view: gold_layer.GoldView, silv
 # ---------------------------------------------------------------------------
 def ingest_orders_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Load the order extract files into bronze.supply_chain_data (53 raw text fields per line)."""
-    wh = _warehouse(spark)
+    wh = _warehouse(spark, folder)
     lines = tables.extract_lines(spark, folder)
     wh.write_counted(extracts.ingest_rejects(lines, [extracts.ORDERS_LAYOUT]), "etl", "ingest_rejects_orders")
     wh.write_counted(extracts.ingest_orders_csv(lines), "bronze", "supply_chain_data")
@@ -140,7 +156,7 @@ def ingest_orders_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_access_log_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Load the access-log extract files into bronze.tokenized_access_logs (8 raw text fields per line)."""
-    wh = _warehouse(spark)
+    wh = _warehouse(spark, folder)
     lines = tables.extract_lines(spark, folder)
     wh.write_counted(extracts.ingest_rejects(lines, [extracts.ACCESS_LOG_LAYOUT]), "etl", "ingest_rejects_access")
     wh.write_counted(extracts.ingest_access_log_csv(lines), "bronze", "tokenized_access_logs")
@@ -149,21 +165,21 @@ def ingest_access_log_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_field_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """Load the field dictionary file into etl.field_dictionary."""
-    wh = _warehouse(spark)
+    wh = _warehouse(spark, folder)
     wh.write_counted(extracts.ingest_field_dictionary(tables.dictionary_lines(spark, folder)), "etl", "field_dictionary")
     return wh.store.read("etl", "field_dictionary")
 
 
 def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the extract lines whose field count does not fit their file's layout."""
-    wh = _warehouse(spark)
+    wh = _warehouse(spark, folder)
     wh.write_counted(extracts.ingest_rejects(tables.extract_lines(spark, folder)), *layers.QUARANTINE)
     return wh.store.read(*layers.QUARANTINE)
 
 
 def source_registry(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild etl.source_metadata from the source specs."""
-    wh = _warehouse(spark)
+    wh = _warehouse(spark, folder)
     wh.write_counted(registry_rows(tables.source_specs(spark, folder), wh.run), "etl", "source_metadata")
     return wh.store.read("etl", "source_metadata")
 
@@ -198,7 +214,7 @@ def dictionary_coverage(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Replace bronze.tokenized_access_logs with the delivered page views; reruns never append."""
-    wh = _warehouse(spark)
+    wh = _warehouse(spark, folder)
     return layers.full_refresh(wh, tables.access_logs(spark, folder), "bronze", "tokenized_access_logs")
 
 
@@ -216,7 +232,7 @@ def audit_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def create_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Create the four namespaces, their empty tables and the gold views."""
-    return layers.create_layers(_warehouse(spark))
+    return layers.create_layers(_warehouse(spark, folder))
 
 
 def table_contract(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,7 +245,7 @@ def table_contract(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 def load_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Whole bronze job: ingest the extract files and the dictionary, rebuild the source registry."""
-    wh = _warehouse(spark)
+    wh = _warehouse(spark, folder)
     return layers.load_bronze(
         wh, tables.extract_lines(spark, folder), tables.dictionary_lines(spark, folder), tables.source_specs(spark, folder)
     )
@@ -237,13 +253,13 @@ def load_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Whole silver job: stage, validate and publish the four dimensions and two facts."""
-    wh = _warehouse(spark)
+    wh = _warehouse(spark, folder)
     return layers.load_silver(wh, tables.order_lines(spark, folder), tables.access_logs(spark, folder))
 
 
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Run the bronze and silver jobs and return their audit rows, failed steps included."""
-    wh = _warehouse(spark)
+    wh = _warehouse(spark, folder)
     try:
         layers.load_bronze(
             wh,
@@ -259,7 +275,7 @@ def load_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Load silver from the delivered bronze tables, then create or replace the six gold views."""
-    wh = _warehouse(spark)
+    wh = _warehouse(spark, folder)
     layers.load_silver(wh, tables.order_lines(spark, folder), tables.access_logs(spark, folder))
     return layers.publish_gold(wh)
 
@@ -272,7 +288,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """End-to-end run: bronze, silver, quality report, gold views; stops at the first failure."""
-    wh = _warehouse(spark)
+    wh = _warehouse(spark, folder)
     return layers.build_warehouse(
         wh,
         tables.extract_lines(spark, folder),
@@ -285,15 +301,16 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Load silver, then recompute and publish every dashboard report table from gold."""
-    wh = _warehouse(spark)
+    wh = _warehouse(spark, folder)
     layers.load_silver(wh, tables.order_lines(spark, folder), tables.access_logs(spark, folder))
     return layers.dashboard_refresh(wh)
 
 
 def incremental_order_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load silver, then merge the order lines of newly landed extract files into the sales fact."""
-    wh = _warehouse(spark)
-    layers.load_silver(wh, tables.order_lines(spark, folder), tables.access_logs(spark, folder))
+    """Merge the order lines of newly landed extract files into the published sales fact, which the first call loads."""
+    wh = _warehouse(spark, folder)
+    if not all(wh.store.exists("silver", name) for name in schemas.SILVER_TABLES):
+        layers.load_silver(wh, tables.order_lines(spark, folder), tables.access_logs(spark, folder))
     new_lines = extracts.ingest_orders_csv(tables.extract_lines(spark, folder))
     return layers.incremental_order_load(wh, new_lines)
 
@@ -301,39 +318,57 @@ def incremental_order_load(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Streaming
 # ---------------------------------------------------------------------------
-def _stream_source(folder: str) -> str:
-    """The delivered page-view files as a glob: a file stream source lists a folder or a glob, not one file."""
-    return f"{folder.rstrip('/')}/access_logs*.parquet"
+def _stream_source(folder: str, table: str = "access_logs") -> str:
+    """The delivered files of a table as a glob: a file stream source lists a folder or a glob, not one file."""
+    return f"{folder.rstrip('/')}/{table}*.parquet"
 
 
-def _stream_paths(wh: Warehouse, name: str, folder: str) -> tuple[str, str]:
-    """Output and checkpoint folders of a stream over ``folder``.
+def _stream_name(wh: Warehouse, folder: str) -> str:
+    """A name for the stream over the page views in ``folder``.
 
-    They are the same on every call, so a stream goes on where it stopped and reads only files that
-    arrived since.  They lie side by side, so neither outlives the other.  A replaced
-    ``access_logs.parquet`` is another delivery, whose stream starts anew.
+    It is the same on every call, so a stream goes on where it stopped and reads only files that
+    arrived since.  A replaced ``access_logs.parquet`` is another delivery, whose stream starts anew.
     """
     delivery = f"{folder.rstrip('/')}/access_logs.parquet"
-    key = hashlib.sha256(f"{delivery} {wh.store.modified(delivery)}".encode()).hexdigest()[:16]
-    base = f"{wh.store.root}/streams/{name}/{key}"
-    return f"{base}/rows", f"{base}/checkpoint"
+    return hashlib.sha256(f"{delivery} {wh.store.modified(delivery)}".encode()).hexdigest()[:16]
 
 
 def stream_access_log_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the page views that arrived since the last call to the streamed page-view fact, and return all of it."""
-    s = _Silver(spark, folder)
-    target, checkpoint = _stream_paths(s.wh, "fact_access_log", folder)
-    query = streams.start_fact_access_log_stream(
-        spark, _stream_source(folder), target, checkpoint, s.dim_product
-    )
-    query.awaitTermination()
-    return streams.read_fact_access_log_stream(spark, target)
+    """Stream the delivered page views into the published page-view fact, and return all of it.
+
+    The first call empties the fact and publishes the products; later ones add the files that arrived since.  A load of the fact in
+    between replaces it, and the stream then starts anew.
+    """
+    wh = _warehouse(spark, folder)
+    stream = f"views_{_stream_name(wh, folder)}"
+    begun = wh.store.folders("silver", "fact_access_log")[:1]
+    if not begun or f"_{stream}_" not in begun[0]:
+        s = _Silver(spark, folder)
+        stream = f"{stream}_{s.stamp.run_id}"
+        none = silver.fact_access_log(s.logs.limit(0), s.dim_product, s.stamp)
+        s.publish_products(fact_access_log=wh.store.stage(none, "silver", "fact_access_log", mark=f"_{stream}_start"))
+    else:
+        stream = begun[0][begun[0].index(stream) : -len("_start")]
+    arriving = streams.access_log_stream(spark, _stream_source(folder))
+    streams.start_published_fact_stream(wh, arriving, stream, lambda views: (views, None)).awaitTermination()
+    return wh.store.read("silver", "fact_access_log")
+
+
+def stream_access_log_silver_published(spark: SparkSession, folder: str) -> DataFrame:
+    """Load silver and publish gold, then stream the page views of extract files into the fact; returns the gold view."""
+    wh = _warehouse(spark, folder)
+    layers.load_silver(wh, tables.order_lines(spark, folder), tables.access_logs(spark, folder))
+    layers.publish_gold(wh)
+    arriving = spark.readStream.schema(schemas.EXTRACT_LINES).parquet(_stream_source(folder, "extract_lines"))
+    streams.start_published_fact_stream(wh, arriving, f"lines_{wh.run.run_id}", streams.access_log_lines).awaitTermination()
+    return spark.table("gold.fact_access_logs")
 
 
 def hourly_product_views_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming views per product name key and event hour, late rows included; each call adds newly arrived files."""
-    wh = _warehouse(spark)
-    target, checkpoint = _stream_paths(wh, "hourly_product_views", folder)
+    wh = _warehouse(spark, folder)
+    base = f"{wh.store.root}/streams/hourly_product_views/{_stream_name(wh, folder)}"
+    target, checkpoint = f"{base}/rows", f"{base}/checkpoint"
     query = streams.start_hourly_views_stream(spark, _stream_source(folder), target, checkpoint)
     query.awaitTermination()
     return streams.read_hourly_views(spark, target)
@@ -391,9 +426,10 @@ def fact_sales_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     s = _Silver(spark, folder, strict=True)
     month = F.floor(F.col("order_date_key") / 100).cast("int")
     rows = s.fact_sales.withColumn("order_month", month).hint("rebalance", "order_month")
-    s.wh.store.stage(rows, "silver", "fact_sales_by_month", s.stamp, s.group, ("order_month",))
-    s.publish_products()
-    written = s.wh.store.read("silver", "fact_sales_by_month")
+    path = s.wh.store.stage(rows, "silver", "fact_sales_by_month", s.stamp, ("order_month",))
+    months = s.wh.store.subfolders(path)
+    s.publish_products(**({"fact_sales_by_month": months} if months else {}))
+    written = spark.read.schema(rows.schema).parquet(path)
     return written.withColumn("order_month", F.col("order_month").cast("int"))
 
 
@@ -415,6 +451,50 @@ def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     return behaviour.customer_history(tables.order_lines(spark, folder))
 
 
+def sales_by_address_at_order_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and profit by where customers lived when they ordered."""
+    return behaviour.sales_by_address_at_order_time(tables.order_lines(spark, folder))
+
+
+def views_before_order(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each ordered product was viewed in the week before the order."""
+    return behaviour.views_before_order(tables.order_lines(spark, folder), tables.access_logs(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# Forecasts and deliveries
+# ---------------------------------------------------------------------------
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Units of every product in the three months from November 2017 on, from its order history."""
+    return forecasts.demand_forecast(tables.order_lines(spark, folder))
+
+
+def late_delivery_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each line ordered since July 2017 is to arrive late, learned from earlier orders."""
+    return forecasts.late_delivery_forecast(tables.order_lines(spark, folder))
+
+
+def order_line_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines that the next delivery adds, drops or changes, and in which columns."""
+    return deliveries.order_line_changes(tables.order_lines(spark, folder), tables.order_lines_next(spark, folder))
+
+
+def near_matching_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Viewed products that the next delivery sells under a slightly different name."""
+    return deliveries.near_matching_products(tables.order_lines_next(spark, folder), tables.access_logs(spark, folder))
+
+
+def reload_silver_stable_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Load silver from the delivered order lines, then from the next delivery, and show what became of each product's key."""
+    wh = _warehouse(spark, folder)
+    logs = tables.access_logs(spark, folder)
+    layers.load_silver(wh, tables.order_lines(spark, folder), logs)
+    before = wh.silver()
+    wh = _warehouse(spark, folder)
+    layers.load_silver(wh, tables.order_lines_next(spark, folder), logs)
+    return layers.key_changes(before, wh.silver())
+
+
 # ---------------------------------------------------------------------------
 # Gold views
 # ---------------------------------------------------------------------------

@@ -1,43 +1,34 @@
-"""Warehouse table storage with atomic replacement.
-
-Each table lives in ``{root}/{layer}/{name}/`` as a series of immutable Parquet
-versions ``v_<millis>_<run>_<n>``.  A load writes a new version next to the old
-ones; only after the write job has succeeded (and, for staged loads, after
-validation) does a ``_COMMITTED`` marker make it the current version.  Readers
-always resolve the newest committed version, so a reader sees either the old
-content or the new, never a mix or a partial copy, and a load that fails or
-stops simply leaves an uncommitted version behind.  Rerunning writes a fresh
-version; nothing is ever appended to a published version.
-
-Tables that belong together are staged as one group and published by a single
-marker file in the layer's ``_published`` folder: all of them change at once, or none.
-
-Committed versions are registered in the Spark catalog as ``layer.name``
-external tables, so SQL users and the gold views read them by name.
-
-The store lists and marks directories through the Hadoop ``FileSystem`` of the
-session, so the same code works on a local disk, HDFS or an object store.
-Older versions are left in place for time travel and audits; retention is a
-storage policy outside this library.
+"""Warehouse tables that change together.
+
+A load writes its rows to new folders, ``{root}/{layer}/{table}/{time}_{run}_{n}``, and never to
+folders that readers use.  Which folders make up each table is one small list.  Publishing
+writes the next list, so any number of tables change in one step: a reader sees all of them as before or all as
+after, and a load that fails or stops leaves only folders that no list names.
+
+SQL users read the same lists.  Every folder is a partition of an external table, and the
+view ``layer.table`` picks the partitions that the view ``tables.published`` names for it.  Replacing that one view
+switches all tables, and the gold views over them, at once.
+
+One load publishes at a time.  Folders of earlier lists stay, so the tables can be read as they were.
 """
 
 from __future__ import annotations
 
 import itertools
+import json
+import threading
 import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tidewater.operators.audit import RunStamp
 
-COMMIT_MARKER = "_COMMITTED"
-GROUP_MARK = ".group-"
-PUBLISHED_GROUPS = "_published"
 ROOT_SETTING = "spark.tidewater.warehouse.root"
+PUBLISHED = T.StructType().add("name", "string").add("schema", "string").add("folders", T.ArrayType(T.StringType()))
 
 _counter = itertools.count()
+_publishing = threading.RLock()
 
 
 def warehouse_root(spark: SparkSession, root: str | None = None) -> str:
@@ -50,136 +41,151 @@ def warehouse_root(spark: SparkSession, root: str | None = None) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tidewater"
 
 
-def new_group() -> str:
-    """A name for table versions that are to be published together."""
-    return uuid.uuid4().hex
+def _text(value: str) -> str:
+    """``value`` as a SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _schema(text: str) -> T.StructType:
+    return T.StructType.fromJson(json.loads(text))
 
 
 class TableStore:
-    """Versioned Parquet tables under one warehouse root."""
+    """The tables under one warehouse root."""
 
     def __init__(self, spark: SparkSession, root: str | None = None, register: bool = True):
         self.spark = spark
         self.root = warehouse_root(spark, root)
         self.register = register
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-
-    # -- paths -----------------------------------------------------------
-    def table_dir(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name}"
+        self._known: tuple[str, dict[str, tuple[str, list[str]]]] = ("", {})
 
-    def _fs(self, path: str):
-        p = self._Path(path)
-        return p, p.getFileSystem(self._conf)
+    # -- files -------------------------------------------------------------
+    def _status(self, path: str):
+        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.getFileStatus(p) if fs.exists(p) else None
 
     def modified(self, path: str) -> int:
         """When the file or folder at ``path`` was last changed, in milliseconds."""
-        p, fs = self._fs(path)
-        return fs.getFileStatus(p).getModificationTime()
-
-    def _is_committed(self, fs, version) -> bool:
-        """Whether a version has a marker of its own or belongs to a published group."""
-        group = version.getName().partition(GROUP_MARK)[2]
-        layer_dir = version.getParent().getParent()
-        return fs.exists(self._Path(version, COMMIT_MARKER)) or (
-            bool(group) and fs.exists(self._Path(layer_dir, f"{PUBLISHED_GROUPS}/{group}"))
-        )
-
-    def _versions(self, layer: str, name: str, committed: bool = True) -> list[str]:
-        p, fs = self._fs(self.table_dir(layer, name))
-        if not fs.exists(p):
+        return self._status(path).getModificationTime()
+
+    def subfolders(self, path: str) -> list[str]:
+        """The folders directly below ``path``, by name, without hidden ones."""
+        if self._status(path) is None:
             return []
-        out = []
-        for status in fs.listStatus(p):
-            child = status.getPath()
-            if not status.isDirectory() or not child.getName().startswith("v_"):
-                continue
-            if committed and not self._is_committed(fs, child):
-                continue
-            out.append(child.toString())
-        return sorted(out)
-
-    def current_path(self, layer: str, name: str) -> str | None:
-        versions = self._versions(layer, name)
-        return versions[-1] if versions else None
+        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        found = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+        names = [x.getPath().getName() for x in found if x.isDirectory()]
+        return [f"{path}/{name}" for name in sorted(names) if name[0] not in "._"]
+
+    # -- reading -----------------------------------------------------------
+    def published(self) -> dict[str, tuple[str, list[str]]]:
+        """Schema and folders of each published table, by ``layer.table``: the newest list that was written whole."""
+        for path in reversed(self.subfolders(f"{self.root}/published")):
+            if path == self._known[0]:
+                break
+            if self._status(f"{path}/_SUCCESS") is not None:
+                rows = self.spark.read.schema(PUBLISHED).json(path).collect()  # one row for each table
+                self._known = path, {r.name: (r.schema, list(r.folders)) for r in rows}
+                break
+        return self._known[1]
+
+    def folders(self, layer: str, name: str) -> list[str]:
+        """The folders that make up a table now; none for one that isn't published."""
+        return self.published().get(f"{layer}.{name}", ("", []))[1]
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.current_path(layer, name) is not None
+        return f"{layer}.{name}" in self.published()
 
-    # -- reading -----------------------------------------------------------
     def read(self, layer: str, name: str) -> DataFrame:
-        path = self.current_path(layer, name)
-        if path is None:
-            raise FileNotFoundError(f"no committed version of {layer}.{name} under {self.root}")
-        return self.spark.read.parquet(path)
+        return self.read_all(layer, [name])[name]
+
+    def read_all(self, layer: str, names: list[str]) -> dict[str, DataFrame]:
+        """Several tables of a layer, all as one load published them."""
+        published, out = self.published(), {}
+        for name in names:
+            if f"{layer}.{name}" not in published:
+                raise FileNotFoundError(f"{layer}.{name} is not published under {self.root}")
+            schema, folders = published[f"{layer}.{name}"]
+            out[name] = self.spark.read.schema(_schema(schema)).parquet(*folders)
+        return out
 
     # -- writing -----------------------------------------------------------
     def stage(
-        self, df: DataFrame, layer: str, name: str, run: RunStamp | None = None, group: str | None = None,
-        partition_by: tuple[str, ...] = (),
+        self, df: DataFrame, layer: str, name: str, run: RunStamp | None = None, partition_by: tuple[str, ...] = (), mark: str = ""
     ) -> str:
-        """Write ``df`` as a new, not yet visible version and return its path.
-
-        Versions staged with the same ``group`` (see :func:`new_group`) can be published together.
-        """
+        """Write ``df`` to a new folder that no reader knows yet, and return its path, which ends with ``mark``."""
         run = run or RunStamp()
-        version = f"v_{int(time.time() * 1000):013d}_{run.run_id}_{next(_counter):04d}"
-        path = f"{self.table_dir(layer, name)}/{version}{GROUP_MARK + group if group else ''}"
+        path = f"{self.root}/{layer}/{name}/{int(time.time() * 1000):013d}_{run.run_id}_{next(_counter):04d}{mark}"
         df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         return path
 
-    def commit(self, layer: str, name: str, path: str) -> None:
-        """Make a staged version the current one and point the catalog table at it."""
-        p, fs = self._fs(path)
-        fs.create(self._Path(p, COMMIT_MARKER), True).close()
-        if self.register:
-            self._register(layer, name, path)
+    def publish(self, tables: dict[str, str | list[str]], schemas: dict[str, T.StructType] | None = None) -> None:
+        """Make ``tables``, folders by ``layer.table``, current in one step; all other tables stay as they are.
 
-    def commit_group(self, layer: str, group: str, paths: dict[str, str]) -> None:
-        """Make all versions staged with ``group`` current by one marker file; ``paths`` has them by table name.
-
-        The catalog follows table by table; after a stop in between, :meth:`register_current` brings it up to date.
+        A table's schema is that of its folders, unless ``schemas`` has it.
         """
-        p, fs = self._fs(f"{self.root}/{layer}/{PUBLISHED_GROUPS}/{group}")
-        fs.create(p, True).close()
-        if self.register:
-            for name, path in paths.items():
-                self._register(layer, name, path)
+        with _publishing:
+            now = dict(self.published())
+            for name, folders in tables.items():
+                folders = [folders] if isinstance(folders, str) else folders
+                schema = (schemas or {}).get(name) or self.spark.read.parquet(*folders).schema
+                now[name] = (schema.json(), folders)
+            lists = self.subfolders(f"{self.root}/published")
+            following = int(lists[-1].rpartition("/")[2]) + 1 if lists else 0
+            rows = [(name, schema, folders) for name, (schema, folders) in now.items()]
+            self.spark.createDataFrame(rows, PUBLISHED).coalesce(1).write.json(f"{self.root}/published/{following:012d}")
+            if self.register:
+                self.attach()
 
     def write(self, df: DataFrame, layer: str, name: str, run: RunStamp | None = None) -> DataFrame:
         """Replace the table's whole content with ``df`` and return the new content read back."""
-        path = self.stage(df, layer, name, run)
-        self.commit(layer, name, path)
-        return self.spark.read.parquet(path)
-
-    def write_empty(self, schema: T.StructType, layer: str, name: str, run: RunStamp | None = None) -> DataFrame:
-        return self.write(self.spark.createDataFrame([], schema), layer, name, run)
+        self.publish({f"{layer}.{name}": self.stage(df, layer, name, run)})
+        return self.read(layer, name)
 
     def append(self, df: DataFrame, layer: str, name: str, part: str) -> str:
         """Add ``df`` as partition ``part`` of an append-only table (rerunning a part replaces only it)."""
-        path = f"{self.table_dir(layer, name)}/part={part}"
+        path = f"{self.root}/{layer}/{name}/part={part}"
         df.write.mode("overwrite").parquet(path)
         return path
 
     def read_appended(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.table_dir(layer, name))
-
-    def register_current(self, layer: str, name: str) -> str | None:
-        """Point the catalog table at the current committed version (for a fresh session)."""
-        path = self.current_path(layer, name)
-        if path is not None and self.register:
-            self._register(layer, name, path)
-        return path
+        return self.spark.read.parquet(f"{self.root}/{layer}/{name}")
 
     # -- catalog -----------------------------------------------------------
-    def _register(self, layer: str, name: str, path: str) -> None:
+    def attach(self) -> None:
+        """Let the session's catalog show this root's tables, as the last list has them."""
+        spark, published = self.spark, self.published()
+        for layer in ["tables", *{name.partition(".")[0] for name in published}]:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+        shown = {}
+        if spark.catalog.tableExists("tables.published"):
+            shown = {r.name: list(r.folders) for r in spark.table("tables.published").collect()}
+        views = []
+        for name, (schema, folders) in published.items():
+            fields = _schema(schema).fields
+            own = "tables." + name.replace(".", "_")
+            if shown.get(name) != folders and self._add_folders(own, fields, folders) or not spark.catalog.tableExists(name):
+                current = f"(SELECT folders FROM tables.published WHERE name = {_text(name)})"
+                listed = ", ".join(f"`{f.name}`" for f in fields)
+                views.append(f"CREATE OR REPLACE VIEW {name} AS SELECT {listed} FROM {own} WHERE array_contains({current}, folder)")
+        rows = ", ".join(f"({_text(n)}, array({', '.join(map(_text, folders))}))" for n, (_, folders) in published.items())
+        spark.sql(f"CREATE OR REPLACE VIEW tables.published AS SELECT * FROM VALUES {rows} AS t(name, folders)")
+        for view in views:
+            spark.sql(view)
+        for name in shown.keys() - published.keys():  # of another root, whose tables the catalog no longer shows
+            spark.sql(f"DROP VIEW IF EXISTS {name}")
+
+    def _add_folders(self, table: str, fields: list[T.StructField], folders: list[str]) -> bool:
+        """Make ``folders`` partitions of an external table; true if the table is new or had other columns."""
         spark = self.spark
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-        qualified = f"{layer}.{name}"
-        if spark.catalog.tableExists(qualified):
-            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
-            spark.sql(f"REFRESH TABLE {qualified}")
-        else:
-            spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+        columns = [(f.name, f.dataType) for f in fields]
+        new = not spark.catalog.tableExists(table) or [(f.name, f.dataType) for f in spark.table(table).schema[:-1]] != columns
+        if new:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")  # its files stay, as it is external
+            listed = ", ".join(f"`{name}` {kind.simpleString()}" for name, kind in columns)
+            place = _text(f"{self.root}/{table.partition('.')[2]}")
+            spark.sql(f"CREATE TABLE {table} ({listed}, folder string) USING parquet PARTITIONED BY (folder) LOCATION {place}")
+        parts = " ".join(f"PARTITION (folder={_text(x)}) LOCATION {_text(x)}" for x in folders)
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {parts}")
+        return new

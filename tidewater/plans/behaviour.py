@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions import name_key, trim_spaces
+from tidewater.functions import name_key, parse_wallclock, trim_spaces
 from tidewater.plans.silver import as_typed_logs, as_typed_orders, distinct_rows
 
 CUSTOMER_DETAILS = ["customer_segment", "customer_city", "customer_state", "customer_country", "customer_zipcode"]
@@ -105,3 +105,104 @@ def customer_history(orders: DataFrame) -> DataFrame:
             F.date_sub(following, 1).alias("valid_to"), following.isNull().alias("is_current"),
         )
     )
+
+
+def as_of(rows: DataFrame, versions: DataFrame, key: str, at: str, since: str) -> DataFrame:
+    """Each row of ``rows`` (``key``, ``at``) with the last of the ``versions`` that starts at or before it.
+
+    ``versions`` has ``key``, ``since`` and a struct column ``version``.  Both inputs are merged in order of time and the last
+    version is carried along.  Rows before the first version get NULL.
+    """
+    merged = rows.select(key, F.col(at), F.lit(None).cast(versions.schema["version"].dataType).alias("version")).unionByName(
+        versions.select(key, F.col(since).alias(at), "version")
+    )
+    in_order = Window.partitionBy(key).orderBy(at).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = merged.withColumn("is_row", F.col("version").isNull()).withColumn("version", F.last("version", ignorenulls=True).over(in_order))
+    return carried.where("is_row").drop("is_row")
+
+
+def sales_by_address_at_order_time(orders: DataFrame) -> DataFrame:
+    """Lines, orders, revenue and profit by order year and by where the customer lived then.
+
+    Only distinct days of each customer meet the versions of their address, however many lines a customer has.
+    """
+    key = F.col("order_date_key")
+    day = F.make_date(F.floor(key / 10000).cast("int"), F.floor(key / 100).cast("int") % 100, key % 100)
+    sales = (
+        as_typed_orders(orders)
+        .select("customer_id", day.alias("day"), "order_id", "sales_amount", "profit_per_order")
+        .groupBy("customer_id", "day", "order_id")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("sales_amount").alias("revenue"), F.sum("profit_per_order").alias("profit"))
+    )
+    address = ["customer_country", "customer_state", "customer_city"]
+    history = customer_history(orders).select("customer_id", "valid_from", F.struct(*address).alias("version"))
+    days = sales.select("customer_id", "day").where("customer_id IS NOT NULL AND day IS NOT NULL").distinct()
+    lived = as_of(days, history, "customer_id", "day", "valid_from").select("customer_id", "day", "version.*")
+    return (
+        sales.join(lived, ["customer_id", "day"], "left")
+        .groupBy(F.year("day").alias("order_year"), *address)
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.count_distinct("order_id").alias("orders"),
+            F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+            F.sum("profit").cast("decimal(28,2)").alias("profit"),
+        )
+    )
+
+
+def views_before_order(orders: DataFrame, logs: DataFrame, days: int = 7) -> DataFrame:
+    """For each order line, the views of its product in the ``days`` before the order, and the latest of them.
+
+    The views up to the order less those up to the start of the window give the number, so no line meets single views.
+    Running sums are kept for each product and day, and from day to day, so a product that everybody views
+    is spread over as many tasks as it has days.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+    def seconds(column: str):
+        return F.timestamp_diff("SECOND", epoch, parse_wallclock(column))
+
+    lines = (
+        orders.select("order_item_id", name_key("product_name").alias("product"), seconds("order_date").alias("ordered"))
+        .where(F.col("ordered").isNotNull())
+        .groupBy("order_item_id")
+        .agg(F.min(F.struct("ordered", "product")).alias("line"))
+        .select("order_item_id", "line.*")
+    )
+    ends = F.explode(F.array(F.struct(F.col("ordered").alias("at"), F.lit(1).alias("sign")), F.struct((F.col("ordered") - days * 86_400).alias("at"), F.lit(-1).alias("sign"))))
+    points = lines.select("product", "ordered").distinct().select("product", "ordered", ends.alias("end")).select("product", "ordered", "end.*")
+    views = (
+        logs.select(name_key("product").alias("product"), seconds("date").alias("at"))
+        .where(F.col("at").isNotNull())
+        .groupBy("product", "at")
+        .agg(F.count(F.lit(1)).alias("views"))
+    )
+    events = points.withColumn("views", F.lit(0)).unionByName(views, allowMissingColumns=True)
+    events = events.withColumn("day", F.floor(F.col("at") / 86_400)).withColumn("viewed", F.when(F.col("views") > 0, F.col("at")))
+    in_day = Window.partitionBy("product", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    earlier_days = Window.partitionBy("product").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = (
+        events.groupBy("product", "day")
+        .agg(F.sum("views").alias("views"), F.max("viewed").alias("viewed"))
+        .select(
+            "product", "day",
+            F.coalesce(F.sum("views").over(earlier_days), F.lit(0)).alias("views_before"), F.max("viewed").over(earlier_days).alias("viewed_before"),
+        )
+    )
+    counted = (
+        events.withColumn("views", F.coalesce(F.sum("views").over(in_day), F.lit(0)))
+        .withColumn("viewed", F.max("viewed").over(in_day))
+        .where(F.col("sign").isNotNull())
+        .join(by_day, ["product", "day"])
+        .groupBy("product", "ordered")
+        .agg(
+            F.sum(F.col("sign") * (F.col("views") + F.col("views_before"))).alias("views"),
+            F.max(F.when(F.col("sign") == 1, F.coalesce("viewed", "viewed_before"))).alias("last_view"),
+        )
+    )
+    return lines.join(counted, ["product", "ordered"], "left").select(
+        "order_item_id",
+        F.timestamp_add("SECOND", F.col("ordered"), epoch).alias("order_time"),
+        F.coalesce("views", F.lit(0)).alias("views"),
+        F.when(F.col("views") > 0, F.timestamp_add("SECOND", F.col("last_view"), epoch)).alias("last_view"),
+    )

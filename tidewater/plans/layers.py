@@ -1,14 +1,14 @@
 """Layer jobs: load bronze, load silver, check, publish gold, refresh reports.
 
-A :class:`Warehouse` bundles the session, the versioned table store, the run's
-load stamp and its audit trail.  Every job writes through the store, so each
-table is replaced atomically and a rerun after a failure or a stop gives the
-same tables instead of appended copies.
+A :class:`Warehouse` bundles the session, the table store, the run's load stamp and its
+audit trail.  Every job writes through the store and publishes all its tables in one step, so a
+rerun after a failure or a stop gives the same tables instead of appended copies.
 
 Silver is staged and validated as a whole before any table is published: if a
 dimension key repeats, a product name key matches two products, or a declared
 constraint is broken, nothing is published and the previous silver tables stay
-as they were.  The six tables are then published at once.
+as they were.  The six tables are then published at once, together with the list of product
+keys, in which every product ever loaded keeps its key.
 """
 
 from __future__ import annotations
@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater import schemas
+from tidewater.functions import name_key
 from tidewater.operators.audit import AuditTrail, RunStamp
 from tidewater.operators.contract import ContractViolation, enforce, table_contract
 from tidewater.operators.joins import broadcast_if_small, lookup_join
 from tidewater.operators.keys import surrogate_key
-from tidewater.operators.store import TableStore, new_group
+from tidewater.operators.store import TableStore
 from tidewater.plans import gold as gold_layer
 from tidewater.plans import quality, reports, silver
 from tidewater.sources import extracts
@@ -66,17 +67,23 @@ class Warehouse:
     def open(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
         return cls(spark, TableStore(spark, root))
 
-    def stage_counted(self, df: DataFrame, layer: str, name: str, group: str | None = None) -> tuple[str, int]:
-        """Stage ``df`` as a new version, counting its rows during the write (no second pass)."""
+    def stage_counted(self, df: DataFrame, layer: str, name: str) -> tuple[str, int]:
+        """Write ``df`` to a new folder, counting its rows during the write (no second pass)."""
         obs = Observation(f"tw_rows_{next(_observations)}")
-        path = self.store.stage(df.observe(obs, F.count(F.lit(1)).alias("rows")), layer, name, self.run, group)
+        path = self.store.stage(df.observe(obs, F.count(F.lit(1)).alias("rows")), layer, name, self.run)
         return path, int(obs.get["rows"])
 
     def write_counted(self, df: DataFrame, layer: str, name: str) -> tuple[str, int]:
         path, rows = self.stage_counted(df, layer, name)
-        self.store.commit(layer, name, path)
+        self.store.publish({f"{layer}.{name}": path})
         return path, rows
 
+    def product_keys(self) -> DataFrame:
+        """The keys of all products ever loaded."""
+        if self.store.exists("silver", "product_keys"):
+            return self.store.read("silver", "product_keys")
+        return self.spark.createDataFrame([], silver.PRODUCT_KEYS)
+
     def flush_audit(self) -> None:
         """Append this run's audit records to the audit table (rerunning a run replaces its part)."""
         if self.audit.records:
@@ -84,7 +91,7 @@ class Warehouse:
 
     def silver(self) -> dict[str, DataFrame]:
         """The published silver tables."""
-        return {name: self.store.read("silver", name) for name in schemas.SILVER_TABLES}
+        return self.store.read_all("silver", schemas.SILVER_TABLES)
 
     def gold(self) -> gold_layer.Gold:
         return gold_layer.Gold.from_silver(self.silver())
@@ -129,25 +136,31 @@ def load_bronze(wh: Warehouse, extract_lines: DataFrame, dictionary_lines: DataF
 
     The registry's specs choose each source's files (by file pattern), field
     separator, first data row and line ending; an inactive spec is registered
-    but not loaded.  Malformed lines go to the quarantine table.  Returns one
-    row per destination with the rows loaded and the data lines rejected.
+    but not loaded.  Malformed lines go to the quarantine table.  All tables are
+    published at once.  Returns one row per destination with the rows loaded and the
+    data lines rejected.
     """
     registry = source_registry(specs, wh.run)
     spec_list = read_specs(registry)
     rejects: list[DataFrame] = []
     tasks: dict[str, Callable[[], tuple[int, object]]] = {}
+    staged: dict[str, str] = {}
+
+    def stage(rows: DataFrame, destination: str) -> int:
+        staged[destination], n = wh.stage_counted(rows, *destination.split("."))
+        return n
 
     def load_layouts(spec, layouts) -> tuple[int, object]:
         """Load all feeds of one destination together, as each load replaces the table."""
         with wh.audit.step("bronze", spec.destination_table) as step:
             rows = reduce(DataFrame.unionByName, [extracts.ingest_raw_rows(extract_lines, x) for x in layouts])
-            _, step.rows = wh.write_counted(rows, spec.destination_schema, spec.destination_table)
+            step.rows = stage(rows, spec.destination)
         return step.rows, None
 
     def load_dictionary(spec) -> tuple[int, object]:
         with wh.audit.step("bronze", spec.destination_table) as step:
             loaded = extracts.ingest_field_dictionary(dictionary_lines, spec.first_row)
-            _, step.rows = wh.write_counted(loaded, spec.destination_schema, spec.destination_table)
+            step.rows = stage(loaded, spec.destination)
         data_lines = dictionary_lines.where(F.col("line_no") >= spec.first_row).count()
         return step.rows, data_lines - step.rows
 
@@ -169,16 +182,17 @@ def load_bronze(wh: Warehouse, extract_lines: DataFrame, dictionary_lines: DataF
         quarantine = rejects[0]
         for r in rejects[1:]:
             quarantine = quarantine.unionByName(r)
-        tasks["quarantine"] = lambda: (wh.write_counted(quarantine, *QUARANTINE)[1], None)
+        tasks["quarantine"] = lambda: (stage(quarantine, ".".join(QUARANTINE)), None)
 
     def load_registry() -> tuple[int, object]:
         with wh.audit.step("bronze", "source_metadata") as step:
-            _, step.rows = wh.write_counted(registry, "etl", "source_metadata")
+            step.rows = stage(registry, REGISTRY_DESTINATION)
         return step.rows, 0
 
     tasks[REGISTRY_DESTINATION] = load_registry
     try:
         done = run_concurrently(tasks)
+        wh.store.publish(staged)
     finally:
         wh.flush_audit()
     results = []
@@ -204,11 +218,17 @@ class RepeatedProductNameKey(RuntimeError):
     """Two product rows share a name key, so fact rows would be multiplied."""
 
 
-def refuse_repeated_names(wh: Warehouse, products: DataFrame) -> None:
-    """Raise if products share a name key; all such keys are in table etl.product_name_conflicts."""
-    _, conflicts = wh.write_counted(quality.dq_product_name_conflicts(products), "etl", "product_name_conflicts")
+def refuse_repeated_names(wh: Warehouse, products: DataFrame) -> dict[str, str]:
+    """Raise if products share a name key; all such keys are in table etl.product_name_conflicts.
+
+    Without any, returns the folder of that table, now empty, to be published with the products.
+    """
+    path, conflicts = wh.stage_counted(quality.dq_product_name_conflicts(products), "etl", "product_name_conflicts")
+    none = {"etl.product_name_conflicts": path}
     if conflicts:
+        wh.store.publish(none)
         raise RepeatedProductNameKey(f"{conflicts} product name keys on several products, see etl.product_name_conflicts")
+    return none
 
 
 def load_silver(
@@ -220,45 +240,56 @@ def load_silver(
 ) -> DataFrame:
     """Rebuild the four dimensions and two facts; validate all six before publishing any.
 
-    The product dimension is staged first and read back, so both facts use the
-    keys of this run's dimension.  On any failure nothing is published, the
+    The product dimension is staged first and read back, so both facts use its keys.  Products
+    loaded before keep their keys.  On any failure nothing is published, the
     error is recorded in the audit trail and raised.  The six tables are published
-    as one group, so a stop at any point leaves either all old ones or all new ones.
+    in one step, so a stop at any point leaves either all old ones or all new ones.
     """
     staged: dict[str, tuple[str, int]] = {}
-    group = new_group()
 
     def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         with wh.audit.step("silver", name) as step:
-            path, step.rows = wh.stage_counted(build(), "silver", name, group)
+            path, step.rows = wh.stage_counted(build(), "silver", name)
         staged[name] = (path, step.rows)
         return wh.spark.read.parquet(path)
 
+    keys: dict[str, str] = {}
+
+    def products() -> DataFrame:
+        rows = silver.product_rows(orders, logs).persist()
+        try:
+            keys["silver.product_keys"] = wh.store.stage(silver.product_keys(rows, wh.product_keys()), "silver", "product_keys", wh.run)
+            return stage(
+                "dim_product",
+                lambda: silver.with_product_keys(rows, wh.spark.read.parquet(keys["silver.product_keys"]), wh.run),
+            )
+        finally:
+            rows.unpersist()
+
     try:
         dims = run_concurrently(
             {
                 "dim_department": lambda: stage("dim_department", lambda: silver.dim_department(orders, wh.run)),
                 "dim_customer": lambda: stage("dim_customer", lambda: silver.dim_customer(orders, wh.run)),
-                "dim_product": lambda: stage("dim_product", lambda: silver.dim_product(orders, logs, wh.run)),
+                "dim_product": products,
                 "dim_date": lambda: stage(
                     "dim_date", lambda: silver.dim_date(wh.spark, calendar_start, calendar_end)
                 ),
             }
         )
-        products = dims["dim_product"]
         with wh.audit.step("silver", "validate_product_names"):
-            refuse_repeated_names(wh, products)
+            conflicts = refuse_repeated_names(wh, dims["dim_product"])
         run_concurrently(
             {
-                "fact_sales": lambda: stage("fact_sales", lambda: silver.fact_sales(orders, products, wh.run)),
+                "fact_sales": lambda: stage("fact_sales", lambda: silver.fact_sales(orders, dims["dim_product"], wh.run)),
                 "fact_access_log": lambda: stage(
-                    "fact_access_log", lambda: silver.fact_access_log(logs, products, wh.run)
+                    "fact_access_log", lambda: silver.fact_access_log(logs, dims["dim_product"], wh.run)
                 ),
             }
         )
         with wh.audit.step("silver", "validate_contract"):
             enforce(table_contract({n: wh.spark.read.parquet(p) for n, (p, _) in staged.items()}))
-        wh.store.commit_group("silver", group, {name: path for name, (path, _) in staged.items()})
+        wh.store.publish({f"silver.{name}": path for name, (path, _) in staged.items()} | keys | conflicts)
     finally:
         wh.flush_audit()
     return wh.spark.createDataFrame(
@@ -266,6 +297,23 @@ def load_silver(
     )
 
 
+def key_changes(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Each product of two silver loads with its key in both, and the facts that refer to it after the second."""
+    name = name_key("product_name").alias("name_key")
+    old = before["dim_product"].select(name, F.col("product_key").alias("key_before"))
+    new = after["dim_product"].select(name, F.col("product_key").alias("key_after"), "is_in_catalog")
+    used = {
+        column: after[table].groupBy("product_key").agg(F.count("*").alias(column))
+        for column, table in (("sales_lines", "fact_sales"), ("views", "fact_access_log"))
+    }
+    rows = old.join(new, "name_key", "full").withColumn("product_key", F.coalesce("key_after", "key_before"))
+    for counts in used.values():
+        rows = rows.join(counts, "product_key", "left")
+    return rows.select(
+        "name_key", "product_key", "key_before", "is_in_catalog", *[F.coalesce(c, F.lit(0)).alias(c) for c in used]
+    )
+
+
 def load_audit(wh: Warehouse) -> DataFrame:
     """This run's audit rows, one per load step and per validation that failed."""
     return (
@@ -290,8 +338,7 @@ GOLD_RESULT = T.StructType(
 
 def publish_gold(wh: Warehouse) -> DataFrame:
     """Create or replace the six gold views over the current silver tables."""
-    for name in schemas.SILVER_TABLES:
-        wh.store.register_current("silver", name)
+    wh.store.attach()
     views = gold_layer.create_gold_views(wh.spark)
     rows = []
     for view in views:
@@ -312,10 +359,9 @@ LAYERS_RESULT = T.StructType(
 
 def create_layers(wh: Warehouse) -> DataFrame:
     """Create the bronze, etl, silver and gold namespaces, empty tables and the gold views."""
-    rows = []
-    for (layer, name), schema in schemas.TABLES.items():
-        wh.store.write_empty(schema, layer, name, wh.run)
-        rows.append((layer, name, "table", len(wh.spark.table(f"{layer}.{name}").columns)))
+    empty = {".".join(table): wh.spark.createDataFrame([], schema) for table, schema in schemas.TABLES.items()}
+    wh.store.publish({name: wh.store.stage(df, *name.split("."), wh.run) for name, df in empty.items()})
+    rows = [(*name.split("."), "table", len(wh.spark.table(name).columns)) for name in empty]
     for view in gold_layer.create_gold_views(wh.spark):
         rows.append(("gold", view.name, "view", len(wh.spark.table(f"gold.{view.name}").columns)))
     return wh.spark.createDataFrame(rows, LAYERS_RESULT)
@@ -334,18 +380,21 @@ DASHBOARD_RESULT = T.StructType(
 
 
 def dashboard_refresh(wh: Warehouse, gold: gold_layer.Gold | None = None) -> DataFrame:
-    """Recompute every report table behind the dashboard from gold and publish each one."""
+    """Recompute every report table behind the dashboard from gold and publish them in one step."""
     gold = gold or wh.gold()
 
+    staged: dict[str, str] = {}
+
     def refresh(name: str, build) -> int:
         with wh.audit.step("reports", name) as step:
-            _, step.rows = wh.write_counted(build(gold), "reports", name)
+            staged[f"reports.{name}"], step.rows = wh.stage_counted(build(gold), "reports", name)
         return step.rows
 
     try:
         written = run_concurrently(
             {name: (lambda name=name, build=build: refresh(name, build)) for name, build in reports.REPORTS.items()}
         )
+        wh.store.publish(staged)
     finally:
         wh.flush_audit()
     rows = [(name, written[name]) for name in reports.REPORTS]
@@ -446,13 +495,26 @@ def merge_new_order_lines(
 
 
 def incremental_order_load(wh: Warehouse, new_order_lines: DataFrame) -> DataFrame:
-    """Merge new order lines into the published sales fact and publish the result."""
-    current = wh.store.read("silver", "fact_sales")
-    products = broadcast_if_small(wh.store.read("silver", "dim_product"))
-    merged = merge_new_order_lines(current, new_order_lines, products, wh.run)
-    with wh.audit.step("silver", "fact_sales_merge") as step:
-        _, step.rows = wh.write_counted(merged, "silver", "fact_sales")
-    wh.flush_audit()
+    """Merge new order lines into the published sales fact, products that are new among them into their dimension.
+
+    Both tables and the product keys change in one step.  The other tables stay as they are.
+    """
+    current = wh.store.read_all("silver", ["fact_sales", "dim_product", "product_keys"])
+    known = current["dim_product"]
+    sold = silver.catalog_products(new_order_lines).withColumn("name_key", name_key("product_name"))
+    new = sold.join(known.select(name_key("product_name").alias("name_key")), "name_key", "left_anti").withColumn("copy", F.lit(1))
+    try:
+        with wh.audit.step("silver", "dim_product_merge") as step:
+            keys = wh.store.stage(silver.product_keys(new, current["product_keys"]), "silver", "product_keys", wh.run)
+            merged = known.unionByName(silver.with_product_keys(new, wh.spark.read.parquet(keys), wh.run))
+            products, step.rows = wh.stage_counted(merged, "silver", "dim_product")
+            conflicts = refuse_repeated_names(wh, wh.spark.read.parquet(products))
+        with wh.audit.step("silver", "fact_sales_merge") as step:
+            merged = merge_new_order_lines(current["fact_sales"], new_order_lines, wh.spark.read.parquet(products), wh.run)
+            sales, step.rows = wh.stage_counted(merged, "silver", "fact_sales")
+        wh.store.publish({"silver.product_keys": keys, "silver.dim_product": products, "silver.fact_sales": sales} | conflicts)
+    finally:
+        wh.flush_audit()
     return wh.store.read("silver", "fact_sales")
 
 

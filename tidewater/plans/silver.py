@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import (
@@ -365,13 +365,50 @@ def log_only_products(logs: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def dim_product(orders: DataFrame, logs: DataFrame, stamp: RunStamp) -> DataFrame:
-    """Catalog products plus log-only products, each with a generated ``product_key``."""
+def product_rows(orders: DataFrame, logs: DataFrame) -> DataFrame:
+    """Catalog products plus log-only products, each with what its key hangs on: the name key and a number among equal ones.
+
+    A load refuses products with equal name keys; only checks see numbers above 1.
+    """
     products = catalog_products(orders).unionByName(log_only_products(logs, orders))
-    keyed = surrogate_key(products, "product_key", key_type="int")
+    alike = Window.partitionBy("name_key").orderBy(*[F.col(c).asc_nulls_first() for c in products.columns])
+    return products.withColumn("name_key", name_key("product_name")).withColumn("copy", F.row_number().over(alike))
+
+
+PRODUCT_KEYS = "name_key string, copy int, product_key int"
+
+
+def _same_product(a: DataFrame, b: DataFrame) -> Column:
+    return a["name_key"].eqNullSafe(b["name_key"]) & (a["copy"] == b["copy"])
+
+
+def product_keys(products: DataFrame, known: DataFrame) -> DataFrame:
+    """The keys of all products ever loaded: ``known`` ones as they are, new ``products`` numbered after them.
+
+    A product keeps its key when it leaves the catalog, returns, or is sold after it was only viewed.
+    """
+    new = products.select("name_key", "copy")
+    new = new.join(known, _same_product(new, known), "left_anti")
+    last = known.agg(F.coalesce(F.max("product_key"), F.lit(0))).scalar()
+    numbered = surrogate_key(new, "number", key_type="int")
+    return known.unionByName(numbered.select("name_key", "copy", (F.col("number") + last).cast("int").alias("product_key")))
+
+
+def with_product_keys(products: DataFrame, keys: DataFrame, stamp: RunStamp) -> DataFrame:
+    """The product dimension: ``products`` with their keys from :func:`product_keys`."""
+    columns = [c for c in products.columns if c not in ("name_key", "copy")]
+    keyed = products.join(keys, _same_product(products, keys)).select(keys["product_key"], *[products[c] for c in columns])
     return audit_columns(keyed, stamp)
 
 
+def dim_product(orders: DataFrame, logs: DataFrame, stamp: RunStamp, known: DataFrame | None = None) -> DataFrame:
+    """Catalog products plus log-only products with a generated ``product_key``, that of ``known`` products unchanged."""
+    products = product_rows(orders, logs)
+    if known is None:
+        known = orders.sparkSession.createDataFrame([], PRODUCT_KEYS)
+    return with_product_keys(products, product_keys(products, known), stamp)
+
+
 # ---------------------------------------------------------------------------
 # Calendar
 # ---------------------------------------------------------------------------

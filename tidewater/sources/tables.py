@@ -21,6 +21,11 @@ def order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, "order_lines", schemas.ORDER_LINES)
 
 
+def order_lines_next(spark: SparkSession, folder: str) -> DataFrame:
+    """The full delivery of the order lines that follows ``order_lines``."""
+    return _read(spark, folder, "order_lines_next", schemas.ORDER_LINES)
+
+
 def access_logs(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, "access_logs", schemas.ACCESS_LOGS)
 

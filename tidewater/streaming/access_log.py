@@ -1,23 +1,20 @@
-"""Structured Streaming jobs over arriving access-log files.
-
-Both jobs read landed Parquet files of raw page views as a file stream, keep
-their progress in a checkpoint folder, and write through ``foreachBatch`` into
-one folder per micro-batch (``batch_id=N``).  A micro-batch that is replayed
-after a stop or a lost executor rewrites exactly its own folder, so the output
-is exactly-once across restarts without a transactional table format.
-
-* :func:`start_fact_access_log_stream` cleans each view exactly as the batch
-  fact does, looks up product keys in the latest product dimension and appends
-  to the page-view fact, giving each row a unique ``log_id`` after the ids of
-  earlier batches.
+"""Structured Streaming jobs over arriving page views.
+
+* :func:`start_published_fact_stream` cleans each view exactly as the batch fact does, looks up its product in
+  the published dimension, and appends it to the published page-view fact, where gold shows it beside the loaded ones.
 * :func:`start_hourly_views_stream` counts views per product name key and hour
   of event time with a 3-day watermark, so rows up to 3 days late still count;
-  each batch writes the groups it changed, and :func:`read_hourly_views` keeps
+  each batch writes the groups it changed to a folder of its own (``batch_id=N``), and :func:`read_hourly_views` keeps
   the latest count per group.
+
+Both keep their progress in a checkpoint folder.  A batch that is repeated after a stop or a lost
+executor replaces itself, so no view is lost or counted twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,9 +23,9 @@ from tidewater import schemas
 from tidewater.functions import name_key, parse_wallclock
 from tidewater.operators.audit import RunStamp
 from tidewater.operators.keys import surrogate_key
-from tidewater.plans.silver import FACT_ACCESS_LOG_COLUMNS, access_log_with_products
-
-OFFSETS_FOLDER = "_batch_offsets"
+from tidewater.plans.layers import Warehouse
+from tidewater.plans.silver import access_log_with_products
+from tidewater.sources import extracts
 
 
 def _epoch() -> Column:
@@ -54,66 +51,59 @@ def access_log_stream(spark: SparkSession, source: str, max_files_per_trigger: i
 
 
 # ---------------------------------------------------------------------------
-# Page-view fact, appended per micro-batch
+# Page views, appended to the published fact batch by batch
 # ---------------------------------------------------------------------------
-def _previous_max_id(spark: SparkSession, target: str, batch_id: int, start_after: int) -> int:
-    """Largest log id written by batches before ``batch_id`` (their offsets are tiny side records)."""
-    if batch_id == 0:
-        return start_after
-    offsets = spark.read.parquet(f"{target}/{OFFSETS_FOLDER}")
-    row = offsets.where(F.col("batch_id") < batch_id).agg(F.max("max_log_id")).first()
-    return int(row[0]) if row and row[0] is not None else start_after
+# Ids of loaded views lie below; each later batch has a range of this size for its own.
+IDS_OF_A_BATCH = 1 << 42
 
 
-def fact_access_log_batch_writer(target: str, dim_product: DataFrame, start_after: int = 0):
-    """A ``foreachBatch`` function appending cleaned page views to ``target``, idempotent per batch."""
+def access_log_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Page views and rejected lines among arriving lines of access-log extract files."""
+    return extracts.ingest_access_log_csv(lines), extracts.ingest_rejects(lines, [extracts.ACCESS_LOG_LAYOUT])
+
+
+def published_fact_writer(wh: Warehouse, stream: str, split: Callable[[DataFrame], tuple[DataFrame, DataFrame | None]]):
+    """A ``foreachBatch`` function that appends arriving page views to ``silver.fact_access_log``.
+
+    ``split`` turns a batch into raw page views and, if it can have any, rejected lines, which go to
+    ``etl.access_log_rejects``.  A batch is written to folders that no reader knows and then published in one step, under
+    a name made of the ``stream`` and the batch.  A batch that is repeated after a stop finds its name published
+    and adds nothing, or writes its rows anew.  Products that the published dimension lacks get no key.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        base = _previous_max_id(spark, target, batch_id, start_after)
-        stamp = RunStamp()
-        rows = access_log_with_products(batch, dim_product)
-        keyed = surrogate_key(rows, "log_id").withColumn("log_id", F.col("log_id") + F.lit(base))
-        out = keyed.select("log_id", *FACT_ACCESS_LOG_COLUMNS, stamp.column().alias("dwh_create_date"))
-        out.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
-        written = spark.read.parquet(f"{target}/batch_id={batch_id}")
-        summary = written.agg(F.max("log_id").alias("max_log_id"))
-        summary.select(F.coalesce("max_log_id", F.lit(base)).alias("max_log_id")).write.mode("overwrite").parquet(
-            f"{target}/{OFFSETS_FOLDER}/batch_id={batch_id}"
-        )
+        mark = f"_{stream}_batch{batch_id}"
+        loaded = wh.store.folders("silver", "fact_access_log")
+        if any(folder.endswith(mark) for folder in loaded):
+            return
+        views, rejects = split(batch)
+        facts = access_log_with_products(views, wh.store.read("silver", "dim_product"))
+        ids = F.col("log_id") + IDS_OF_A_BATCH * len(loaded)
+        rows = surrogate_key(facts, "log_id").withColumn("log_id", ids).withColumn("dwh_create_date", RunStamp().column())
+        added = {"silver.fact_access_log": [*loaded, wh.store.stage(rows, "silver", "fact_access_log", mark=mark)]}
+        if rejects is not None:
+            before = wh.store.folders("etl", "access_log_rejects")
+            added["etl.access_log_rejects"] = [*before, wh.store.stage(rejects, "etl", "access_log_rejects", mark=mark)]
+        wh.store.publish(added)
 
     return write
 
 
-def start_fact_access_log_stream(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    checkpoint: str,
-    dim_product: DataFrame,
-    start_after: int = 0,
-    available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+def start_published_fact_stream(
+    wh: Warehouse, arriving: DataFrame, stream: str, split: Callable, available_now: bool = True
 ) -> StreamingQuery:
-    """Start appending arriving page views to the fact folder ``target``.
+    """Start appending ``arriving`` rows, a streaming DataFrame, to the published page-view fact.
 
-    ``start_after`` is the largest ``log_id`` already in the fact (ids continue
-    after it).  With ``available_now`` the query processes what has arrived and
-    stops; otherwise it keeps running.
+    The checkpoint is kept under the warehouse root by the name of the ``stream``, so a stream goes on where it stopped.
+    With ``available_now`` the query processes what has arrived and stops; otherwise it keeps running.
     """
-    stream = access_log_stream(spark, source, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(fact_access_log_batch_writer(target, dim_product, start_after)).option(
-        "checkpointLocation", checkpoint
+    writer = arriving.writeStream.foreachBatch(published_fact_writer(wh, stream, split)).option(
+        "checkpointLocation", f"{wh.store.root}/streams/{stream}"
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_fact_access_log_stream(spark: SparkSession, target: str) -> DataFrame:
-    """The rows the stream has appended so far, in fact column order."""
-    return spark.read.parquet(target).select("log_id", *FACT_ACCESS_LOG_COLUMNS, "dwh_create_date")
-
-
 # ---------------------------------------------------------------------------
 # Hourly product views with late data
 # ---------------------------------------------------------------------------
