@@ -1,6 +1,7 @@
 """Visits, baskets and customer versions against plain computations over the same rows."""
 
 import datetime as dt
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -92,3 +93,36 @@ def test_sales_by_month_hold_every_line_and_skip_other_months(spark, small):
     march = by_month.where("order_month = 201703")
     assert march.count() == fact.where("order_date_key DIV 100 = 201703").count()
     assert all("order_month=201703" in f for f in march.select("_metadata.file_path").distinct().toPandas()["file_path"])
+
+
+def test_views_before_orders_equal_brute_force(spark):
+    rng = random.Random(3)
+
+    def moment():
+        return dt.datetime(2017, 6, 1) + dt.timedelta(minutes=30 * rng.randrange(900))
+
+    def text(t):
+        return f"{t.month}/{t.day}/{t.year} {t.hour}:{t.minute:02d}"
+
+    seen = [(rng.choice(["tent", "rope"]), moment()) for _ in range(300)]
+    bought = [(str(i), rng.choice(["tent", "rope", "axe"]), moment()) for i in range(60)]
+    lines = [{"order_item_id": i, "product_name": p.title() + " ", "order_date": text(t)} for i, p, t in bought]
+    views = [{"product": p.upper(), "date": text(t)} for p, t in seen] + [{"date": None}]
+    found = behaviour.views_before_order(orders(spark, *lines, lines[0], {"order_date": "none"}), logs(spark, *views), days=2)
+    wanted = set()
+    for i, product, t in bought:
+        own = [v for p, v in seen if p == product and t - dt.timedelta(days=2) <= v < t]
+        wanted.add((i, t, len(own), max(own, default=None)))
+    assert {tuple(r) for r in found.collect()} == wanted
+
+
+def test_sales_stay_where_the_customer_lived(spark):
+    moved = [
+        {"order_date": "1/1/2016", "customer_city": "A", "sales": "10"}, {"order_date": "5/1/2016", "customer_city": "B", "sales": "20"},
+        {"order_date": "5/1/2016", "customer_city": "C", "sales": "1"}, {"order_date": "6/1/2017", "customer_city": "A", "sales": "x"},
+        {"order_date": None, "sales": "5"}, {"order_date": "7/1/2017", "customer_id": "?", "sales": "7"},
+    ]
+    found = behaviour.sales_by_address_at_order_time(orders(spark, *moved, moved[0]))
+    rows = {(r.order_year, r.customer_city): (r.lines, r.orders, None if r.revenue is None else float(r.revenue)) for r in found.collect()}
+    # On the day with two cities the one that sorts first counts for both lines.
+    assert rows == {(2016, "A"): (2, 1, 20), (2016, "B"): (2, 1, 21), (2017, "A"): (1, 1, None), (None, None): (1, 1, 5), (2017, None): (1, 1, 7)}

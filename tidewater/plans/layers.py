@@ -33,7 +33,7 @@ from tidewater.operators.keys import surrogate_key
 from tidewater.operators.store import TableStore
 from tidewater.plans import gold as gold_layer
 from tidewater.plans import quality, reports, silver
-from tidewater.sources import extracts
+from tidewater.sources import extracts, landed_files
 from tidewater.sources.registry import read_specs, source_registry
 
 _observations = itertools.count()
@@ -206,6 +206,43 @@ def load_bronze(wh: Warehouse, extract_lines: DataFrame, dictionary_lines: DataF
     return wh.spark.createDataFrame(rows, BRONZE_RESULT)
 
 
+def load_bronze_files(wh: Warehouse, folder: str, specs: DataFrame) -> DataFrame:
+    """:func:`load_bronze` from the files in ``folder`` that match the patterns of active sources.
+
+    Returns one row per file: its destination, the data lines loaded and rejected, and the number of the first rejected
+    line.  Every file belongs to the first source whose pattern takes it.
+    """
+    spark = wh.spark
+    active = [s for s in read_specs(source_registry(specs, wh.run)) if s.is_active]
+    extract_lines = spark.createDataFrame([], schemas.EXTRACT_LINES)
+    dictionary_lines = spark.createDataFrame([], schemas.EXTRACT_LINES)
+    files, rejects = [], []
+    for spec in active:
+        starts = spark.read.parquet(wh.store.stage(landed_files.split_starts(spark, folder, spec), "etl", "split_starts", wh.run))
+        lines = landed_files.numbered_lines(spark, folder, spec, starts)
+        data_lines = lines.where(F.col("line_no") >= spec.first_row).groupBy("file_name").agg(F.count("*").alias("data_lines"))
+        named = starts.select("file_name").distinct().join(data_lines, "file_name", "left")
+        files.append(named.withColumns({"destination": F.lit(spec.destination), "source_id": F.lit(spec.source_id)}))
+        if spec.destination == DICTIONARY_DESTINATION:
+            dictionary_lines = dictionary_lines.unionByName(lines)
+            rejects.append(extracts.dictionary_rejects(lines, spec.first_row).select("file_name", "line_no"))
+        elif spec.destination in BRONZE_LAYOUT_COLUMNS:
+            extract_lines = extract_lines.unionByName(lines)
+    load_bronze(wh, extract_lines, dictionary_lines, specs)
+    rejects.append(wh.store.read(*QUARANTINE).select("file_name", "line_no"))
+    rejected = (
+        reduce(DataFrame.unionByName, rejects)
+        .groupBy("file_name")
+        .agg(F.count("*").alias("rows_rejected"), F.min("line_no").alias("first_rejected_line"))
+    )
+    first = reduce(DataFrame.unionByName, files).groupBy("file_name").agg(F.min_by(F.struct("destination", "data_lines"), "source_id").alias("f"))
+    bad = F.coalesce("rows_rejected", F.lit(0))
+    return first.join(rejected, "file_name", "left").select(
+        "file_name", "f.destination", (F.coalesce("f.data_lines", F.lit(0)) - bad).alias("rows_loaded"), bad.alias("rows_rejected"),
+        "first_rejected_line",
+    )
+
+
 # ---------------------------------------------------------------------------
 # Silver
 # ---------------------------------------------------------------------------
