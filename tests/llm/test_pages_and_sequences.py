@@ -2,12 +2,14 @@
 
 import hashlib
 import os
+import time
 from base64 import b32encode
+from itertools import product
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from tidewater.llm.main_text import page_blocks, with_main_text
+from tidewater.llm.main_text import page_blocks, source_side, with_main_text
 from tidewater.llm.packing import pack, pack_documents
 from tidewater.llm.tokens import token_bytes
 from tidewater.llm.warc import read_archives, write_archives
@@ -28,6 +30,49 @@ def test_main_text_leaves_boilerplate_out(spark):
     assert page_blocks("<article>x</article>") == [("x", True)]
 
 
+def content(html):
+    return [text for text, kept in page_blocks(html) if kept]
+
+
+def test_main_text_of_pages_as_themes_write_them():
+    text = "The river rose by two metres in a single night, and the old mill had to be left to the water."
+    article = f'<article class="post"><div class="entry-header"><h1>Flood</h1></div><p>{text}</p></article>'
+    side = '<div class="sidebar"><p>Other news of the day that nobody asked for, but that fills the side.</p></div>'
+    for around in ('<div class="content has-sidebar">{}</div>', '<div id="page-sidebar-right">{}</div>', '<div class="layout header">{}</div>'):
+        assert content(f"<title>T</title><body>{around.format(article + side)}") == ["Flood", text]
+    assert content(f"<html><head><title>T</title><meta charset=utf-8>{article}{side}") == ["Flood", text]
+    assert content(f"<html><head><style>p{{}}</style>{text}") == [text]
+    formula = "<math><mi>a</mi><mo>=</mo><mi>b</mi><annotation>a=b</annotation></math>"
+    assert content(f"<article><p>It holds that {formula} for all of them.</p></article>") == ["It holds that a=b for all of them."]
+    comments = "".join(f'<li><article class="comment-body"><p>{text}</p></article></li>' for _ in range(9))
+    assert content(f'<main>{article}<div id="comments"><ol>{comments}</ol></div></main>') == ["Flood", text]
+
+
+def test_large_pages_take_seconds():
+    start = time.monotonic()
+    links = "".join(f'<li><a href="/{i}">Page {i}</a></li>' for i in range(40_000))
+    assert content(f"<ul>{links}</ul>") == []
+    page = "".join(f"<p>{'a word and more ' * 9}</p><ul><li><a href=x>Link</a></li></ul>" for _ in range(5_000))
+    assert len(content(page)) >= 5_000
+    assert content("<div class='menu'>" * 20_000 + "deep" + "</i></div>" * 20_000) == []
+    assert time.monotonic() - start < 60
+
+
+def test_minimum_cut_equals_brute_force():
+    rng = np.random.default_rng(5)
+    for _ in range(60):
+        n = int(rng.integers(1, 9))
+        scores = rng.integers(-6, 7, n).astype(float).tolist()
+        ties = [(a, a + 1, float(rng.integers(0, 5))) for a in range(n - 1)] + [(0, n - 1, 2.0)] * (n > 2)
+
+        def cost(side):
+            return sum(s for s, x in zip(scores, side) if s > 0 and not x) - sum(s for s, x in zip(scores, side) if s < 0 and x) + sum(
+                c for a, b, c in ties if side[a] != side[b]
+            )
+
+        assert cost(source_side(scores, ties)) == min(map(cost, product([False, True], repeat=n)))
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(1, "http://a/ b", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u", None), (4, "u", ""), (5, "u", "x" * 3_000_000), (6, "u", "y\r\n\r\n")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.llm import word_hashing
 from tidewater.llm.decontamination import benchmark_matches, tile, without_benchmark_items
 from tidewater.llm.line_templates import without_recurring_lines
 from tidewater.llm.near_duplicates import near_duplicates
@@ -52,6 +53,15 @@ def test_words_hash_alike_whatever_their_batch():
     assert alone[2] == alone[3] != alone[4]
 
 
+def test_words_longer_than_a_chunk_count_as_one(monkeypatch):
+    rng = random.Random(4)
+    texts = ["".join(rng.choice("ab é\n") * rng.randrange(1, 60) for _ in range(40)) for _ in range(30)] + ["x" * 700, " " + "y" * 99, "z" * 98 + " q"]
+    whole = [list(h) for h in word_hashes(texts)]
+    monkeypatch.setattr(word_hashing, "CHUNK_BYTES", 40)
+    assert [list(h) for h in word_hashes(texts)] == whole
+    assert [len(h) for h in whole] == [len(WORD.findall(t)) for t in texts]
+
+
 @pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80)])
 def test_near_duplicates_equal_brute_force(spark, texts, size, percent):
     sets = []

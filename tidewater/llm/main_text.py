@@ -10,7 +10,7 @@ with the text around it, and a link list within an article doesn't.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -27,7 +27,11 @@ BLOCK_TAGS = frozenset(
     " footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary"
     " table tbody tfoot thead tr ul".split()
 )
-UNREAD_TAGS = frozenset("head script style noscript template svg math iframe object canvas audio video title".split())
+UNREAD_TAGS = frozenset(
+    "head script style noscript template svg annotation annotation-xml iframe object canvas audio video title".split()
+)
+# All that a head can hold: anything else ends it, as its end tag may be left out.
+HEAD_TAGS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An element that starts ends an open one of these.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -38,8 +42,10 @@ TAG_EVIDENCE = {
     "button": -8.0, "select": -8.0, "textarea": -8.0, "dialog": -8.0, "search": -8.0,
 }
 AGAINST = -8.0
+# A name like has-sidebar tells what else is there, and an entry's own header holds its title.
 AGAINST_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|byline|captcha|comments?|consent|cookies?"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?<!\barticle[_-](?=header))(?<!\bentry[_-](?=header))(?<!\bpost[_-](?=header))"
+    r"(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|byline|captcha|comments?|consent|cookies?"
     r"|disclaimer|disqus|footer|form|gdpr|header|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|pager|popup"
     r"|promo|promoted|recommended|related|replies|reply|respond|search|share|sharing|sidebar|signup|social|sponsored|sponsor"
     r"|subscribe|tags|toolbar|widget)(?:$|[\s_-])",
@@ -58,15 +64,21 @@ TEXTS = "text string, n_blocks int, n_content int"
 @dataclass
 class Element:
     tag: str
-    evidence: float  # of itself and all around it
+    evidence: float  # of the tags of itself and all around it, and of names for content
     number: int
     in_article: bool = False
+    unread: bool = False
+    in_link: bool = False
+    block: int = 0  # the number of the innermost block element, itself included
+    named: int = -1  # the innermost element around it whose name speaks against content
 
 
 @dataclass
 class Block:
     parent: int
     evidence: float
+    named: int = -1
+    in_article: bool = False
     text: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -77,59 +89,109 @@ class BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open = [Element("", 0.0, 0)]
+        self.open_tags: Counter[str] = Counter()
         self.elements = 0
         self.blocks: list[Block] = []
         self.current: Block | None = None
+        # Of elements whose names speak against content: the one around each, and which of them hold the page's article.
+        self.around_named: list[int] = []
+        self.around_article: dict[str, int] = {}
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open_tags["head"] and tag not in HEAD_TAGS and tag != "head":
+            self.handle_endtag("head")
         if tag in BLOCK_TAGS:
             self.current = None
-            if any(e.tag == "p" for e in self.open):
+            if self.open_tags["p"]:
                 self.handle_endtag("p")
         if tag in ("br", "td", "th") and self.current:
             self.current.text.append(" ")
         if tag in VOID_TAGS:
             return
         if self.open[-1].tag in CLOSES.get(tag, ()):
-            self.open.pop()
+            self.open_tags[self.open.pop().tag] -= 1
         around = self.open[-1]
-        evidence = TAG_EVIDENCE.get(tag, 0.0)
+        evidence, against = TAG_EVIDENCE.get(tag, 0.0), any(k == "hidden" for k, _ in attrs)
         if tag == "header" and around.in_article:  # holds the article's own heading
             evidence = 0.0
-        named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        if tag not in ("html", "body"):
-            if named and AGAINST_NAMES.search(named) and tag not in ("article", "main"):
-                evidence = AGAINST
-            elif named and FOR_NAMES.search(named):
+        words = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        if words and tag not in ("html", "body"):
+            if tag not in ("article", "main") and AGAINST_NAMES.search(words):
+                against = True
+            elif FOR_NAMES.search(words):
                 evidence += FOR_NAMED
-            if any(k == "hidden" for k, _ in attrs):
-                evidence = AGAINST
         self.elements += 1
+        named = around.named
+        if against:
+            named = len(self.around_named)
+            self.around_named.append(around.named)
+        if tag in ("article", "main"):
+            self.around_article.setdefault(tag, around.named)
+        self.open_tags[tag] += 1
         self.open.append(
-            Element(tag, around.evidence + evidence, self.elements, around.in_article or tag in ("article", "main"))
+            Element(
+                tag, around.evidence + evidence, self.elements, around.in_article or tag in ("article", "main"),
+                around.unread or tag in UNREAD_TAGS, around.in_link or tag == "a",
+                self.elements if tag in BLOCK_TAGS else around.block, named,
+            )
         )
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.current = None
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag == tag:
-                del self.open[k:]
-                return
+        if self.open_tags[tag]:
+            while self.open_tags[tag]:
+                last = self.open.pop().tag
+                self.open_tags[last] -= 1
+                if last == tag:
+                    return
 
     def handle_data(self, data: str) -> None:
-        if any(e.tag in UNREAD_TAGS for e in self.open):
+        if self.open[-1].tag == "head" and data.strip():
+            self.handle_endtag("head")
+        element = self.open[-1]
+        if element.unread:
             return
         if self.current is None:
             if not data.strip():
                 return
-            holder = next((e for e in reversed(self.open[:-1]) if e.tag in BLOCK_TAGS), self.open[0])
-            self.current = Block(holder.number, self.open[-1].evidence)
+            # The tie is to what stands around the element that holds the text.
+            holder = self.open[-2].block if len(self.open) > 1 else 0
+            self.current = Block(holder, element.evidence, element.named, element.in_article)
             self.blocks.append(self.current)
         self.current.text.append(data)
-        if any(e.tag == "a" for e in self.open):
+        if element.in_link:
             self.current.linked += len(data)
 
+    def add_names(self) -> None:
+        """Add what names say against blocks.
+
+        A name doesn't count where the element holds the page's main part, or its first article, and most of the text in
+        articles: it then names the page's layout.
+        """
+        inside = [0] * len(self.around_named)
+        total = 0
+        for block in self.blocks:
+            if block.in_article:
+                size = sum(map(len, block.text)) - block.linked
+                total += size
+                if block.named >= 0:
+                    inside[block.named] += size
+        for k in range(len(inside) - 1, 0, -1):
+            if self.around_named[k] >= 0:
+                inside[self.around_named[k]] += inside[k]
+        layout, k = set(), self.around_article.get("main", self.around_article.get("article", -1))
+        while k >= 0:
+            if 2 * inside[k] >= total:
+                layout.add(k)
+            k = self.around_named[k]
+        sums: list[float] = []
+        for k, around in enumerate(self.around_named):
+            sums.append((sums[around] if around >= 0 else 0.0) + (0.0 if k in layout else AGAINST))
+        for block in self.blocks:
+            if block.named >= 0:
+                block.evidence += sums[block.named]
+
 
 def score(block: Block) -> float:
     """Log odds that a block is content."""
@@ -149,19 +211,21 @@ def source_side(scores: list[float], ties: list[tuple[int, int, float]]) -> list
     for a, b, capacity in ties:
         edges[a][b] = edges[a].get(b, 0.0) + capacity
         edges[b][a] = edges[b].get(a, 0.0) + capacity
+    cut_off: set[int] = set()  # no source can reach these any more, so no later search needs to look at them
     for sink in [k for k, s in enumerate(scores) if s < 0]:
-        while left[sink] < 0:
+        while left[sink] < 0 and sink not in cut_off:
             came, queue, start = {sink: -1}, deque([sink]), -1
             while queue and start < 0:  # back from the sink's node to one that the source still feeds
                 node = queue.popleft()
                 for other in edges[node]:
-                    if other not in came and edges[other][node] > 1e-9:
+                    if other not in came and other not in cut_off and edges[other][node] > 1e-9:
                         came[other] = node
                         if left[other] > 1e-9:
                             start = other
                             break
                         queue.append(other)
             if start < 0:
+                cut_off.update(came)
                 break
             path, node = [], start
             while came[node] >= 0:
@@ -191,6 +255,7 @@ def page_blocks(html: str | None) -> list[tuple[str, bool]]:
     parser = BlockParser()
     parser.feed(html or "")
     parser.close()
+    parser.add_names()
     last_in: dict[int, int] = {}
     ties = []
     for k, block in enumerate(parser.blocks):

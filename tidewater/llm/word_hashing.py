@@ -9,6 +9,7 @@ loop over words.  Two different words share a hash with a probability of about
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -20,6 +21,7 @@ _codes = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.uint64
 _codes[65:91] = _codes[97:123]  # A-Z hash as a-z
 _separator = np.zeros(256, bool)
 _separator[[32, 9, 10, 11, 12, 13]] = True
+_any_separator = re.compile(rb"[ \t-\r]")
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -52,16 +54,30 @@ def _hash_chunk(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return mixed(hashes + (end - start).astype(np.uint64)), start
 
 
+def _hash_word(word: memoryview) -> np.ndarray:
+    """The hash of a single word of any length, by sums over its chunks."""
+    total, power = 0, 1
+    for at in range(0, len(word), CHUNK_BYTES):
+        codes = _codes[np.frombuffer(word[at : at + CHUNK_BYTES], np.uint8)]
+        total += int((codes * _up[: len(codes)]).sum()) * power
+        power = power * pow(BASE, CHUNK_BYTES, 2**64) % 2**64
+    return mixed(np.array([(total + len(word)) % 2**64], np.uint64))
+
+
 def _hash_long(data: bytes) -> np.ndarray:
     """Word hashes of a text longer than a chunk, cut where a word ends."""
     out, at = [], 0
     while at < len(data):
         stop = min(len(data), at + CHUNK_BYTES)
         if stop < len(data):
-            cut = max(data.rfind(c, at, stop) for c in (b" ", b"\n", b"\t", b"\r", b"\v", b"\f"))
-            if cut <= at:  # a single word fills the chunk: its pieces count as words
-                cut = stop
-            stop = cut
+            stop = max(data.rfind(c, at, stop) for c in (b" ", b"\n", b"\t", b"\r", b"\v", b"\f"))
+            if stop <= at:  # a single word fills the chunk
+                end = _any_separator.search(data, at + 1)
+                stop = end.start() if end else len(data)
+                start = at + int(_separator[data[at]])
+                out.append(_hash_word(memoryview(data)[start:stop]))
+                at = stop
+                continue
         out.append(_hash_chunk(data[at:stop])[0])
         at = max(stop, at + 1)
     return np.concatenate(out) if out else np.empty(0, np.uint64)
