@@ -99,7 +99,7 @@ def test_top_products_order_and_limit(gold, sales):
 def test_shipping_and_segments(gold, sales):
     for r in reports.shipping_performance(gold).collect():
         part = sales[sales.shipping_mode == r.shipping_mode]
-        assert r.lines == len(part) and r.late_lines == int((part.late_delivery_risk == True).sum())  # noqa: E712
+        assert r.lines == len(part) and r.late_lines == int(part.late_delivery_risk.eq(True).sum())
     seg = reports.customer_segments(gold).collect()
     assert sum(r.revenue or 0 for r in seg) == sum(v for v in sales.sales_amount if v is not None)
 
