@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -114,6 +115,38 @@ def test_tiles_find_reordered_passages(spark):
     assert [(int(i), int(j), int(n)) for i, j, n in tile(a, b, 5)] in ([(0, 17, 15), (15, 1, 15)], [(15, 1, 15), (0, 17, 15)])
 
 
+def longest_common_run(item, text):
+    """By comparing all pairs of places; None marks a covered word."""
+    best, above = 0, [0] * (len(text) + 1)
+    for x in item:
+        row = [0]
+        for j, y in enumerate(text):
+            row.append(above[j] + 1 if x == y and x is not None else 0)
+        best, above = max(best, *row), row
+    return best
+
+
+def test_each_tile_is_the_longest_run_left():
+    rng = random.Random(9)
+    for _ in range(150):
+        item = [rng.choice("abc"[: rng.randrange(1, 4)]) for _ in range(rng.randrange(3, 40))]
+        text = [rng.choice("abcd") for _ in range(rng.randrange(30))] + item[rng.randrange(20) :] + item[: rng.randrange(20)]
+        a, b = word_hashes([" ".join(item), " ".join(text)])
+        for i, j, n in tile(a, b, 3):
+            assert item[i : i + n] == text[j : j + n] and None not in item[i : i + n]
+            assert n == longest_common_run(item, text)
+            item[i : i + n] = text[j : j + n] = [None] * n
+        assert longest_common_run(item, text) < 3
+
+
+def test_texts_of_one_repeated_word_are_tiled_quickly(spark):
+    items = spark.createDataFrame([(1, "0 " * 100), (2, "0 " * 50 + "1 " * 50)], "item_id long, text string")
+    df = frame(spark, ["0 " * 500_000, "0 1 " * 1000, "0 " * 99])
+    begun = time.monotonic()
+    found = {(r.doc_id, r.item_id): r.coverage for r in benchmark_matches(df, items).collect()}
+    assert found == {(0, 1): 1.0, (2, 1): 0.99} and time.monotonic() - begun < 30
+
+
 def test_recurring_lines_go_but_copies_stay(spark):
     rng = random.Random(2)
     letters = str.maketrans("0123456789", "klmnopqrst")  # a word with a digit is a variable field

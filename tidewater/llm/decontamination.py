@@ -3,12 +3,13 @@
 Items and documents that share a run of ``min_match`` words are compared by greedy string
 tiling: the longest runs of words that both have, and that no earlier tile covers, are
 marked again and again.  Runs are found by hashes of all windows of a length (Karp-Rabin),
-from long windows down to ``min_match``.  A document is contaminated if tiles cover enough of
+down to ``min_match`` words.  A document is contaminated if tiles cover enough of
 an item, in whatever order they come.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import reduce
 
@@ -19,40 +20,92 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.documents import benchmark, documents
 from tidewater.llm.shared_tables import stored
-from tidewater.llm.word_hashing import shingle_hashes, word_hashes
+from tidewater.llm.word_hashing import mixed, shingle_hashes, word_hashes
 
 MIN_MATCH = 5
 MIN_COVERAGE = 0.8
 BLOCK_BYTES = 8 << 20
+BASE = np.uint64(0x9E3779B97F4A7C15)
 MATCHES = "doc_id long, item_id long, coverage double, tiles int"
 
 
+class Windows:
+    """Hashes of all windows of any length over one sequence of words.
+
+    A window is the combination of its first and last power of two of words, so each length takes a single pass.
+    """
+
+    def __init__(self, words: np.ndarray):
+        self.levels = [words]
+
+    def hashes(self, length: int) -> np.ndarray:
+        if length > len(self.levels[0]):
+            return np.empty(0, np.uint64)
+        top = length.bit_length() - 1
+        while len(self.levels) <= top:
+            last, half = self.levels[-1], 1 << (len(self.levels) - 1)
+            self.levels.append(mixed(last[:-half] * BASE + last[half:]))
+        own = self.levels[top]
+        n = len(self.levels[0]) - length + 1
+        return mixed(own[:n] * BASE + own[length - (1 << top) :][:n])
+
+
+def free_run(free: np.ndarray) -> np.ndarray:
+    """How many places in a row are free from each place on."""
+    places = np.arange(len(free))
+    taken = np.where(free, len(free), places)
+    return np.minimum.accumulate(taken[::-1])[::-1] - places
+
+
 def tile(item: np.ndarray, text: np.ndarray, min_match: int) -> list[tuple[int, int, int]]:
-    """Tiles (start in item, start in text, words) of at least ``min_match`` words, longest first; none overlap."""
-    free_item, free_text = np.ones(len(item), bool), np.ones(len(text), bool)
-    tiles, window = [], max(min_match, len(item))
+    """Tiles (start in item, start in text, words) of at least ``min_match`` words, longest first; none overlap.
+
+    Only the parts of the text that share a run of ``min_match`` words with the item are looked at, and only places
+    that no tile covers yet.  The search ends when tiles cover the item.
+    """
+    shared = np.flatnonzero(np.isin(Windows(text).hashes(min_match), Windows(item).hashes(min_match)))
+    change = np.zeros(len(text) + 2, np.int64)
+    np.add.at(change, shared, 1)
+    np.add.at(change, shared + min_match, -1)
+    covered = np.cumsum(change)[:-1] > 0
+    places = np.flatnonzero(covered | np.r_[False, covered[:-1]])  # one place after each part keeps it from the next
+    free_item, free_text = np.ones(len(item), bool), covered[places]
+    in_item, in_text = Windows(item), Windows(np.r_[text, np.uint64(0)][places])
+
+    def common(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Free windows of a length that both have: places in item and text, each with their hashes."""
+        i, j = np.flatnonzero(free_run(free_item) >= length), np.flatnonzero(free_run(free_text) >= length)
+        of_i, of_j = in_item.hashes(length)[i], in_text.hashes(length)[j]
+        i, j = i[np.isin(of_i, of_j)], j[np.isin(of_j, of_i)]
+        return i, j, in_item.hashes(length)[i], in_text.hashes(length)[j]
+
+    tiles, longest = [], len(item)
     while True:
-        wanted = shingle_hashes(item, window)
-        places = np.flatnonzero(np.isin(shingle_hashes(text, window), wanted)) if len(text) >= window else []
-        found = []
-        for j in places:
-            same = wanted == shingle_hashes(text[j : j + window], window)[0]
-            for i in np.flatnonzero(same):
-                n = min(len(item) - i, len(text) - j)
-                alike = (item[i : i + n] == text[j : j + n]) & free_item[i : i + n] & free_text[j : j + n]
-                length = n if alike.all() else int(alike.argmin())
-                if length >= window:
-                    found.append((-length, int(i), int(j)))
-        marked = False
-        for length, i, j in sorted(found):
-            if free_item[i : i - length].all() and free_text[j : j - length].all():
-                free_item[i : i - length] = free_text[j : j - length] = False
-                tiles.append((i, j, -length))
-                marked = True
-        if not marked:  # else what is left of runs that were cut may still fill a window
-            if window == min_match:
-                return tiles
-            window = max(min_match, window // 2)
+        longest = min(longest, int(free_run(free_item).max(initial=0)), int(free_run(free_text).max(initial=0)))
+        # A common window holds shorter common ones, so the greatest common length is found by halving.
+        length = bisect_left(range(min_match, longest + 1), True, key=lambda n: not len(common(n)[0])) + min_match - 1
+        if length < min_match:
+            return tiles
+        i, j, of_i, of_j = common(length)
+        waiting: dict[int, list[int]] = {}
+        for place, key in zip(i[::-1].tolist(), of_i[::-1].tolist()):
+            waiting.setdefault(key, []).append(place)
+        end = 0
+        for place, key in zip(j.tolist(), of_j.tolist()):
+            if place < end or key not in waiting:
+                continue
+            own = waiting[key]
+            while own and not free_item[own[-1] : own[-1] + length].all():
+                own.pop()
+            if not own:
+                del waiting[key]
+                if not waiting:
+                    break
+                continue
+            start, end = own.pop(), place + length
+            free_item[start : start + length] = free_text[place:end] = False
+            tiles.append((start, int(places[place]), length))
+        longest = length - 1
 
 
 def benchmark_matches(
@@ -62,7 +115,8 @@ def benchmark_matches(
     """Pairs of a row of ``df`` and an item of which tiles cover at least ``min_coverage``.
 
     Words are compared with A-Z lower-cased.  Items of fewer than ``min_match`` words and null
-    texts match nothing.  The items go to every task in blocks of about 8 MB, with one pass over ``df``
+    texts match nothing.  Texts may be of any length and repeat themselves; repeated rows are matched alike, other columns
+    are not used, and an empty table on either side gives no pairs.  The items go to every task in blocks of about 8 MB, with one pass over ``df``
     for each block, so there may be any number of them.
     """
     items = items.select(F.col(item_id_col).alias("item_id"), F.col(item_text_col).alias("text")).where("text IS NOT NULL")
