@@ -5,7 +5,7 @@ evidence of a host's texts says what the host publishes, and of a path's texts w
 part of the host does.  These site rates are empirical Bayes posteriors: every level is
 shrunk towards the one above it, the more the fewer texts it has, and the strength
 of shrinking is estimated from how much the sites differ.  A document's posterior combines
-its own evidence with its site's rate.
+its own evidence with the rate of its site's other documents.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.documents import documents, labels
@@ -23,7 +23,6 @@ from tidewater.llm.shared_tables import stored
 from tidewater.llm.word_hashing import shingle_hashes, word_hashes
 
 MAX_LABELLED = 20_000
-MAX_TELLING_WORDS = 2_000
 MIN_WORD_TEXTS = 5
 CHANCE_FINDS = 0.05
 WEIGHT_PENALTY = 1.0
@@ -104,12 +103,8 @@ def telling_words(sample: DataFrame) -> np.ndarray:
     ratio = bad * F.log(F.greatest(bad, F.lit(0.5)) / (n * share)) + good * F.log(
         F.greatest(good, F.lit(0.5)) / (n * (1 - share))
     )
-    best = (
-        counts.where(bad > n * share)
-        .where(ratio > float(np.log(max(1, counts.count()) / CHANCE_FINDS)))
-        .orderBy(ratio.desc(), "word")
-        .limit(MAX_TELLING_WORDS)
-    )
+    # All words that pass; a sample of at most MAX_LABELLED texts bounds their number.
+    best = counts.where(bad > n * share).where(ratio > float(np.log(max(1, counts.count()) / CHANCE_FINDS)))
     return np.sort(best.select("word").toPandas()["word"].to_numpy(np.int64).view(np.uint64))
 
 
@@ -140,31 +135,38 @@ def fit_text_model(df: DataFrame, good: DataFrame, id_col: str, text_col: str) -
     return TextModel(words, mean, scale, weights, float(np.log(y.sum() / (len(y) - y.sum()))))
 
 
-def site_rates(scored: DataFrame, levels: list[str], prior: float) -> DataFrame:
-    """Posterior ``rate`` of good texts for every site at the lowest of ``levels``.
+def site_sums(scored: DataFrame, levels: list[str], prior: float) -> tuple[DataFrame, list[float]]:
+    """For every site at the lowest of ``levels`` the texts ``n_<depth>`` and the sums ``good_<depth>`` of
+    its own and all higher levels, and for each level how strongly it is shrunk towards the one above.
 
     ``scored`` has the levels, from host down, and ``p``, each text's chance to be good.
     """
-    sites = scored.groupBy(*levels).agg(F.count("*").alias("n"), F.sum("p").alias("good"))
-    rates = None
+    sites = stored(scored.groupBy(*levels).agg(F.count("*").alias("n"), F.sum("p").alias("good")), "sites")
+    sums, strengths = None, []
     for depth in range(1, len(levels) + 1):
         own = levels[:depth]
-        level = sites.groupBy(*own).agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-        if rates is None:
-            level = level.withColumn("above", F.lit(prior))
-        else:
-            level = level.join(rates.withColumnRenamed("rate", "above"), own[:-1])
+        n, good = f"n_{depth}", f"good_{depth}"
+        level = sites.groupBy(*own).agg(F.sum("n").alias(n), F.sum("good").alias(good))
+        if sums is not None:
+            level = level.join(sums, own[:-1])
+        above = rate_without(F.lit(0.0), strengths, prior, texts=0)
         # How far sites differ beyond what their number of texts explains gives the strength of the prior.
-        mean = F.col("good") / F.col("n")
-        noise = F.col("above") * (1 - F.col("above"))
+        noise = above * (1 - above)
         moments = level.agg(
-            F.avg(F.when(F.col("n") > 1, (mean - F.col("above")) ** 2 - noise / F.col("n"))), F.avg(noise)
+            F.avg(F.when(F.col(n) > 1, (F.col(good) / F.col(n) - above) ** 2 - noise / F.col(n))), F.avg(noise)
         ).first()
         spread, noise_mean = moments[0] or 0.0, moments[1] or 0.25
-        strength = min(MAX_STRENGTH, max(MIN_STRENGTH, noise_mean / spread - 1 if spread > 0 else MAX_STRENGTH))
-        rates = level.select(*own, ((F.col("good") + strength * F.col("above")) / (F.col("n") + strength)).alias("rate"))
-        rates = stored(rates, f"site-rates-{depth}")
-    return rates
+        strengths.append(min(MAX_STRENGTH, max(MIN_STRENGTH, noise_mean / spread - 1 if spread > 0 else MAX_STRENGTH)))
+        sums = stored(level, f"site-sums-{depth}")
+    return sums, strengths
+
+
+def rate_without(p: Column, strengths: list[float], prior: float, texts: int = 1) -> Column:
+    """Posterior rate of good texts at a site of :func:`site_sums`, leaving out ``texts`` of its texts with the sum ``p``."""
+    rate = F.lit(prior)
+    for depth, strength in enumerate(strengths, 1):
+        rate = (F.col(f"good_{depth}") - p + strength * rate) / (F.col(f"n_{depth}") - texts + strength)
+    return rate
 
 
 def quality_posteriors(
@@ -174,7 +176,8 @@ def quality_posteriors(
 
     ``good`` has labelled ids and ``good``, 1 or 0.  ``site_cols`` name the host and what
     divides it, from the top down; a null value counts as an empty one.  ``kept`` rows are more likely good than not.
-    Null texts count as empty; repeated rows are judged alike.
+    Null texts count as empty and texts may be of any length; repeated rows are judged alike, other columns are
+    not used, and an empty table gives an empty result.
     """
     model = fit_text_model(df, good, id_col, text_col)
     levels = [f"site_{i}" for i in range(len(site_cols))]
@@ -186,9 +189,13 @@ def quality_posteriors(
 
     scored = stored(df.select(F.col(id_col).alias("id"), *sites, evidence(text_col).alias("evidence")), "text-evidence")
     chance = 1 / (1 + F.exp(-(F.col("evidence") + model.prior)))
-    rates = site_rates(scored.withColumn("p", chance), levels, 1 / (1 + np.exp(-model.prior)))
+    prior = 1 / (1 + float(np.exp(-model.prior)))
+    sites, strengths = site_sums(scored.withColumn("p", chance), levels, prior)
+    # A text's own evidence counts once: its site's rate is that of the site's other texts.
+    judged = scored.join(sites, levels).withColumn("rate", rate_without(chance, strengths, prior))
+    judged = judged.withColumn("rate", F.greatest(F.lit(1e-9), F.least("rate", F.lit(1 - 1e-9))))
     posterior = 1 / (1 + F.exp(-F.col("evidence")) * (1 - F.col("rate")) / F.col("rate"))
-    return scored.join(rates, levels).select(
+    return judged.select(
         F.col("id").alias(id_col), "evidence", F.col("rate").alias("site_rate"), posterior.alias("posterior"),
         (posterior >= 0.5).alias("kept"),
     )
