@@ -1,8 +1,9 @@
-"""Drop lines of boilerplate that recur across documents, by their place in a template tree.
+"""Drop lines of boilerplate that recur across documents, by templates found in a tree of fixed depth.
 
 A line's path in the tree is its number of words and its leading words, with words that
-hold a digit as a wildcard; whatever follows the leading words may vary.  Lines with the same
-path share a template.  A template recurs if at least MIN_TEXTS different texts have it.  Copies
+hold a digit as a wildcard.  At a leaf, lines are compared word by word: a word that several texts have in
+its place belongs to the template, any other is a variable field.  Lines of which more than a small share is
+variable differ in what they say, and stay.  A template recurs if at least MIN_TEXTS different texts have it.  Copies
 of a document share all their lines, and that alone does not make them boilerplate: a group of
 near copies counts as one text, however large it is.  Texts are near copies if they share most of
 their pairs of neighbouring words, of which a long line gives no more than a few dozen.
@@ -20,6 +21,7 @@ from tidewater.llm.shared_tables import stored
 MIN_WORDS = 3
 LEADING_WORDS = 8
 MIN_TEXTS = 5
+MAX_VARIABLE_PERCENT = 20
 LINE_PAIRS = 32
 TEXT_PAIRS = 64
 MIN_COMMON_PERCENT = 67
@@ -70,11 +72,8 @@ def _unlike(samples: Column) -> Column:
     return F.aggregate(samples, F.array().cast("array<array<int>>"), add)
 
 
-def recurring_templates(texts: DataFrame) -> DataFrame:
-    """``template`` of those that recur in ``texts`` (text_key, templates, pairs); equal texts count once."""
-    held = texts.dropDuplicates(["text_key"]).select(
-        "text_key", "pairs", F.explode(F.array_distinct(F.filter("templates", lambda t: t.isNotNull()))).alias("template")
-    )
+def recurring(held: DataFrame) -> DataFrame:
+    """``template`` of those that at least MIN_TEXTS unlike texts have; ``held`` is (text_key, template, pairs), each once."""
     frequent = held.groupBy("template").agg(F.count("*").alias("texts")).where(F.col("texts") >= MIN_TEXTS)
     held = held.join(stored(frequent.select("template"), "frequent-templates"), "template")
     for parts in PARTS:
@@ -87,30 +86,69 @@ def recurring_templates(texts: DataFrame) -> DataFrame:
     return held.groupBy("template").agg(F.count("*").alias("texts")).where(F.col("texts") >= MIN_TEXTS).select("template")
 
 
+def generalised(lines: DataFrame) -> DataFrame:
+    """``line`` and ``form`` of those ``lines`` (template, line, tail, texts) that have few variable fields.
+
+    ``tail`` has the words after the leading ones.  Lines with equal words in all places that are
+    not variable have the same form.
+    """
+    words_at = lines.select("template", "line", "texts", F.posexplode("tail").alias("place", "word"))
+    at = ["template", "place", "word"]
+    common = words_at.groupBy(at).agg(F.sum("texts").alias("n")).where(F.col("n") >= MIN_TEXTS).select(at)
+    fixed = words_at.join(common, at).groupBy("line").agg(
+        F.count("*").alias("fixed"), F.bit_xor(F.xxhash64("place", "word")).alias("words")
+    )
+    variable = F.size("tail") - F.coalesce("fixed", F.lit(0))
+    return (
+        lines.join(fixed, "line", "left")
+        .where(100 * variable <= MAX_VARIABLE_PERCENT * (LEADING_WORDS + F.size("tail")))
+        .select("line", F.xxhash64("template", F.coalesce("words", F.lit(0))).alias("form"))
+    )
+
+
+def recurring_lines(texts: DataFrame) -> DataFrame:
+    """``text_key`` and ``line`` of all boilerplate in ``texts`` (text_key, lines, pairs); equal texts count once."""
+    texts = texts.dropDuplicates(["text_key"])
+    leaves = texts.select("text_key", "pairs", F.explode(F.array_distinct("lines.template")).alias("template"))
+    leaves = stored(recurring(leaves), "recurring-leaves")
+    held = texts.select("text_key", F.explode(F.array_distinct("lines")).alias("held")).select("text_key", "held.*")
+    held = stored(held.join(leaves, "template"), "lines-of-recurring-leaves")
+    lines = held.groupBy("template", "line").agg(F.first("tail").alias("tail"), F.count("*").alias("texts"))
+    forms = stored(generalised(stored(lines, "distinct-lines")), "line-forms")
+    formed = stored(held.select("text_key", "line").join(forms, "line"), "formed-lines")
+    owners = formed.select("text_key", F.col("form").alias("template")).distinct()
+    boilerplate = stored(recurring(owners.join(texts.select("text_key", "pairs"), "text_key")), "recurring-templates")
+    return formed.join(boilerplate.withColumnRenamed("template", "form"), "form").select("text_key", "line")
+
+
 def without_recurring_lines(df: DataFrame, text_col: str = "text") -> DataFrame:
     """``df`` with recurring lines taken out of its texts, and ``n_dropped_lines``.
 
     All rows and columns stay.  A text of which all lines recur becomes empty; a null text
-    stays null.  Copies of a text are treated alike.
+    stays null.  Copies of a text are treated alike, texts may be of any length, and an empty table stays empty.
     """
     columns = [c for c in df.columns if c != "n_dropped_lines"]
     text = F.col(text_col)
     key_col, lines_col, dropped_col, kept_col = unused_names(df, "key", "lines", "dropped", "kept")
     keyed = df.withColumns({key_col: F.xxhash64(text), lines_col: F.split(text, "\n")})
+
+    def parts(line: Column) -> Column:
+        tail = F.transform(F.slice(line["words"], LEADING_WORDS + 1, F.greatest(F.size(line["words"]), F.lit(1))), lambda w: F.hash(w))
+        return F.struct(template(line["words"]).alias("template"), line["line"].alias("line"), tail.alias("tail"))
+
+    split = F.transform(lines_col, lambda line: F.struct(F.xxhash64(line).alias("line"), words(line).alias("words")))
     keys = stored(
         keyed.where(text.isNotNull())
-        .select(F.col(key_col).alias("text_key"), F.transform(lines_col, words).alias("lines"))
-        .select("text_key", F.transform("lines", template).alias("templates"), sample_of_pairs(F.col("lines")).alias("pairs")),
+        .select(F.col(key_col).alias("text_key"), split.alias("lines"))
+        .select(
+            "text_key",
+            F.filter(F.transform("lines", parts), lambda line: line["template"].isNotNull()).alias("lines"),
+            sample_of_pairs(F.col("lines.words")).alias("pairs"),
+        ),
         "line-templates",
     )
-    recurring = stored(recurring_templates(keys), "recurring-templates")
-    dropped = (
-        keys.select("text_key", F.explode(F.array_distinct("templates")).alias("template"))
-        .join(recurring, "template")
-        .groupBy(F.col("text_key").alias(key_col))
-        .agg(F.collect_set("template").alias(dropped_col))
-    )
-    kept = F.filter(lines_col, lambda line: ~F.coalesce(F.array_contains(dropped_col, template(words(line))), F.lit(False)))
+    dropped = recurring_lines(keys).groupBy(F.col("text_key").alias(key_col)).agg(F.collect_set("line").alias(dropped_col))
+    kept = F.filter(lines_col, lambda line: ~F.array_contains(dropped_col, F.xxhash64(line)))
     # A merge join at every size: Spark splits its skewed keys, which copies of one text are.
     joined = keyed.join(stored(dropped, "dropped-templates").hint("merge"), key_col, "left").withColumn(
         kept_col, F.when(F.col(dropped_col).isNull(), F.col(lines_col)).otherwise(kept)
