@@ -13,7 +13,7 @@ from tidewater.llm.decontamination import benchmark_matches, tile, without_bench
 from tidewater.llm.line_templates import without_recurring_lines
 from tidewater.llm.near_duplicates import near_duplicates
 from tidewater.llm.personal_data import KINDS, redacted, with_personal_data
-from tidewater.llm.quality_classifier import quality_posteriors
+from tidewater.llm.quality_classifier import quality_posteriors, rate_without, site_sums
 from tidewater.llm.quality_rules import judged_texts
 from tidewater.llm.sharding import shard_by_bytes
 from tidewater.llm.word_hashing import word_hashes
@@ -175,6 +175,18 @@ def test_many_near_copies_hide_no_recurring_line(spark):
     assert [rows[k].text for k in range(len(texts))] == own + family + texts[len(own + family) :]
 
 
+def test_lines_that_say_different_things_stay(spark):
+    rng = random.Random(12)
+    letters = str.maketrans("0123456789", "klmnopqrst")
+    own = [sentence(rng, 40).translate(letters) for _ in range(20)]
+    same_start = "In the end the court decided that the"
+    ruled = [f"{x}\n{same_start} {sentence(rng, 6).translate(letters)}" for x in own]
+    notice = "The text of this page was last changed by {} and is free for all to use and share"
+    signed = [f"{x}\n{notice.format(name)}" for x, name in zip(own, "ann bob cleo dan eve finn gus hal".split())]
+    rows = {r.doc_id: r.text for r in without_recurring_lines(frame(spark, ruled + signed)).collect()}
+    assert [rows[k] for k in range(28)] == ruled + own[:8]
+
+
 def strict_spans(text):
     """Base spans by the plain patterns."""
     patterns = {
@@ -207,6 +219,10 @@ def test_personal_data_equals_plain_patterns(spark):
     texts += [None, "", "9" * 20_000, "a" * 5_000 + "@", "1.2.3.4 " * 700]
     rows = with_personal_data(frame(spark, texts)).collect()
     assert all([tuple(s) for s in r.base_spans] == strict_spans(r.text) for r in rows)
+    long = "kim(at)mail.a.b.c.d.e.f.g.h.i.example"
+    assert [r.text for r in redacted(frame(spark, [f"write to {long}. Thanks", f"mail {'k' * 90}(at){'m' * 90}.example now"])).orderBy("doc_id").collect()] == [
+        "write to [email]. Thanks", "mail [email] now",
+    ]
     shown = redacted(frame(spark, ["call (499) 555-6503 or x@y.zz", "order 499 555 6503", None])).orderBy("doc_id").collect()
     assert [r.text for r in shown] == ["call [phone] or [email]", "order 499 555 6503", None]
 
@@ -244,6 +260,22 @@ def test_classifier_separates_held_out_texts(spark):
     assert sum(rows[i] == good[i] for i in range(400, 600)) >= 196
 
 
+def test_site_rates_leave_the_text_itself_out(spark):
+    rng = random.Random(11)
+    rows = [(rng.choice("abc"), rng.choice("xy"), rng.random()) for _ in range(40)] + [("alone", "x", 0.9)]
+    scored = spark.createDataFrame(rows, "host string, path string, p double")
+    sites, strengths = site_sums(scored, ["host", "path"], 0.6)
+    rate = rate_without(F.col("p"), strengths, 0.6)
+    found = {(r.host, r.path, r.p): r.rate for r in scored.join(sites, ["host", "path"]).withColumn("rate", rate).collect()}
+    for k, (host, path, p) in enumerate(rows):
+        others = rows[:k] + rows[k + 1 :]
+        expected = 0.6
+        for strength, held in zip(strengths, ([r[2] for r in others if r[0] == host], [r[2] for r in others if r[:2] == (host, path)])):
+            expected = (sum(held) + strength * expected) / (len(held) + strength)
+        assert found[host, path, p] == pytest.approx(expected)
+    assert found["alone", "x", 0.9] == pytest.approx(0.6)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], DOCUMENT)
     items = spark.createDataFrame([], "item_id long, text string")
