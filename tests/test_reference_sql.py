@@ -10,7 +10,9 @@ import duckdb
 import pytest
 
 from tidewater import jobs
+from tidewater.plans import customers as c
 from tidewater.plans import deliveries_sql as d
+from tidewater.plans import profile as p
 from tidewater.plans import reports_sql as r
 from tidewater.plans import silver_sql as s
 from tidewater.sources import extracts_sql as x
@@ -73,6 +75,9 @@ REFERENCE = {
     "near_matching_products": d.NEAR_MATCHING_PRODUCTS_SQL,
     "views_before_order": d.VIEWS_BEFORE_ORDER_SQL,
     "sales_by_address_at_order_time": d.SALES_BY_ADDRESS_AT_ORDER_TIME_SQL,
+    "customer_retention": c.CUSTOMER_RETENTION_SQL,
+    "customer_value_scores": c.CUSTOMER_VALUE_SCORES_SQL,
+    "profile_bronze": p.PROFILE_BRONZE_SQL,
 }
 
 TABLES = ["order_lines", "order_lines_next", "access_logs", "extract_lines", "dictionary_lines", "source_specs"]

@@ -23,7 +23,7 @@ from tidewater.operators.audit import RunStamp
 from tidewater.operators.audit import audit_columns as stamp_rows
 from tidewater.operators.contract import table_contract as contract_counts
 from tidewater.operators.store import ROOT_SETTING, warehouse_root
-from tidewater.plans import behaviour, deliveries, forecasts, layers, quality, reports, silver
+from tidewater.plans import behaviour, customers, deliveries, forecasts, layers, profile, quality, reports, silver
 from tidewater.plans import gold as gold_layer
 from tidewater.plans.layers import Warehouse
 from tidewater.session import apply_recommended_settings, ensure_checkpoint_dir
@@ -209,6 +209,12 @@ def dictionary_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return described.unionByName(unmatched)
 
 
+def profile_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """What every column of the delivered order lines and page views holds, over all rows."""
+    orders, logs = tables.order_lines(spark, folder), tables.access_logs(spark, folder)
+    return profile.column_profile(orders, "order_lines").unionByName(profile.column_profile(logs, "access_logs"))
+
+
 # ---------------------------------------------------------------------------
 # Table management operators, shown on the bronze access log
 # ---------------------------------------------------------------------------
@@ -451,6 +457,16 @@ def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     return behaviour.customer_history(tables.order_lines(spark, folder))
 
 
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the customers won in a month order again in each later month."""
+    return customers.customer_retention(tables.order_lines(spark, folder))
+
+
+def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of every customer by how recently, how often and for how much they ordered."""
+    return customers.customer_value_scores(tables.order_lines(spark, folder))
+
+
 def sales_by_address_at_order_time(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and profit by where customers lived when they ordered."""
     return behaviour.sales_by_address_at_order_time(tables.order_lines(spark, folder))
