@@ -107,8 +107,7 @@ def generalised(lines: DataFrame) -> DataFrame:
 
 
 def recurring_lines(texts: DataFrame) -> DataFrame:
-    """``text_key`` and ``line`` of all boilerplate in ``texts`` (text_key, lines, pairs); equal texts count once."""
-    texts = texts.dropDuplicates(["text_key"])
+    """``text_key`` and ``line`` of all boilerplate in ``texts`` (text_key, lines, pairs), which holds each text once."""
     leaves = texts.select("text_key", "pairs", F.explode(F.array_distinct("lines.template")).alias("template"))
     leaves = stored(recurring(leaves), "recurring-leaves")
     held = texts.select("text_key", F.explode(F.array_distinct("lines")).alias("held")).select("text_key", "held.*")
@@ -144,7 +143,8 @@ def without_recurring_lines(df: DataFrame, text_col: str = "text") -> DataFrame:
             "text_key",
             F.filter(F.transform("lines", parts), lambda line: line["template"].isNotNull()).alias("lines"),
             sample_of_pairs(F.col("lines.words")).alias("pairs"),
-        ),
+        )
+        .dropDuplicates(["text_key"]),
         "line-templates",
     )
     dropped = recurring_lines(keys).groupBy(F.col("text_key").alias(key_col)).agg(F.collect_set("line").alias(dropped_col))
