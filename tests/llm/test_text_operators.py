@@ -8,10 +8,11 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.llm import near_duplicates as near_duplicates_module
 from tidewater.llm import word_hashing
 from tidewater.llm.decontamination import benchmark_matches, tile, without_benchmark_items
 from tidewater.llm.line_templates import without_recurring_lines
-from tidewater.llm.near_duplicates import near_duplicates
+from tidewater.llm.near_duplicates import families, matches_needed, near_duplicates, text_signatures
 from tidewater.llm.personal_data import KINDS, redacted, with_personal_data
 from tidewater.llm.quality_classifier import quality_posteriors, rate_without, site_sums
 from tidewater.llm.quality_rules import judged_texts
@@ -293,3 +294,21 @@ def test_columns_named_like_helper_columns_stay(spark):
     for result in (shard_by_bytes(df, "text", "doc_id", 2), without_recurring_lines(df)):
         rows = result.collect()
         assert len(rows) == 3 and all(r[n] == n for r in rows for n in names)
+
+
+def test_shared_passages_make_no_family_of_unlike_texts(spark):
+    rng = random.Random(8)
+    grid = [[sentence(rng, 30) for _ in range(5)] for _ in range(5)]
+    texts = [" ".join(passages) for passages in [*grid, *zip(*grid, strict=True)]]  # a row and a column share one passage
+    signed = text_signatures(frame(spark, [*texts, texts[7] + " more"]), "doc_id", "text", 3)
+    found = families(signed.select("id", "signature"), matches_needed(0.85)).collect()
+    assert {(r.id, r.component) for r in found} == {(7, 7), (10, 7)}
+
+
+def test_long_posting_lists_are_compared_in_blocks(spark, monkeypatch):
+    rng = random.Random(9)
+    words = sentence(rng, 200).split()
+    copies = [" ".join([*words[:i], "edited", *words[i + 1 :]]) for i in range(60)]
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_SIGNATURES", 7)
+    found = near_duplicates(frame(spark, copies), shingle_words=3, percent=85).collect()
+    assert {r.component_id for r in found} == {0}

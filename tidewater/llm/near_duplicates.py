@@ -4,9 +4,9 @@ A text is the set of its word shingles.  Texts with equal sets form a class, and
 of each class goes on.  Its signature has one minimum per hash function, and the class is
 posted under each of these values.  Two similar sets agree in at least ``matches_needed``
 coordinates, so they meet under one of the few rarest values of both (prefix filter); long
-posting lists of common passages are thus never merged.  Classes that meet form families.
-Within a family, agreeing coordinates are counted for pairs that no link connects yet, and
-pairs above the threshold are confirmed on their whole sets.  Only links that join two
+posting lists of common passages are thus never merged.  Classes that meet and agree in so many
+coordinates form families.  Within a family, pairs that no link connects yet are confirmed on
+their whole sets if they agree in enough coordinates.  Only links that join two
 groups leave a task: at most one per text, not one per pair.
 """
 
@@ -29,6 +29,8 @@ COORDINATES = 24
 MISS_RATE = 1e-5
 BLOCK_TEXTS = 1000
 BLOCK_SHINGLES = 2_000_000
+BLOCK_SIGNATURES = 4000
+BATCH_SIGNATURES = 20_000
 SIGNATURES = "id long, n_shingles long, set_a long, set_b long, signature array<long>"
 
 _seeds = np.random.default_rng(7).integers(1, 2**63, (2, COORDINATES, 1), dtype=np.uint64)
@@ -71,7 +73,11 @@ def text_signatures(df: DataFrame, id_col: str, text_col: str, shingle_words: in
 
 
 def families(classes: DataFrame, needed: int) -> DataFrame:
-    """``id`` and ``component`` of classes (id, signature) that meet under one of their rarest values."""
+    """``id`` and ``component`` of classes (id, signature) that ``needed`` common coordinates link, directly or over others.
+
+    Only classes that meet under one of their rarest values are compared.  Meeting is not enough to be a family: passages
+    that many texts quote would chain more and more unlike texts together as a corpus grows.
+    """
     posted = classes.select("id", F.explode("signature").alias("value"))
     shared = posted.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
     own = Window.partitionBy("id")
@@ -82,9 +88,47 @@ def families(classes: DataFrame, needed: int) -> DataFrame:
         .where(F.col("shared") - F.col("rank") >= needed - 1)
         .select("id", "value")
     )
-    rarest = stored(rarest, "postings")
-    first = rarest.groupBy("value").agg(F.min("id").alias("first"))
-    return connected_components(rarest.join(first, "value").select(F.col("id").alias("a"), F.col("first").alias("b")))
+    return connected_components(alike(stored(rarest, "postings"), classes, needed))
+
+
+def alike(postings: DataFrame, classes: DataFrame, needed: int) -> DataFrame:
+    """Links (a, b) that connect all classes which meet in ``postings`` (id, value) and agree in ``needed`` coordinates.
+
+    A long posting list is cut into blocks, and each pair of its blocks is compared on its own.
+    """
+    lists = postings.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
+    lists = lists.select("value", F.ceil(F.col("n") / BLOCK_SIGNATURES).cast("int").alias("blocks"))
+    batches = 1 + postings.count() // BATCH_SIGNATURES
+    placed = in_block_pairs(postings.join(lists, "value"), "value").withColumn(
+        "batch", F.pmod(F.xxhash64("value", "i", "j"), F.lit(batches))
+    )
+
+    def link(batch: pd.DataFrame) -> pd.DataFrame:
+        batch = batch.sort_values(["value", "i", "j", "id"])
+        ids, signs = batch["id"].to_numpy(), np.stack(batch["signature"].to_numpy())
+        place = batch[["value", "i", "j"]].to_numpy()
+        start = np.flatnonzero(np.append(True, (place[1:] != place[:-1]).any(axis=1)))
+        found = []
+        for first, end in zip(start, np.append(start[1:], len(ids)), strict=True):
+            group = np.arange(first, end)
+            for x in range(first, end - 1):
+                matches = (signs[x + 1 : end] == signs[x]).sum(axis=1)
+                for y in np.flatnonzero((matches >= needed) & (group[x + 1 - first :] != group[x - first])) + x + 1:
+                    if group[y - first] != group[x - first]:
+                        group[group == group[y - first]] = group[x - first]
+                        found.append((ids[x], ids[y]))
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return placed.join(classes.select("id", "signature"), "id").groupBy("batch").applyInPandas(link, "a long, b long")
+
+
+def in_block_pairs(members: DataFrame, group: str) -> DataFrame:
+    """Copies of ``members`` (id, ``group``, blocks), one for each pair (i, j) of blocks of the group that its own block is in."""
+    return (
+        members.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("id", group, F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    )
 
 
 def links_between(ids: list[int], sets: list[np.ndarray], percent: int, needed: int) -> list[tuple[int, int]]:
@@ -121,13 +165,7 @@ def confirmed_links(df: DataFrame, members: DataFrame, shingle_words: int, perce
     sizes = members.groupBy("component").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
     )
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    placed = (
-        members.join(sizes, "component")
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("id", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    )
+    placed = in_block_pairs(members.join(sizes, "component"), "component")
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         sets = [np.unique(shingle_hashes(w, shingle_words)) for w in word_hashes(group["text"].tolist())]
