@@ -51,6 +51,37 @@ def test_store_replaces_atomically_and_ignores_what_is_only_staged(spark, scratc
     assert store.read("bronze", "t").count() == 5
 
 
+def test_tables_that_another_process_publishes_meanwhile_stay(spark, scratch, monkeypatch):
+    store, other = (TableStore(spark, f"{scratch}/wh", register=False) for _ in range(2))
+    store.write(spark.range(1), "shop", "first")
+    look, waiting = store.subfolders, ["other"]
+
+    def look_and_wait(path):
+        seen = look(path)
+        while waiting:
+            other.write(spark.range(2), "shop", waiting.pop())
+        return seen
+
+    monkeypatch.setattr(store, "subfolders", look_and_wait)
+    store.write(spark.range(3), "shop", "own")
+    assert {name: other.read("shop", name).count() for name in ("first", "other", "own")} == {"first": 1, "other": 2, "own": 3}
+
+
+def test_a_list_never_lands_among_the_files_of_another(spark, scratch, monkeypatch):
+    store, other = (TableStore(spark, f"{scratch}/wh", register=False) for _ in range(2))
+    status, waiting = store._status, ["other"]
+
+    def status_and_wait(path):
+        found = status(path)
+        while waiting and path.endswith("/published/000000000000"):
+            other.write(spark.range(2), "shop", waiting.pop())
+        return found
+
+    monkeypatch.setattr(store, "_status", status_and_wait)
+    store.write(spark.range(3), "shop", "own")
+    assert (other.read("shop", "other").count(), other.read("shop", "own").count()) == (2, 3)
+
+
 def test_the_catalog_shows_the_tables_of_the_root_published_last(spark, scratch):
     one, other = TableStore(spark, f"{scratch}/it's one"), TableStore(spark, f"{scratch}/other")
     one.publish({f"shop.{name}": one.stage(spark.range(n), "shop", name) for name, n in (("a", 3), ("b", 4))})
