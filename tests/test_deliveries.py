@@ -32,6 +32,13 @@ def test_changes_lead_from_one_delivery_to_the_next(spark):
     assert back == {"2": "added", "3": "changed", "4": "changed", "6": "removed"}
 
 
+def test_lines_without_a_change_are_left_out_before_they_are_moved(spark):
+    lines = orders(spark, *[{"order_item_id": str(i)} for i in range(300)])
+    hashes = deliveries._fingerprints(lines.where("order_item_id < 9"))
+    left = {int(r.order_item_id) for r in deliveries._marked(lines.withColumn("hash", deliveries._fingerprint(lines)), hashes).collect()}
+    assert left >= set(range(9)) and len(left) < 20
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

@@ -9,6 +9,7 @@ from tidewater import schemas
 from tidewater.functions import name_key
 
 MOST_EDITS = 2
+MARKS = 1 << 26  # bits, in at most MARKS / 64 rows
 
 
 def _fingerprints(lines: DataFrame) -> DataFrame:
@@ -22,11 +23,23 @@ def _fingerprint(lines: DataFrame) -> Column:
     return F.struct(F.xxhash64(*lines.columns, nulls).alias("a"), F.xxhash64(F.lit("b"), nulls, *lines.columns).alias("b"))
 
 
+def _marked(lines: DataFrame, hashes: DataFrame) -> DataFrame:
+    """The ``lines`` whose ``hash`` is among ``hashes`` and a few others, found without moving any line.
+
+    Each hash sets one of ``MARKS`` bits, and the table of these bits is small enough for every task.
+    """
+    mark = F.pmod(F.col("hash.a"), F.lit(MARKS))
+    word, bit = F.floor(mark / 64).alias("word"), (mark % 64).cast("int")
+    bits = hashes.select(word, F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    return lines.withColumn("word", word).join(F.broadcast(bits), "word").where(F.getbit("bits", bit) == 1).drop("word", "bits")
+
+
 def order_line_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Lines that are new, gone or different in ``later``, matched by ``order_item_id``, and which columns differ.
 
     Values are compared exactly as they stand, and copies of a line count once.  First only ids and hashes meet; whole
-    lines are read again for the ids that differ, so the cost of moving them follows the changes and not the deliveries.
+    lines are read again for the ids that differ, and lines that did not change are left out before any is moved, so the
+    cost of moving them follows the changes and not the deliveries.
     """
     columns = schemas.ORDER_COLUMNS
     earlier, later = earlier.select(*columns), later.select(*columns)
@@ -39,7 +52,7 @@ def order_line_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
     def whole_lines(lines: DataFrame, side: str) -> DataFrame:
         wanted = differ.where(F.col(side).isNotNull()).select("order_item_id", F.col(side).alias("hash"))
-        own = lines.withColumn("hash", _fingerprint(lines)).join(wanted, ["order_item_id", "hash"], "left_semi")
+        own = _marked(lines.withColumn("hash", _fingerprint(lines)), wanted).join(wanted, ["order_item_id", "hash"])
         return own.dropDuplicates(["order_item_id"]).select("order_item_id", F.struct(*columns).alias(side))
 
     both = whole_lines(earlier, "before").join(whole_lines(later, "after"), "order_item_id", "full")
