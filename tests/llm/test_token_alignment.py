@@ -4,12 +4,15 @@ import os
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tidewater.llm.shared_tables import stored
 from tidewater.llm.token_alignment import (
+    BATCH_LINK_BYTES,
     aligned_tokens,
     byte_tokens,
+    link_batches,
     merge_cuts,
     overlaps,
     piece_model,
@@ -72,6 +75,13 @@ def test_alignment_and_counts_equal_a_walk_along_both_rows(spark, vocabularies,
         assert [*found[i]] == [i, 0, 0, 0, 0, "", 0, 0]
 
 
+def test_links_are_looked_up_in_small_parts_of_a_batch():
+    batch = pd.DataFrame({"id": range(40), "links": [b"", b"1234" * (BATCH_LINK_BYTES // 16)] * 20})
+    parts = list(link_batches([batch]))
+    assert pd.concat(parts).equals(batch) and len(parts) > 4
+    assert max(part["links"].map(len).sum() for part in parts) <= BATCH_LINK_BYTES * 5 // 4
+
+
 def test_no_texts_give_no_rows(spark, vocabularies):
     none = spark.createDataFrame([], "doc_id long, text string")
     aligned = stored(aligned_tokens(none, *vocabularies), "aligned")

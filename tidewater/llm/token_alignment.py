@@ -35,6 +35,7 @@ from tidewater.llm.tokens import encoding, token_ids
 
 PIECE_ENDS = 1 << 16
 BATCH_CHARACTERS = 2_000_000
+BATCH_LINK_BYTES = 1 << 22
 COMMON_PAIRS = 1 << 20
 COUNTED_PAIRS = 1 << 22
 
@@ -214,12 +215,20 @@ def _added(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return codes[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
+def link_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each batch in parts of about ``BATCH_LINK_BYTES`` of links, since the arrays made from them take many times as much."""
+    for batch in batches:
+        before = batch["links"].map(len).cumsum().shift(fill_value=0)
+        for _, part in batch.groupby(before // BATCH_LINK_BYTES):
+            yield part
+
+
 def pair_counts(aligned: DataFrame, code: np.dtype, b_size: int) -> DataFrame:
     """``pair``, the number of links with it in all texts, and whether no other pair of its B id has more."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-        for batch in batches:
+        for batch in link_batches(batches):
             found, n = np.unique(np.frombuffer(b"".join(batch["links"]), code), return_counts=True)
             codes, counts = _added(np.concatenate([codes, found.astype(np.int64)]), np.concatenate([counts, n]))
             if len(codes) > COUNTED_PAIRS:
@@ -265,7 +274,7 @@ def with_pair_counts(aligned: DataFrame, code: np.dtype, b_size: int, most: int
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, n, best = table.value
-        for batch in batches:
+        for batch in link_batches(batches):
             links = np.frombuffer(b"".join(batch["links"]), code)
             ends = np.append(0, np.cumsum(batch["n_links"].to_numpy(np.int64)))
             at = np.searchsorted(known, links)
