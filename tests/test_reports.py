@@ -115,6 +115,12 @@ def test_approx_distinct_visitors_within_bounds(gold):
         assert abs(r.visitors_est - n) <= max(1, 0.05 * n)
 
 
+def test_visitors_of_many_small_groups_take_little_memory(gold):
+    # Such an aggregate keeps a few groups in memory, each with a sketch as large as what it has seen.
+    plan = reports.approx_distinct_visitors(gold)._jdf.queryExecution().sparkPlan().toString()
+    assert "ObjectHashAggregate" in plan and "approx_count_distinct" not in plan
+
+
 def test_order_value_quantiles_within_rank_tolerance(gold, sales):
     s = sales[sales.order_number.notna() & sales.item_total.notna()]
     values = s.groupby(["market", "order_number"], dropna=False).item_total.apply(lambda v: sum(v)).reset_index()

@@ -16,13 +16,16 @@ Scale notes
 * Dimensions are broadcast only behind a row-count check
   (:func:`tidewater.operators.joins.lookup_join`); the calendar is bounded by
   its configured range.
-* Approximate measures use Spark's mergeable sketches (HyperLogLog++ and
+* Approximate measures use Spark's mergeable sketches (HyperLogLog and
   Greenwald-Khanna quantile summaries), which combine map-side, so a market or
-  product holding a third of all rows costs no single hot task.
+  product holding a third of all rows costs no single hot task.  The HyperLogLog
+  sketches grow with what they have seen, so many small groups take little memory.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -299,9 +302,11 @@ def geo_summary(gold: Gold) -> DataFrame:
 # ---------------------------------------------------------------------------
 def approx_distinct_visitors(gold: Gold, relative_sd: float = 0.01) -> DataFrame:
     """Exact views and an estimate of distinct visitor addresses per product and day."""
+    registers = min(21, max(4, math.ceil(2 * math.log2(1.04 / relative_sd))))  # as a power of 2
+    address = F.when(F.col("ip").isNotNull(), F.xxhash64("ip"))  # a sketch passes over empty texts, but not over their hash
     return gold.fact_access_logs.groupBy("product_key", "date_key").agg(
         F.count(F.lit(1)).alias("views"),
-        F.approx_count_distinct("ip", relative_sd).cast("double").alias("visitors_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(address, registers)).cast("double").alias("visitors_est"),
     )
 
 
