@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import date_key, name_key, parse_flag, parse_int, parse_wallclock, trim_spaces
@@ -26,6 +26,14 @@ LATENESS_DETAILS = ["order_status", "shipping_mode", "market"]
 GROUP_LINES = 200
 
 
+# Sums of such numbers do not depend on the order of the rows, as those of doubles do in their last digits.
+_EXACT = "decimal(38,12)"
+
+
+def _total(c: Column) -> Column:
+    return F.sum(c.cast(_EXACT)).cast("double")
+
+
 def demand_forecast(orders: DataFrame, start: int = 201711) -> DataFrame:
     """Units of every product in each of the three months from ``start`` (yyyymm) on.
 
@@ -60,16 +68,16 @@ def demand_forecast(orders: DataFrame, start: int = 201711) -> DataFrame:
     by_season = months.groupBy("department", "season").agg(
         F.avg("units").alias("average"), F.count_distinct("m").alias("years")
     )
-    usual = F.avg("average").over(Window.partitionBy("department"))  # twelve rows for each department
+    usual = F.avg(F.col("average").cast(_EXACT)).over(Window.partitionBy("department")).cast("double")  # twelve rows for each department
     season = (F.col("average") * F.col("years") + usual * AVERAGE_YEARS) / (usual * (F.col("years") + AVERAGE_YEARS))
     seasons = by_season.select("department", "season", F.coalesce(season, F.lit(1.0)).alias("factor"))
     weight = F.pow(F.lit(0.5), (first_ahead - F.col("m")) / HALF_LIFE_MONTHS)
     levels = (
         months.join(seasons, ["department", "season"])
         .groupBy("product", "department")
-        .agg(F.sum(weight * F.col("units")).alias("sold"), F.sum(weight * F.col("factor")).alias("expected"))
+        .agg(_total(weight * F.col("units")).alias("sold"), _total(weight * F.col("factor")).alias("expected"))
     )
-    alike = levels.groupBy("department").agg((F.sum("sold") / F.sum("expected")).alias("alike"))
+    alike = levels.groupBy("department").agg((_total(F.col("sold")) / _total(F.col("expected"))).alias("alike"))
     level = (F.col("sold") + F.col("alike") * POOLED_MONTHS) / (F.col("expected") + POOLED_MONTHS)
     ahead = F.explode(F.sequence(F.lit(first_ahead), F.lit(first_ahead + MONTHS_AHEAD - 1)))
     month = (F.floor(F.col("m") / 12) * 100 + F.col("m") % 12 + 1).cast("int")
