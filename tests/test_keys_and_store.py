@@ -4,6 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from tidewater.operators import keys as generated_keys
 from tidewater.operators.audit import RunStamp, audit_columns
 from tidewater.operators.keys import surrogate_key
 from tidewater.operators.store import TableStore
@@ -36,6 +37,13 @@ def test_surrogate_key_splits_a_hot_group_of_copies(spark):
     assert sorted(keys) == list(range(1, 1011))
 
 
+def test_rows_without_many_copies_are_numbered_in_small_parts_and_never_collapsed(spark, monkeypatch):
+    monkeypatch.setattr(generated_keys, "ROWS_PER_PARTITION", 20)
+    keyed = surrogate_key(spark.range(500).select((F.col("id") % 490).alias("a"), F.lit("text").alias("b")), "k")
+    assert "Aggregate" not in keyed._jdf.queryExecution().optimizedPlan().toString()
+    assert keyed.rdd.getNumPartitions() == 25 and sorted(r.k for r in keyed.collect()) == list(range(1, 501))
+
+
 def test_audit_columns_one_stamp(spark):
     stamp = RunStamp()
     df = audit_columns(spark.range(5), stamp)
