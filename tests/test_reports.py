@@ -50,6 +50,15 @@ def test_kpi_slices_grouping_ids(gold, sales):
     assert {k: v for k, v in by_market.items()} == {(None if pd.isna(k) else k): v for k, v in expected.items()}
 
 
+def test_orders_of_one_slice_are_added_up_before_subtotals_repeat_them(spark):
+    rows = [("EU", n, Decimal(1), Decimal(2)) for n in range(100)] + [("EU", 500, Decimal(1), None), ("Asia", 500, None, None), ("EU", None, Decimal(1), None)]
+    per_order = spark.createDataFrame(rows, "market string, order_number int, _revenue decimal(28,2), _profit decimal(28,2)")
+    by_slice = reports._by_slice(per_order, ["market"]).cache()
+    assert by_slice.count() == 3
+    totals = by_slice.rollup("market").agg(*reports._slice_measures()).collect()
+    assert {tuple(r) for r in totals} == {("EU", 102, 200, 101), ("Asia", None, None, 1), (None, 102, 200, 101)}
+
+
 def test_kpi_matrix_rows_add_up(gold, sales):
     s = sales.assign(year=sales.order_date_key // 10000)
     s = s[s.year.isin([2015, 2016, 2017, 2018])]

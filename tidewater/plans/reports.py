@@ -13,6 +13,9 @@ Scale notes
 * Where a distinct order count must survive roll-ups (cube, rollup, segments,
   categories), the fact is first reduced to one row per order and grouping
   value; the roll-up then works on that much smaller set.
+* A cube or rollup repeats its input for every subtotal.  Orders that lie in one
+  slice are therefore added up per slice first; only the few others are repeated
+  one by one (:func:`_by_slice`).
 * Dimensions are broadcast only behind a row-count check
   (:func:`tidewater.operators.joins.lookup_join`); the calendar is bounded by
   its configured range.
@@ -112,22 +115,49 @@ def _sales_with_segment(gold: Gold, grain: list[Column | str]) -> DataFrame:
     return lookup_join(per_order, segments, F.col("customer_key"), "_ck", "left")
 
 
+def _by_slice(per_order: DataFrame, slices: list[str]) -> DataFrame:
+    """Revenue, profit and orders per slice, ready to be rolled up with :func:`_slice_measures`.
+
+    An order with a single row in ``per_order`` counts once in its slice and in each subtotal over it, so such orders
+    are plain numbers that add up.  An order with several rows keeps a row of its own per slice, with its number in
+    ``_shared``, as a subtotal over these slices must count it once.
+    """
+    shared = (
+        per_order.where(F.col("order_number").isNotNull())
+        .groupBy("order_number")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > 1)
+        .select(F.col("order_number").alias("_shared"))
+    )
+    marked = per_order.join(shared, F.col("order_number") == F.col("_shared"), "left")
+    return marked.groupBy(*slices, "_shared").agg(
+        F.sum("_revenue").alias("_revenue"),
+        F.sum("_profit").alias("_profit"),
+        F.count_if(F.col("order_number").isNotNull() & F.col("_shared").isNull()).alias("_single"),
+    )
+
+
+def _slice_measures() -> list[Column]:
+    return [
+        F.sum("_revenue").cast(MONEY_SUM).alias("revenue"),
+        F.sum("_profit").cast(MONEY_SUM).alias("profit"),
+        (F.sum("_single") + F.count_distinct("_shared")).alias("orders"),
+    ]
+
+
 def kpi_slices(gold: Gold) -> DataFrame:
     """Revenue, profit and orders for every subset of (market, year, segment, shipping mode).
 
     ``grouping_id`` has bit 8 for market, 4 year, 2 segment and 1 shipping mode
     set when that column is rolled up, so NULL values and subtotals stay apart.
     """
+    slices = ["market", "year", "customer_segment", "shipping_mode"]
     base = _sales_with_segment(gold, ["market", _year().alias("year"), "shipping_mode"])
     return (
-        base.cube("market", "year", "customer_segment", "shipping_mode")
-        .agg(
-            F.grouping_id().cast("int").alias("grouping_id"),
-            F.sum("_revenue").cast(MONEY_SUM).alias("revenue"),
-            F.sum("_profit").cast(MONEY_SUM).alias("profit"),
-            _orders().alias("orders"),
-        )
-        .select("market", "year", "customer_segment", "shipping_mode", "grouping_id", "revenue", "profit", "orders")
+        _by_slice(base, slices)
+        .cube(*slices)
+        .agg(F.grouping_id().cast("int").alias("grouping_id"), *_slice_measures())
+        .select(*slices, "grouping_id", "revenue", "profit", "orders")
     )
 
 
@@ -285,15 +315,12 @@ def geo_summary(gold: Gold) -> DataFrame:
     per_order = gold.fact_sales.groupBy("market", "order_region", "order_country", "order_number").agg(
         F.sum("sales_amount").alias("_revenue"), F.sum("profit_per_order").alias("_profit")
     )
+    slices = ["market", "order_region", "order_country"]
     return (
-        per_order.rollup("market", "order_region", "order_country")
-        .agg(
-            F.bit_count(F.grouping_id()).cast("int").alias("level"),
-            F.sum("_revenue").cast(MONEY_SUM).alias("revenue"),
-            F.sum("_profit").cast(MONEY_SUM).alias("profit"),
-            _orders().alias("orders"),
-        )
-        .select("level", "market", "order_region", "order_country", "revenue", "profit", "orders")
+        _by_slice(per_order, slices)
+        .rollup(*slices)
+        .agg(F.bit_count(F.grouping_id()).cast("int").alias("level"), *_slice_measures())
+        .select("level", *slices, "revenue", "profit", "orders")
     )
 
 
