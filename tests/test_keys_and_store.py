@@ -44,6 +44,13 @@ def test_rows_without_many_copies_are_numbered_in_small_parts_and_never_collapse
     assert keyed.rdd.getNumPartitions() == 25 and sorted(r.k for r in keyed.collect()) == list(range(1, 501))
 
 
+def test_counting_before_numbering_computes_only_the_columns_that_spread_the_rows(spark):
+    base = spark.range(2000).select((F.col("id") % 2).alias("a"), F.col("id").alias("b"))
+    keyed = surrogate_key(base, "k", buckets=50, chunk_rows=64, spread_by=["a"])
+    assert sorted(r.k for r in keyed.collect()) == list(range(1, 2001)) and _rows(keyed, ["a", "b"]) == _rows(base, ["a", "b"])
+    surrogate_key(base.withColumn("b", F.raise_error(F.lit("computed"))), "k", spread_by=["a"])
+
+
 def test_audit_columns_one_stamp(spark):
     stamp = RunStamp()
     df = audit_columns(spark.range(5), stamp)
